@@ -107,15 +107,16 @@ MEASURE_INPUTS = [
     "adorderid", "winprice", "adpayment",
 ]
 
-# Dimension reports of the daily suite: name -> (key1, key2) expressions.
-SUITE_DIMENSIONS = {
-    "region": (F.col("provincename"), F.col("cityname")),
-    "carrier": (F.col("ispname"), None),
-    "network": (F.col("networkmannername"), None),
-    "device": (labels.device_class(), None),
-    "os": (labels.os_class(), None),
-    "media": (F.col("appid"), F.col("appname")),
-}
+def suite_dimensions() -> dict:
+    """Dimension reports of the daily suite: name -> (key1, key2) expressions."""
+    return {
+        "region": (F.col("provincename"), F.col("cityname")),
+        "carrier": (F.col("ispname"), None),
+        "network": (F.col("networkmannername"), None),
+        "device": (labels.device_class(), None),
+        "os": (labels.os_class(), None),
+        "media": (F.col("appid"), F.col("appname")),
+    }
 
 
 def daily_report_suite(log: DataFrame) -> DataFrame:
@@ -125,9 +126,10 @@ def daily_report_suite(log: DataFrame) -> DataFrame:
     partially aggregated in the same stage, so the log is read once and a
     single shuffle carries one row per (report, key, task).
     """
-    names = list(SUITE_DIMENSIONS)
+    dims = suite_dimensions()
+    names = list(dims)
     key_cols = {}
-    for name, (k1, k2) in SUITE_DIMENSIONS.items():
+    for name, (k1, k2) in dims.items():
         key_cols[f"_{name}_1"] = k1
         if k2 is not None:
             key_cols[f"_{name}_2"] = k2

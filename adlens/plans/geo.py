@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import poi
+from adlens.plans import reference_sql as S
 from adlens.sources import geocode
 from adlens.sources.tables import read_table
 
@@ -35,3 +36,36 @@ def poi_area_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def poi_type_totals(spark: SparkSession, root: str) -> DataFrame:
     return poi.type_counts(poi_flatten(spark, root), by=[])
+
+
+# Plain-SQL statements of the geocoder jobs (see adlens.plans.reference_sql).
+_KEPT = S.RESPONSE_AREAS.replace("list_filter(", "body, list_filter(", 1)
+_POIS = f"""
+SELECT response_id,
+  CASE WHEN json_type(p, '$.businessarea') IN ('VARCHAR') THEN json_extract_string(p, '$.businessarea')
+       WHEN json_type(p, '$.businessarea') IS NULL OR json_type(p, '$.businessarea') = 'NULL' THEN NULL
+       ELSE CAST(json_extract(p, '$.businessarea') AS VARCHAR) END AS businessarea,
+  json_extract_string(p, '$.type') AS type
+FROM (SELECT response_id,
+        unnest(coalesce(TRY_CAST(json_extract(body, '$.regeocode.pois') AS JSON[]), []::JSON[])) AS p
+      FROM ({_KEPT}))
+"""
+POI_FLATTEN_SQL = _POIS
+POI_AREA_COUNTS_SQL = f"""
+SELECT response_id, businessarea AS area, CAST(count(*) AS BIGINT) AS n FROM ({_POIS})
+WHERE businessarea IS NOT NULL AND businessarea <> '[]' GROUP BY response_id, businessarea
+"""
+POI_AREA_TOTALS_SQL = f"""
+SELECT businessarea AS area, CAST(count(*) AS BIGINT) AS n FROM ({_POIS})
+WHERE businessarea IS NOT NULL AND businessarea <> '[]' GROUP BY businessarea
+"""
+POI_TYPE_COUNTS_SQL = f"""
+SELECT response_id, type, CAST(count(*) AS BIGINT) AS n FROM (
+  SELECT response_id, unnest({S.split_drop_trailing('type', ';')}) AS type FROM ({_POIS}) WHERE type IS NOT NULL)
+GROUP BY response_id, type
+"""
+POI_TYPE_TOTALS_SQL = f"""
+SELECT type, CAST(count(*) AS BIGINT) AS n FROM (
+  SELECT unnest({S.split_drop_trailing('type', ';')}) AS type FROM ({_POIS}) WHERE type IS NOT NULL)
+GROUP BY type
+"""

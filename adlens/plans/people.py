@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import people
+from adlens.plans import reference_sql as S
 from adlens.sources.tables import read_table
 
 
@@ -24,3 +25,16 @@ def component_members(spark: SparkSession, root: str) -> DataFrame:
 def distinct_groups(spark: SparkSession, root: str) -> DataFrame:
     persons, links = _inputs(spark, root)
     return people.distinct_groups(persons, people.people_components(persons, links))
+
+
+# Plain-SQL statements of the people-graph jobs (see adlens.plans.reference_sql).
+_EDGES = "SELECT src, dst FROM people_links UNION ALL SELECT id, id FROM people"
+PEOPLE_COMPONENTS_SQL = S.components(_EDGES)
+COMPONENT_MEMBERS_SQL = f"""
+SELECT c.component, list_sort(list({{'id': p.id, 'name': p.name, 'age': p.age}})) AS members
+FROM people p JOIN ({PEOPLE_COMPONENTS_SQL}) c ON p.id = c.id GROUP BY c.component
+"""
+DISTINCT_GROUPS_SQL = f"""
+SELECT DISTINCT c.component, p.name, p.age
+FROM people p JOIN ({PEOPLE_COMPONENTS_SQL}) c ON p.id = c.id
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.ids import has_device_id, primary_user_id
 from adlens.operators import identity, profiles
+from adlens.plans import reference_sql as S
 from adlens.plans.inputs import ad_log, tagging_inputs
 from adlens.sources.tables import read_table
 
@@ -73,3 +74,43 @@ def approx_region_devices(spark: SparkSession, root: str, rsd: float = 0.01) ->
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct(user, rsd).cast("double").alias("users_est"),
     )
+
+
+# Plain-SQL statements of the profile and identity jobs (see
+# adlens.plans.reference_sql); identity components use a recursive closure.
+USER_PROFILES_SQL = S.USER_PROFILES
+IDENTITY_EDGES_SQL = S.IDENTITY_EDGES
+IDENTITY_COMPONENTS_SQL = S.IDENTITY_COMPONENTS
+IDENTITY_COMPONENT_SIZES_SQL = f"""
+WITH c AS ({S.IDENTITY_COMPONENTS}),
+ev AS (SELECT {S.PRIMARY_USER_ID} AS id FROM ad_log WHERE {S.HAS_DEVICE_ID})
+SELECT c.component AS user_id, CAST(count(DISTINCT c.id) AS BIGINT) AS n_ids,
+  CAST((SELECT count(*) FROM ev JOIN c c2 ON ev.id = c2.id WHERE c2.component = c.component) AS BIGINT) AS n_events
+FROM c GROUP BY c.component
+"""
+UNIFIED_PROFILES_SQL = f"""
+WITH c AS ({S.IDENTITY_COMPONENTS}),
+p AS ({S.USER_PROFILES}),
+t AS (SELECT c.component, p.tag, CAST(sum(p.weight) AS BIGINT) AS weight
+      FROM p JOIN c ON p.user_id = c.id GROUP BY c.component, p.tag),
+ids AS (SELECT component, list_sort(list(id)) AS ids FROM c GROUP BY component),
+tl AS (SELECT component, list_sort(list({{'tag': tag, 'weight': weight}})) AS tags FROM t GROUP BY component)
+SELECT ids.component AS user_id, ids.ids,
+  coalesce(tl.tags, []::STRUCT(tag VARCHAR, weight BIGINT)[]) AS tags
+FROM ids LEFT JOIN tl ON ids.component = tl.component
+"""
+PROFILE_PACK_SQL = f"""
+SELECT user_id, array_to_string(list_transform(list_sort(list({{'tag': tag, 'weight': weight}})),
+  lambda t: t.tag || ',' || CAST(t.weight AS VARCHAR)), ',') AS tags
+FROM ({S.USER_PROFILES}) GROUP BY user_id
+"""
+PROFILE_ROLLUP_SQL = """
+SELECT user_id, t.tag AS tag, CAST(sum(t.n) AS BIGINT) AS weight, CAST(count(DISTINCT day) AS BIGINT) AS days
+FROM (SELECT user_id, day, unnest(tags) AS t FROM profile_store)
+GROUP BY user_id, t.tag
+"""
+APPROX_REGION_DEVICES_SQL = f"""
+SELECT provincename, cityname, CAST(count(*) AS BIGINT) AS events,
+  CAST(count(DISTINCT CASE WHEN {S.HAS_DEVICE_ID} THEN {S.PRIMARY_USER_ID} END) AS DOUBLE) AS users_est
+FROM ad_log GROUP BY provincename, cityname
+"""

@@ -9,6 +9,7 @@ from adlens.functions import labels
 from adlens.functions import tags as T
 from adlens.functions.text import split_pieces
 from adlens.operators import areas, identity, reports, tagging
+from adlens.plans import reference_sql as S
 from adlens.plans.inputs import ad_log, app_dictionary, area_table, stop_words, tagging_inputs
 from adlens.sources import geocode
 from adlens.sources.tables import read_table
@@ -131,3 +132,44 @@ def tag_business_area(spark: SparkSession, root: str) -> DataFrame:
 def tag_events(spark: SparkSession, root: str) -> DataFrame:
     log, dictionary, stops, table = tagging_inputs(spark, root)
     return tagging.tag_events(log, dictionary, stops, table)
+
+
+# Plain-SQL statements of the per-event jobs (see adlens.plans.reference_sql).
+DEVICE_CLASS_SQL = f"SELECT sessionid, {S.DEVICE_CLASS} AS device_class FROM ad_log"
+OS_CLASS_SQL = f"SELECT sessionid, {S.OS_CLASS} AS os_class FROM ad_log"
+IDENTIFIED_EVENTS_SQL = (
+    f"SELECT sessionid, CAST(count(*) AS BIGINT) AS copies FROM ad_log WHERE {S.HAS_DEVICE_ID} GROUP BY sessionid"
+)
+PRIMARY_USER_ID_SQL = f"SELECT sessionid, {S.PRIMARY_USER_ID} AS user_id FROM ad_log WHERE {S.HAS_DEVICE_ID}"
+ALL_USER_IDS_SQL = f"SELECT sessionid, {S.ALL_USER_IDS} AS ids FROM ad_log WHERE {S.HAS_DEVICE_ID}"
+GEO_BBOX_FILTER_SQL = (
+    f"SELECT sessionid, CAST(count(*) AS BIGINT) AS copies FROM ({S.LOG_CELLS}) WHERE in_box GROUP BY sessionid"
+)
+GEO_CELL_ASSIGN_SQL = f"SELECT sessionid, plong AS long, plat AS lat, cell FROM ({S.LOG_CELLS}) WHERE in_box"
+APP_NAME_LOOKUP_SQL = f"""
+SELECT l.sessionid, l.appid, l.appname,
+  CASE WHEN {S.not_blank('l.appname')} THEN l.appname ELSE coalesce(d.appname, '0') END AS app_name
+FROM ad_log l LEFT JOIN ({S.APP_DICTIONARY}) d ON l.appid = d.appid
+"""
+STOPWORD_EXCLUSION_SQL = f"""
+SELECT sessionid, word FROM (
+  SELECT sessionid, unnest({S.split_drop_trailing('keywords', '|')}) AS word FROM ad_log)
+WHERE word NOT IN (SELECT word FROM stop_word_lines)
+"""
+AREA_TABLE_REFRESH_SQL = S.AREA_TABLE
+AREA_LOOKUP_SQL = f"""
+SELECT l.sessionid, l.cell, a.areas FROM ({S.LOG_CELLS}) l
+LEFT JOIN ({S.AREA_TABLE}) a ON l.cell = a.cell WHERE l.in_box
+"""
+BUSINESS_AREAS_SQL = f"SELECT response_id, cell, areas FROM ({S.RESPONSE_AREAS})"
+TAG_AD_SLOT_TYPE_SQL = S.tag_events(["ad_slot_type"])
+TAG_AD_SLOT_NAME_SQL = S.tag_events(["ad_slot_name"])
+TAG_APP_SQL = S.tag_events(["app"])
+TAG_CHANNEL_SQL = S.tag_events(["channel"])
+TAG_OS_SQL = S.tag_events(["os"])
+TAG_NETWORK_SQL = S.tag_events(["network"])
+TAG_CARRIER_SQL = S.tag_events(["carrier"])
+TAG_KEYWORDS_SQL = S.tag_events(["keywords"])
+TAG_REGION_SQL = S.tag_events(["region"])
+TAG_BUSINESS_AREA_SQL = S.tag_events(["business_area"])
+TAG_EVENTS_SQL = S.tag_events(S.LIVE_TAGGERS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import words
+from adlens.plans import reference_sql as S
 from adlens.sources import dictionary, stopwords
 from adlens.sources.tables import read_table
 
@@ -36,3 +37,23 @@ def app_dict_publish(spark: SparkSession, root: str, new_file: str = UPDATE_FILE
 
 def stopwords_scan(spark: SparkSession, root: str) -> DataFrame:
     return stopwords.stop_words(read_table(spark, root, "stop_word_lines"))
+
+
+# Plain-SQL statements of the text jobs (see adlens.plans.reference_sql).
+_LINES = (
+    "SELECT unnest(string_split(regexp_replace(text, '\\n$', ''), chr(10))) AS line FROM documents"
+)
+WORD_COUNTS_SQL = f"""
+SELECT word, CAST(count(*) AS BIGINT) AS n FROM (
+  SELECT unnest({S.split_drop_trailing('line', ' ')}) AS word FROM ({_LINES}))
+GROUP BY word
+"""
+WORD_RANKING_SQL = f"SELECT * FROM ({WORD_COUNTS_SQL}) ORDER BY n DESC, word ASC"
+APP_DICT_TAB_SQL = S.APP_DICTIONARY
+APP_DICT_PUBLISH_SQL = f"""
+WITH stored AS ({S.APP_DICTIONARY}), new AS ({S.APP_DICTIONARY_UPDATE})
+SELECT appid, appname FROM new
+UNION ALL
+SELECT appid, appname FROM stored WHERE appid NOT IN (SELECT appid FROM new)
+"""
+STOPWORDS_SCAN_SQL = S.STOP_WORDS
