@@ -92,16 +92,25 @@ def event_measure_columns(definition: str = "strict") -> list[Column]:
     return cols
 
 
-def measure_aggregates(definition: str = "strict") -> list[Column]:
+def measure_aggregates(definition: str = "strict", divide: bool = True) -> list[Column]:
     """Aggregate expressions of the nine measures over a group.
 
     Counts are bigint.  Prices are summed first and divided once, so the result
-    does not depend on the order rows arrive in.
+    does not depend on the order rows arrive in.  With ``divide=False`` spend
+    and cost stay in thousandths, for partial sums that are added up later.
     """
     cond = conditions(definition)
+    scale = 1000 if divide else 1
     aggs = [F.count_if(F.coalesce(cond[m], F.lit(False))).alias(m) for m in COUNT_MEASURES]
-    aggs.append((F.sum(_price(cond["money"], "winprice")) / 1000).alias("spend"))
-    aggs.append((F.sum(_price(cond["money"], "adpayment")) / 1000).alias("cost"))
+    aggs.append((F.sum(_price(cond["money"], "winprice")) / scale).alias("spend"))
+    aggs.append((F.sum(_price(cond["money"], "adpayment")) / scale).alias("cost"))
+    return aggs
+
+
+def combine_partials() -> list[Column]:
+    """Aggregates that add up partial measures (spend and cost in thousandths)."""
+    aggs = [F.sum(m).cast("bigint").alias(m) for m in COUNT_MEASURES]
+    aggs += [(F.sum(m) / 1000).alias(m) for m in MONEY_MEASURES]
     return aggs
 
 

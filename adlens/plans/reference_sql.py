@@ -109,7 +109,9 @@ def _spread(v: str) -> str:
     return v
 
 
-LOG_CELLS = f"""
+def log_cells(source: str = "ad_log") -> str:
+    """Every row of ``source`` with parsed coordinates, box test and cell."""
+    return f"""
 SELECT *, CASE WHEN in_box THEN
   concat({", ".join(f"substr('{schema.GEOHASH_ALPHABET}', CAST(((z >> {35 - 5 * i}) & 31) + 1 AS INTEGER), 1)" for i in range(8))})
   END AS cell
@@ -119,9 +121,12 @@ FROM (
       least(greatest(CAST(floor((plong + 180) / 360 * 1048576) AS BIGINT), 0), 1048575) AS gx,
       least(greatest(CAST(floor((plat + 90) / 180 * 1048576) AS BIGINT), 0), 1048575) AS gy,
       coalesce(plong BETWEEN 73 AND 135 AND plat BETWEEN 3 AND 54, false) AS in_box
-    FROM (SELECT *, {_LON} AS plong, {_LAT} AS plat FROM ad_log)))
+    FROM (SELECT *, {_LON} AS plong, {_LAT} AS plat FROM {source})))
 """
 
+
+LOG_CELLS = log_cells()
+
 # Successful geocoder answers with their area names.
 RESPONSE_AREAS = """
 SELECT response_id, cell, fetched_at,
@@ -139,8 +144,9 @@ WHERE json_valid(body)
        OR coalesce(json_type(body, '$.regeocode.pois'), 'NULL') <> 'NULL')
 """
 
-# The refreshed area table (cell, areas).
-AREA_TABLE = f"""
+def area_table(source: str = "ad_log") -> str:
+    """The area table refreshed for the events of ``source``."""
+    return f"""
 WITH entries AS (
   SELECT cell, list_filter(string_split(areas, ','), lambda n: n <> '') AS names
   FROM area_cache
@@ -155,7 +161,7 @@ answers AS (
   SELECT cell, arg_max(areas, (fetched_at, response_id)) AS areas
   FROM ({RESPONSE_AREAS}) WHERE len(areas) > 0 GROUP BY cell
 ),
-event_cells AS (SELECT DISTINCT cell FROM ({LOG_CELLS}) WHERE in_box)
+event_cells AS (SELECT DISTINCT cell FROM ({log_cells(source)}) WHERE in_box)
 SELECT cell, areas FROM good
 UNION ALL
 SELECT a.cell, a.areas FROM answers a JOIN event_cells e ON a.cell = e.cell
@@ -163,6 +169,9 @@ WHERE a.cell NOT IN (SELECT cell FROM good)
 """
 
 
+AREA_TABLE = area_table()
+
+
 def _tag(cond: str, tag: str) -> str:
     return f"CASE WHEN {cond} THEN [{tag}] ELSE []::VARCHAR[] END"
 
@@ -199,16 +208,16 @@ LIVE_TAGGERS = [
 ]
 
 
-def tagged_rows(taggers: list[str], extra: str = "") -> str:
-    """One row per ad_log row with ``tags`` (the list of its tags) and
-    ``extra`` columns; the rows carry every ad_log column too."""
+def tagged_rows(taggers: list[str], extra: str = "", source: str = "ad_log") -> str:
+    """One row per row of ``source`` with ``tags`` (the list of its tags) and
+    ``extra`` columns; the rows carry every log column too."""
     tag_list = "flatten([" + ", ".join(TAGGER_SQL[t] for t in taggers) + "])"
     return f"""
 SELECT *, {tag_list} AS tags {extra} FROM (
   SELECT l.*, d.appname AS dict_name, a.areas AS cell_areas, stop_list
-  FROM ({LOG_CELLS}) l
+  FROM ({log_cells(source)}) l
   LEFT JOIN ({APP_DICTIONARY}) d ON l.appid = d.appid
-  LEFT JOIN ({AREA_TABLE}) a ON l.cell = a.cell
+  LEFT JOIN ({area_table(source)}) a ON l.cell = a.cell
   CROSS JOIN (SELECT list(DISTINCT word) AS stop_list FROM stop_word_lines))
 """
 
@@ -220,13 +229,18 @@ def tag_events(taggers: list[str]) -> str:
     )
 
 
-USER_PROFILES = f"""
+def user_profiles(source: str = "ad_log") -> str:
+    """(user_id, tag, weight) over the identified rows of ``source``."""
+    return f"""
 SELECT user_id, tag, CAST(count(*) AS BIGINT) AS weight FROM (
   SELECT {PRIMARY_USER_ID} AS user_id, unnest(tags) AS tag
-  FROM ({tagged_rows(LIVE_TAGGERS)}) WHERE {HAS_DEVICE_ID})
+  FROM ({tagged_rows(LIVE_TAGGERS, source=source)}) WHERE {HAS_DEVICE_ID})
 GROUP BY user_id, tag
 """
 
+
+USER_PROFILES = user_profiles()
+
 IDENTITY_EDGES = f"""
 SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM (
   SELECT {ALL_USER_IDS} AS ids FROM ad_log WHERE {HAS_DEVICE_ID})

@@ -84,3 +84,21 @@ def test_job_matches_sql(spark, tables, name):
     got = spark_rows(job(spark, root))
     want = sql_rows(con, sql)
     assert diff(got, want, ordered) == ""
+
+
+def test_ingest_matches_sql(spark, tables):
+    from adlens.plans import ingest
+
+    root, con = tables
+    got = spark_rows(ingest.log_ingest(spark, root))
+    assert diff(got, sql_rows(con, ingest.LOG_INGEST_SQL)) == ""
+
+
+@pytest.mark.parametrize("name", ["region_report_stream", "user_profiles_stream"])
+def test_stream_matches_sql(spark, tables, name):
+    from adlens.plans import streams
+
+    root, con = tables
+    job = getattr(streams, name)
+    sql = getattr(streams, name.upper() + "_SQL")
+    assert diff(spark_rows(job(spark, root)), sql_rows(con, sql)) == ""
