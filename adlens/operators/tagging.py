@@ -1,10 +1,10 @@
-"""Tagging events: side-table lookups, then every tagger in one pass.
+"""Tagging events: every tagger in one pass, then the area tags.
 
-The app dictionary and the area table are joined to the log first (the
-dictionary is tiny and, like the area table when it is small, is broadcast by
-the planner from its measured size; otherwise a shuffle join is used).  All
-tags of an event are built as one array and exploded once; stop words are
-then removed from keyword tags by an anti-join.
+The app dictionary is joined to the log first; it and the stop words are small
+files, so the planner broadcasts them from their measured size and the tags
+that need only the event are built, exploded and filtered inside the scan's
+stage.  Business-area tags need the area table, which grows with the data:
+only in-box events join it, narrowed to the columns kept.
 """
 
 from __future__ import annotations
@@ -18,24 +18,11 @@ from adlens.functions import tags as T
 from adlens.operators.areas import with_cell
 
 
-def with_lookups(log: DataFrame, dictionary: DataFrame | None, area_table: DataFrame | None) -> DataFrame:
-    """Adds ``_dict_name`` (dictionary name of appid) and ``_areas`` (areas of
-    the event's cell when the event is in the box)."""
-    out = log
-    if dictionary is not None:
-        out = out.join(
-            dictionary.select("appid", F.col("appname").alias("_dict_name")), "appid", "left"
-        )
-    else:
-        out = out.withColumn("_dict_name", F.lit(None).cast("string"))
-    if area_table is not None:
-        cells = with_cell(out).drop("_long", "_lat", "_in_box")
-        out = cells.join(
-            area_table.select(F.col("cell"), F.col("areas").alias("_areas")), "cell", "left"
-        ).drop("cell")
-    else:
-        out = out.withColumn("_areas", F.lit(None).cast("array<string>"))
-    return out
+def with_dictionary(log: DataFrame, dictionary: DataFrame | None) -> DataFrame:
+    """Adds ``_dict_name``, the dictionary name of the event's appid."""
+    if dictionary is None:
+        return log.withColumn("_dict_name", F.lit(None).cast("string"))
+    return log.join(dictionary.select("appid", F.col("appname").alias("_dict_name")), "appid", "left")
 
 
 def remove_stop_words(tagged: DataFrame, stop_words: DataFrame | None, keep_rows: bool = False) -> DataFrame:
@@ -55,6 +42,23 @@ def remove_stop_words(tagged: DataFrame, stop_words: DataFrame | None, keep_rows
     ).drop("_stop")
 
 
+def _split_taggers(taggers):
+    chosen = T.LIVE_TAGGERS if taggers is None else taggers
+    wants_areas = T.business_area in chosen
+    return [t for t in chosen if t is not T.business_area], wants_areas
+
+
+def area_rows(log: DataFrame, area_table: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per area tag of every in-box event: the ``keep`` columns and ``tag``.
+
+    Only in-box events, projected to ``keep`` and their cell, take part in the
+    join with the area table.
+    """
+    cells = with_cell(log.select(*{*keep, "long", "lat"})).where(F.col("cell").isNotNull())
+    joined = cells.select(*keep, "cell").join(area_table.select("cell", "areas"), "cell")
+    return joined.select(*keep, F.explode("areas").alias("tag"))
+
+
 def tag_rows(
     log: DataFrame,
     dictionary: DataFrame | None,
@@ -66,15 +70,30 @@ def tag_rows(
 ) -> DataFrame:
     """One row per tag of every event: the ``keep`` columns and ``tag``.
 
+    Tags that need only the event and the small dictionary and stop-word
+    tables are computed in the scan's stage (both tables are joined by
+    broadcast when their measured size allows).  Business-area tags need the
+    area table, which grows with the data, so only in-box events join it.
     With ``outer`` every event keeps at least one row; an event without tags
     has a null tag.
     """
-    looked_up = with_lookups(log, dictionary, area_table)
-    explode = F.explode_outer if outer else F.explode
-    rows = looked_up.select(*keep, explode(T.tag_list(taggers)).alias("_t")).select(
-        *keep, F.col("_t.kw").alias("kw"), F.col("_t.tag").alias("tag")
-    )
-    return remove_stop_words(rows, stop_words, keep_rows=outer).drop("kw")
+    others, wants_areas = _split_taggers(taggers)
+    rows = None
+    if others or outer:
+        needs_dict = T.app in others
+        base = with_dictionary(log, dictionary if needs_dict else None)
+        tag_list = T.tag_list(others) if others else F.array().cast(T.TAG_TYPE)
+        explode = F.explode_outer if outer else F.explode
+        rows = base.select(*keep, explode(tag_list).alias("_t")).select(
+            *keep, F.col("_t.kw").alias("kw"), F.col("_t.tag").alias("tag")
+        )
+        rows = remove_stop_words(rows, stop_words, keep_rows=outer).drop("kw")
+    if wants_areas and area_table is not None:
+        areas = area_rows(log, area_table, keep)
+        rows = areas if rows is None else rows.unionByName(areas)
+    if rows is None:
+        return log.select(*keep, F.lit(None).cast("string").alias("tag")).where(F.lit(False))
+    return rows
 
 
 def tag_events(
@@ -87,3 +106,33 @@ def tag_events(
     """(sessionid, tag, weight = 1) for every tag of every event, repeats included."""
     rows = tag_rows(log, dictionary, stop_words, area_table, ["sessionid"], taggers)
     return rows.select("sessionid", "tag", F.lit(1).alias("weight"))
+
+
+def weighted_tags(
+    log: DataFrame,
+    dictionary: DataFrame | None,
+    stop_words: DataFrame | None,
+    area_table: DataFrame | None,
+    keys: list[str],
+    taggers: list[Callable[[], Column]] | None = None,
+) -> DataFrame:
+    """(keys..., tag, weight) summed per key and tag.
+
+    Area tags are counted per (key, cell) before the join with the area table,
+    so a key or a cell holding a large share of the events reaches the join as
+    one row per task rather than one row per event.
+    """
+    others, wants_areas = _split_taggers(taggers)
+    parts = []
+    if others:
+        plain = tag_rows(log, dictionary, stop_words, None, keys, others)
+        parts.append(plain.select(*keys, "tag", F.lit(1).cast("bigint").alias("weight")))
+    if wants_areas and area_table is not None:
+        cells = with_cell(log.select(*{*keys, "long", "lat"})).where(F.col("cell").isNotNull())
+        per_cell = cells.groupBy(*keys, "cell").agg(F.count(F.lit(1)).alias("weight"))
+        joined = per_cell.join(area_table.select("cell", "areas"), "cell")
+        parts.append(joined.select(*keys, F.explode("areas").alias("tag"), "weight"))
+    if not parts:
+        return log.select(*keys, F.lit(None).cast("string").alias("tag"), F.lit(0).cast("bigint").alias("weight")).where(F.lit(False))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy(*keys, "tag").agg(F.sum("weight").cast("bigint").alias("weight"))

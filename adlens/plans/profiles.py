@@ -114,3 +114,29 @@ SELECT provincename, cityname, CAST(count(*) AS BIGINT) AS events,
   CAST(count(DISTINCT CASE WHEN {S.HAS_DEVICE_ID} THEN {S.PRIMARY_USER_ID} END) AS DOUBLE) AS users_est
 FROM ad_log GROUP BY provincename, cityname
 """
+_VERTEX_ROWS = f"""
+SELECT sessionid, list_sort(tags) AS tags, {S.ALL_USER_IDS} AS ids
+FROM ({S.tagged_rows(S.LIVE_TAGGERS)}) WHERE {S.HAS_DEVICE_ID}
+"""
+IDENTITY_VERTICES_SQL = f"""
+SELECT sessionid, ids[i] AS id, CAST(i - 1 AS INTEGER) AS pos,
+  CASE WHEN i = 1 THEN tags ELSE []::VARCHAR[] END AS tags,
+  CASE WHEN i = 1 THEN ids ELSE []::VARCHAR[] END AS ids
+FROM ({_VERTEX_ROWS}) v, unnest(range(1, len(v.ids) + 1)) AS t(i)
+"""
+COMPONENT_JOIN_SQL = f"""
+SELECT v.sessionid, v.id, v.pos, c.component
+FROM ({IDENTITY_VERTICES_SQL}) v JOIN ({S.IDENTITY_COMPONENTS}) c ON v.id = c.id
+"""
+PROFILE_STORE_UPSERT_SQL = f"""
+WITH u AS ({UNIFIED_PROFILES_SQL}),
+new_rows AS (
+  SELECT user_id, '{DEFAULT_DAY}' AS day, ids,
+    list_transform(tags, lambda t: {{'tag': t.tag, 'n': t.weight}}) AS tags FROM u)
+SELECT user_id, day, ids, tags FROM profile_store WHERE day <> '{DEFAULT_DAY}'
+UNION ALL
+SELECT user_id, day, ids, tags FROM profile_store
+WHERE day = '{DEFAULT_DAY}' AND user_id NOT IN (SELECT user_id FROM u)
+UNION ALL
+SELECT user_id, day, ids, tags FROM new_rows
+"""

@@ -47,7 +47,7 @@ def geo_cell_assign(spark: SparkSession, root: str) -> DataFrame:
 
 def app_name_lookup(spark: SparkSession, root: str) -> DataFrame:
     log = ad_log(spark, root)
-    named = tagging.with_lookups(log, app_dictionary(spark, root), None)
+    named = tagging.with_dictionary(log, app_dictionary(spark, root))
     return named.select(
         "sessionid", "appid", "appname",
         reports.fill_app_name(F.col("appname"), F.col("_dict_name")).alias("app_name"),

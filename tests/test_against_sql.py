@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from adlens.plans import geo, people, profiles, reports, tags, text
+from adlens.plans import exports, geo, people, profiles, reports, tags, text
 from compare import diff, duck, spark_rows, sql_rows
 
 # (job, statement, whether row order is part of the result)
@@ -55,6 +55,11 @@ CASES = {
     "unified_profiles": (profiles.unified_profiles, profiles.UNIFIED_PROFILES_SQL, False),
     "profile_pack": (profiles.profile_pack, profiles.PROFILE_PACK_SQL, False),
     "profile_rollup": (profiles.profile_rollup, profiles.PROFILE_ROLLUP_SQL, False),
+    "identity_vertices": (profiles.identity_vertices, profiles.IDENTITY_VERTICES_SQL, False),
+    "component_join": (profiles.component_join, profiles.COMPONENT_JOIN_SQL, False),
+    "profile_store_upsert": (profiles.profile_store_upsert, profiles.PROFILE_STORE_UPSERT_SQL, False),
+    "region_counts_json_export": (exports.region_counts_json_export, exports.REGION_COUNTS_JSON_EXPORT_SQL, False),
+    "app_dict_etl": (exports.app_dict_etl, exports.APP_DICT_ETL_SQL, False),
     "geocode_scan_pois": (geo.poi_flatten, geo.POI_FLATTEN_SQL, False),
     "poi_area_counts": (geo.poi_area_counts, geo.POI_AREA_COUNTS_SQL, False),
     "poi_area_totals": (geo.poi_area_totals, geo.POI_AREA_TOTALS_SQL, False),
