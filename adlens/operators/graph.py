@@ -50,12 +50,16 @@ def small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every child (u) has one parent (v) and no parent has a parent."""
-    multi_parent = edges.groupBy("u").count().where(F.col("count") > 1).limit(1).count()
-    if multi_parent:
-        return False
-    parents = edges.select(F.col("v").alias("u")).distinct()
-    return edges.join(parents, "u", "left_semi").limit(1).count() == 0
+    """True when every child (u) has one parent (v) and no parent has a parent.
+
+    One job: children with their parent count, joined to the set of parents.
+    """
+    children = edges.groupBy("u").agg(F.count(F.lit(1)).alias("_parents"))
+    parents = edges.select(F.col("v").alias("u")).distinct().withColumn("_is_parent", F.lit(True))
+    offending = children.join(parents, "u", "left").where(
+        (F.col("_parents") > 1) | F.col("_is_parent").isNotNull()
+    )
+    return offending.limit(1).count() == 0
 
 
 def connected_components(
@@ -74,13 +78,16 @@ def connected_components(
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    current = (
+    # Links in one orientation (larger id first), self-links kept so that ids
+    # seen only with themselves remain vertices; materialised once.
+    links = (
         edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-        .where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
+        .where(F.col("u").isNotNull() & F.col("v").isNotNull())
         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         .distinct()
         .checkpoint()
     )
+    current = links.where(F.col("u") != F.col("v"))
     for _ in range(max_rounds):
         current = small_star(large_star(current)).checkpoint()
         if _is_star_forest(current):
@@ -91,10 +98,7 @@ def connected_components(
     linked = current.select(F.col("u").alias(vertex), F.col("v").alias("component")).unionByName(
         current.select(F.col("v").alias(vertex), F.col("v").alias("component"))
     ).distinct()
-    all_ids = (
-        edges.select(F.col(src).alias(vertex))
-        .unionByName(edges.select(F.col(dst).alias(vertex)))
-    )
+    all_ids = links.select(F.col("u").alias(vertex)).unionByName(links.select(F.col("v").alias(vertex)))
     if vertices is not None:
         all_ids = all_ids.unionByName(vertices.select(F.col(vertex)))
     all_ids = all_ids.where(F.col(vertex).isNotNull()).distinct()
