@@ -27,14 +27,17 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of u to the smallest vertex of u's neighbourhood."""
+    """Link every larger neighbour of u to the smallest vertex of u's neighbourhood.
+
+    Each edge yields at most one edge, so the output never outgrows the
+    input; repeats are removed by the small-star step that follows.
+    """
     both = _undirected(edges)
     smallest = both.groupBy("u").agg(F.min("v").alias("_m"))
     return (
         both.join(smallest, "u")
         .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("u"), F.least(F.col("u"), F.col("_m")).alias("v"))
-        .distinct()
     )
 
 

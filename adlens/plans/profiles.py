@@ -11,6 +11,10 @@ from adlens.plans import reference_sql as S
 from adlens.plans.inputs import ad_log, tagging_inputs
 from adlens.sources.tables import read_table
 
+# Buckets (as a power of two) of the distinct-user sketch: relative standard
+# error about 0.4% for large groups, exact lists for small ones.
+HLL_LG_CONFIG_K = 16
+
 # The day a profile run stores when none is given.
 DEFAULT_DAY = "2024-03-07"
 
@@ -62,17 +66,19 @@ def profile_store_upsert(spark: SparkSession, root: str, day: str = DEFAULT_DAY)
     return profiles.upsert_day(store, unified_profiles(spark, root), day)
 
 
-def approx_region_devices(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_region_devices(spark: SparkSession, root: str, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
     """Events and estimated distinct primary ids per province and city.
 
-    A HyperLogLog++ sketch per group keeps memory per group fixed whatever the
-    number of users; ``rsd`` is its relative standard deviation.
+    A HyperLogLog sketch per group (Apache DataSketches, 2^lg_config_k
+    buckets) keeps each group's memory fixed however many users it has; while
+    a group is small the sketch keeps its exact list of hashed ids, so small
+    counts are exact, and large ones stay within a fraction of a percent.
     """
     log = ad_log(spark, root)
     user = F.when(has_device_id(), primary_user_id())
     return log.groupBy("provincename", "cityname").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct(user, rsd).cast("double").alias("users_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_config_k)).cast("double").alias("users_est"),
     )
 
 

@@ -69,3 +69,21 @@ def test_components_match_union_find_on_random_graphs(spark):
         vertices = spark.createDataFrame([(v,) for v in range(n)], "id long")
         got = {r.id: r.component for r in graph.connected_components(edges_df, vertices).collect()}
         assert got == _union_find(n, edges)
+
+
+def test_distinct_user_estimate_within_five_percent(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from adlens.functions.ids import has_device_id, primary_user_id
+    from adlens.plans import profiles as jobs
+
+    root = f"{data_dir}/sf0.01"
+    est = jobs.approx_region_devices(spark, root)
+    user = F.when(has_device_id(), primary_user_id())
+    exact = spark.read.parquet(f"{root}/ad_log.parquet").groupBy("provincename", "cityname").agg(
+        F.count_distinct(user).alias("exact"), F.count(F.lit(1)).alias("n"))
+    same = est["provincename"].eqNullSafe(exact["provincename"]) & est["cityname"].eqNullSafe(exact["cityname"])
+    joined = est.join(exact, same, "full").collect()
+    assert len(joined) == est.count() == exact.count()
+    assert all(r.events == r.n for r in joined)
+    assert all(abs(r.users_est - r.exact) <= 0.05 * r.exact for r in joined)
