@@ -69,3 +69,14 @@ SELECT type, CAST(count(*) AS BIGINT) AS n FROM (
   SELECT unnest({S.split_drop_trailing('type', ';')}) AS type FROM ({_POIS}) WHERE type IS NOT NULL)
 GROUP BY type
 """
+_POI_STRUCT = """{
+  'businessarea': CASE WHEN json_type(p, '$.businessarea') = 'VARCHAR' THEN json_extract_string(p, '$.businessarea')
+                       WHEN json_type(p, '$.businessarea') IS NULL OR json_type(p, '$.businessarea') = 'NULL' THEN NULL
+                       ELSE CAST(json_extract(p, '$.businessarea') AS VARCHAR) END,
+  'type': json_extract_string(p, '$.type')}"""
+GEOCODE_SCAN_SQL = f"""
+SELECT response_id, cell, json_extract_string(body, '$.status') AS status,
+  list_transform(coalesce(TRY_CAST(json_extract(body, '$.regeocode.pois') AS JSON[]), []::JSON[]),
+                 lambda p: {_POI_STRUCT}) AS pois
+FROM ({_KEPT})
+"""

@@ -60,7 +60,8 @@ CASES = {
     "profile_store_upsert": (profiles.profile_store_upsert, profiles.PROFILE_STORE_UPSERT_SQL, False),
     "region_counts_json_export": (exports.region_counts_json_export, exports.REGION_COUNTS_JSON_EXPORT_SQL, False),
     "app_dict_etl": (exports.app_dict_etl, exports.APP_DICT_ETL_SQL, False),
-    "geocode_scan_pois": (geo.poi_flatten, geo.POI_FLATTEN_SQL, False),
+    "geocode_scan": (geo.geocode_scan, geo.GEOCODE_SCAN_SQL, False),
+    "poi_flatten": (geo.poi_flatten, geo.POI_FLATTEN_SQL, False),
     "poi_area_counts": (geo.poi_area_counts, geo.POI_AREA_COUNTS_SQL, False),
     "poi_area_totals": (geo.poi_area_totals, geo.POI_AREA_TOTALS_SQL, False),
     "poi_type_counts": (geo.poi_type_counts, geo.POI_TYPE_COUNTS_SQL, False),

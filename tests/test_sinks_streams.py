@@ -89,3 +89,19 @@ def test_stream_resumes_after_stop(spark, scratch, data_dir):
     want = reports.region_report(parse_log_lines(lines))
     got = incremental.region_report(spark, out)
     assert diff(spark_rows(got), spark_rows(want)) == ""
+
+
+def test_report_text_export_reads_back_as_the_report(spark, data_dir, scratch):
+    from adlens.plans import exports
+    from adlens.plans import reports as jobs
+
+    root = f"{data_dir}/sf0.01"
+    lines = exports.report_text_export(spark, root, os.path.join(scratch, "report"))
+    parsed = []
+    for r in lines.collect():
+        f = r.line.split(",")
+        assert len(f) == 13
+        keys = [None if v == "null" else v for v in f[:2]]
+        parsed.append((*keys, *[int(v) for v in f[2:9]], *[round(float(v), 6) for v in f[9:]]))
+    want = spark_rows(jobs.region_report(spark, root))
+    assert diff(parsed, want) == ""
