@@ -68,14 +68,18 @@ def latest_answers(responses: DataFrame) -> DataFrame:
     )
 
 
+def refresh_from(log: DataFrame, good: DataFrame, answers: DataFrame) -> DataFrame:
+    """(cell, areas) from prepared good cache entries and latest answers:
+    the good entries, plus event cells lacking one that have an answer."""
+    event_cells = in_box_events(log).select("cell").distinct()
+    missing = event_cells.join(good.select("cell"), "cell", "left_anti")
+    return good.unionByName(missing.join(answers, "cell"))
+
+
 def refresh_area_table(log: DataFrame, area_cache: DataFrame, responses: DataFrame) -> DataFrame:
     """(cell, areas): good cached entries, plus event cells lacking one that
     have a stored answer with names."""
-    good = good_cache(area_cache)
-    event_cells = in_box_events(log).select("cell").distinct()
-    missing = event_cells.join(good.select("cell"), "cell", "left_anti")
-    filled = missing.join(latest_answers(responses), "cell")
-    return good.unionByName(filled)
+    return refresh_from(log, good_cache(area_cache), latest_answers(responses))
 
 
 def area_lookup(log: DataFrame, area_table: DataFrame) -> DataFrame:

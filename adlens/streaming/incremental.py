@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adlens.functions import kpi
-from adlens.operators.areas import refresh_area_table
+from adlens.operators.areas import good_cache, latest_answers, refresh_from
 from adlens.operators.profiles import user_profiles
 from adlens.sources.ingest import parse_log_lines
+from adlens.sources.storage import checkpoint_dir
 
 REGION_KEYS = ["provincename", "cityname"]
 
@@ -89,14 +90,22 @@ def profile_partials(
 ) -> Callable[[DataFrame], DataFrame]:
     """Per-batch tag weights by primary id.
 
-    The area table is refreshed for the batch's own cells; a row's area tags
-    depend only on its cell, so this gives the same tags as one refresh over
-    all lines.
+    The side tables are static: the dictionary, the stop words, the good
+    cache entries and the latest answer per cell are prepared and checkpointed
+    once, when the stream is set up, instead of being parsed again for every
+    batch.  The area table is then refreshed for the batch's own cells; a
+    row's area tags depend only on its cell, so this gives the same tags as
+    one refresh over all lines.
     """
+    checkpoint_dir(dictionary.sparkSession)
+    dictionary = dictionary.checkpoint()
+    stop_words = stop_words.checkpoint()
+    good = good_cache(area_cache).checkpoint()
+    answers = latest_answers(responses).checkpoint()
 
     def summarise(batch: DataFrame) -> DataFrame:
         log = parse_log_lines(batch, line_col)
-        areas = refresh_area_table(log, area_cache, responses)
+        areas = refresh_from(log, good, answers)
         return user_profiles(log, dictionary, stop_words, areas)
 
     return summarise
