@@ -9,7 +9,7 @@ repeats, and keys and names are kept exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.text import LINE_WHITESPACE_CLASS, split_all, split_keep_inner
@@ -17,6 +17,23 @@ from adlens.functions.text import LINE_WHITESPACE_CLASS, split_all, split_keep_i
 MAIN_FILE = "app_dict.txt"
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Dictionary text files as (file_name, line_no, line).
+
+    ``line_no`` orders the lines of a file: the start of the file block the
+    line was read from, then the line's position within that block (row ids
+    increase along a block).  It is a struct, comparable but not dense.
+    """
+    return spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.struct(
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+        ).alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def _latest_per_appid(fields: DataFrame) -> DataFrame:
     return (
         fields.where(F.size("_f") >= 5)

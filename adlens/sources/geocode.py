@@ -8,7 +8,7 @@ type mismatch, and malformed documents parse to null and are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RESPONSE_SCHEMA = (
@@ -81,3 +81,13 @@ def business_areas(responses: DataFrame) -> DataFrame:
 def poi_rows(scanned: DataFrame) -> DataFrame:
     """One row per POI of a successful answer: response_id, businessarea, type."""
     return scanned.select("response_id", F.inline("pois"))
+
+
+def read_answers(spark: SparkSession, path: str) -> DataFrame:
+    """Answers stored one JSON document per line, as (response_id, cell, body);
+    the id is unique per line and the asked cell is unknown (null)."""
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("response_id"),
+        F.lit(None).cast("string").alias("cell"),
+        F.col("value").alias("body"),
+    )

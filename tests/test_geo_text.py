@@ -94,3 +94,31 @@ def test_dictionary_parsers(spark):
     assert tab == {"a1": "Demo2", "a2": "My App", "": "NoId"}
     ws = {r.appid: r.appname for r in dictionary.parse_whitespace(lines, None).collect()}
     assert ws == {"a1": "Demo2", "y": "My"}
+
+
+def test_dictionary_and_stop_word_files(spark, scratch):
+    import os
+
+    from adlens.sources import stopwords
+
+    folder = os.path.join(scratch, "dict")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "app_dict.txt"), "w", encoding="utf-8") as f:
+        f.write("1\tDemo\tx\ty\ta1\n2\tOther\tx\ty\ta2\n3\tDemo2\tx\ty\ta1\n")
+    lines = dictionary.read_files(spark, folder)
+    got = {r.appid: r.appname for r in dictionary.parse_tab(lines, None).collect()}
+    assert got == {"a1": "Demo2", "a2": "Other"}
+    stop_path = os.path.join(scratch, "stop.txt")
+    with open(stop_path, "w", encoding="utf-8") as f:
+        f.write("the\nthe\nThe\n\nnew \n")
+    assert sorted(r.word for r in stopwords.read_file(spark, stop_path).collect()) == ["", "The", "new ", "the"]
+
+
+def test_answers_from_text_lines(spark, scratch):
+    import os
+
+    path = os.path.join(scratch, "answers.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(ANSWERS) + "\n")
+    areas_by_body = sorted(tuple(r.areas) for r in geocode.business_areas(geocode.read_answers(spark, path)).collect())
+    assert areas_by_body == [(), ("North", "East")]
