@@ -6,16 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import reports
 from adlens.plans import reference_sql as S
-from adlens.sources import dictionary
-from adlens.sources.tables import read_table
-
-
-def ad_log(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "ad_log")
-
-
-def app_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    return dictionary.parse_tab(read_table(spark, root, "app_dict_lines"))
+from adlens.plans.inputs import ad_log, app_dictionary
 
 
 def region_report(spark: SparkSession, root: str) -> DataFrame:
