@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import poi
-from adlens.plans import reference_sql as S
+from adlens.plans import sql_parts as S
 from adlens.sources import geocode
 from adlens.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def poi_type_totals(spark: SparkSession, root: str) -> DataFrame:
     return poi.type_counts(poi_flatten(spark, root), by=[])
 
 
-# Plain-SQL statements of the geocoder jobs (see adlens.plans.reference_sql).
+# Plain-SQL statements of the geocoder jobs (see adlens.plans.sql_parts).
 _KEPT = S.RESPONSE_AREAS.replace("list_filter(", "body, list_filter(", 1)
 _POIS = f"""
 SELECT response_id,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import people
-from adlens.plans import reference_sql as S
+from adlens.plans import sql_parts as S
 from adlens.sources.tables import read_table
 
 
@@ -27,7 +27,7 @@ def distinct_groups(spark: SparkSession, root: str) -> DataFrame:
     return people.distinct_groups(persons, people.people_components(persons, links))
 
 
-# Plain-SQL statements of the people-graph jobs (see adlens.plans.reference_sql).
+# Plain-SQL statements of the people-graph jobs (see adlens.plans.sql_parts).
 _EDGES = "SELECT src, dst FROM people_links UNION ALL SELECT id, id FROM people"
 PEOPLE_COMPONENTS_SQL = S.components(_EDGES)
 COMPONENT_MEMBERS_SQL = f"""

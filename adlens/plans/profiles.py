@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.ids import has_device_id, primary_user_id
 from adlens.operators import identity, profiles
-from adlens.plans import reference_sql as S
+from adlens.plans import sql_parts as S
 from adlens.plans.inputs import ad_log, tagging_inputs
 from adlens.sources.tables import read_table
 
@@ -83,7 +83,7 @@ def approx_region_devices(spark: SparkSession, root: str, lg_config_k: int = HLL
 
 
 # Plain-SQL statements of the profile and identity jobs (see
-# adlens.plans.reference_sql); identity components use a recursive closure.
+# adlens.plans.sql_parts); identity components use a recursive closure.
 USER_PROFILES_SQL = S.USER_PROFILES
 IDENTITY_EDGES_SQL = S.IDENTITY_EDGES
 IDENTITY_COMPONENTS_SQL = S.IDENTITY_COMPONENTS

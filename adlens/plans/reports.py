@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import reports
-from adlens.plans import reference_sql as S
+from adlens.plans import sql_parts as S
 from adlens.plans.inputs import ad_log, app_dictionary
 
 
@@ -80,7 +80,7 @@ def event_measures(spark: SparkSession, root: str) -> DataFrame:
     return reports.event_measures(ad_log(spark, root))
 
 
-# Plain-SQL statements of the report jobs (see adlens.plans.reference_sql).
+# Plain-SQL statements of the report jobs (see adlens.plans.sql_parts).
 REGION_REPORT_SQL = S.strict_report("provincename, cityname")
 CARRIER_REPORT_SQL = S.strict_report("ispname")
 NETWORK_REPORT_SQL = S.strict_report("networkmannername")

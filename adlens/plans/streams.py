@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.plans import reference_sql as S
+from adlens.plans import sql_parts as S
 from adlens.plans.ingest import LOG_INGEST_SQL
 from adlens.plans.inputs import app_dictionary, stop_words
 from adlens.sources.storage import scratch_path
@@ -40,7 +40,7 @@ def user_profiles_stream(spark: SparkSession, root: str) -> DataFrame:
     return incremental.profiles(spark, out)
 
 
-# Plain-SQL statements of the final stream results (see adlens.plans.reference_sql).
+# Plain-SQL statements of the final stream results (see adlens.plans.sql_parts).
 _INGESTED = f"({LOG_INGEST_SQL})"
 REGION_REPORT_STREAM_SQL = S.strict_report("provincename, cityname", source=_INGESTED)
 USER_PROFILES_STREAM_SQL = S.user_profiles(_INGESTED)

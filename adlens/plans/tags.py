@@ -9,7 +9,7 @@ from adlens.functions import labels
 from adlens.functions import tags as T
 from adlens.functions.text import split_pieces
 from adlens.operators import areas, identity, reports, tagging
-from adlens.plans import reference_sql as S
+from adlens.plans import sql_parts as S
 from adlens.plans.inputs import ad_log, app_dictionary, area_table, stop_words, tagging_inputs
 from adlens.sources import geocode
 from adlens.sources.tables import read_table
@@ -134,7 +134,7 @@ def tag_events(spark: SparkSession, root: str) -> DataFrame:
     return tagging.tag_events(log, dictionary, stops, table)
 
 
-# Plain-SQL statements of the per-event jobs (see adlens.plans.reference_sql).
+# Plain-SQL statements of the per-event jobs (see adlens.plans.sql_parts).
 DEVICE_CLASS_SQL = f"SELECT sessionid, {S.DEVICE_CLASS} AS device_class FROM ad_log"
 OS_CLASS_SQL = f"SELECT sessionid, {S.OS_CLASS} AS os_class FROM ad_log"
 IDENTIFIED_EVENTS_SQL = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import words
-from adlens.plans import reference_sql as S
+from adlens.plans import sql_parts as S
 from adlens.sources import dictionary, stopwords
 from adlens.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def stopwords_scan(spark: SparkSession, root: str) -> DataFrame:
     return stopwords.stop_words(read_table(spark, root, "stop_word_lines"))
 
 
-# Plain-SQL statements of the text jobs (see adlens.plans.reference_sql).
+# Plain-SQL statements of the text jobs (see adlens.plans.sql_parts).
 _LINES = (
     "SELECT unnest(string_split(regexp_replace(text, '\\n$', ''), chr(10))) AS line FROM documents"
 )
