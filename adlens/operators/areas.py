@@ -68,14 +68,20 @@ def latest_answers(responses: DataFrame) -> DataFrame:
     )
 
 
-def refresh_from(log: DataFrame, good: DataFrame, answers: DataFrame) -> DataFrame:
-    """(cell, areas) from prepared good cache entries and latest answers:
-    the good entries, plus event cells lacking one that have an answer."""
-    event_cells = in_box_events(log).select("cell").distinct()
+def refresh_for_cells(event_cells: DataFrame, good: DataFrame, answers: DataFrame) -> DataFrame:
+    """(cell, areas) from the distinct event cells, the good cache entries and
+    the latest answers: the good entries, plus event cells lacking one that
+    have an answer."""
     missing = event_cells.join(good.select("cell"), "cell", "left_anti")
     return good.unionByName(missing.join(answers, "cell"))
 
 
+def refresh_from(log: DataFrame, good: DataFrame, answers: DataFrame) -> DataFrame:
+    """The area table for the events of ``log`` from prepared cache entries
+    and answers."""
+    return refresh_for_cells(in_box_events(log).select("cell").distinct(), good, answers)
+
+
 def refresh_area_table(log: DataFrame, area_cache: DataFrame, responses: DataFrame) -> DataFrame:
     """(cell, areas): good cached entries, plus event cells lacking one that
     have a stored answer with names."""

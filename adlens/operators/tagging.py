@@ -106,33 +106,3 @@ def tag_events(
     """(sessionid, tag, weight = 1) for every tag of every event, repeats included."""
     rows = tag_rows(log, dictionary, stop_words, area_table, ["sessionid"], taggers)
     return rows.select("sessionid", "tag", F.lit(1).alias("weight"))
-
-
-def weighted_tags(
-    log: DataFrame,
-    dictionary: DataFrame | None,
-    stop_words: DataFrame | None,
-    area_table: DataFrame | None,
-    keys: list[str],
-    taggers: list[Callable[[], Column]] | None = None,
-) -> DataFrame:
-    """(keys..., tag, weight) summed per key and tag.
-
-    Area tags are counted per (key, cell) before the join with the area table,
-    so a key or a cell holding a large share of the events reaches the join as
-    one row per task rather than one row per event.
-    """
-    others, wants_areas = _split_taggers(taggers)
-    parts = []
-    if others:
-        plain = tag_rows(log, dictionary, stop_words, None, keys, others)
-        parts.append(plain.select(*keys, "tag", F.lit(1).cast("bigint").alias("weight")))
-    if wants_areas and area_table is not None:
-        cells = with_cell(log.select(*{*keys, "long", "lat"})).where(F.col("cell").isNotNull())
-        per_cell = cells.groupBy(*keys, "cell").agg(F.count(F.lit(1)).alias("weight"))
-        joined = per_cell.join(area_table.select("cell", "areas"), "cell")
-        parts.append(joined.select(*keys, F.explode("areas").alias("tag"), "weight"))
-    if not parts:
-        return log.select(*keys, F.lit(None).cast("string").alias("tag"), F.lit(0).cast("bigint").alias("weight")).where(F.lit(False))
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return rows.groupBy(*keys, "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
