@@ -1,9 +1,13 @@
-"""Taggers: each maps an event to a list of tags, as an array column.
-
-A tag is a struct (kw, tag): ``kw`` holds the keyword piece for keyword tags,
-so stop words can be removed from those alone, and is null for the others
-(area names carry no prefix and could look like any word).  Every tagger
-returns a non-null array, so tag lists concatenate safely.
+"""Taggers: each maps an event to its tags, as an array column of strings.
+
+Most taggers give at most one tag (two for the region); they return
+fixed-length arrays whose entries are null when the event has no such tag, so
+the position of every tag is known when the tag lists are put together.  The
+keyword tagger gives any number of tags and always comes after the fixed
+ones: a tag's position then tells whether it is a keyword, which is how stop
+words are removed from keyword tags alone (area names carry no prefix and
+could look like any word).  The business-area tagger needs the area table and
+is applied separately.
 """
 
 from __future__ import annotations
@@ -17,97 +21,94 @@ from adlens import schema
 from adlens.functions.labels import code_label
 from adlens.functions.text import not_blank, split_pieces
 
-TAG_TYPE = "array<struct<kw:string,tag:string>>"
-
 # Keyword pieces of this many characters (code points) become tags.
 KEYWORD_MIN_CHARS = 3
 KEYWORD_MAX_CHARS = 8
+KEYWORD_PREFIX = "K"
 
 
-def _one(tag: Column) -> Column:
-    return F.array(F.struct(F.lit(None).cast("string").alias("kw"), tag.alias("tag")))
-
-
-def _none() -> Column:
-    return F.array().cast(TAG_TYPE)
-
-
-def _maybe(cond: Column, tag: Column) -> Column:
-    return F.when(cond, _one(tag)).otherwise(_none())
+def _when(cond: Column, tag: Column) -> Column:
+    return F.when(cond, tag)
 
 
 def ad_slot_type() -> Column:
     """'LC' + adspacetype zero-padded to two digits, for types above 0."""
     c = F.col("adspacetype")
-    return _maybe(F.coalesce(c > 0, F.lit(False)), F.format_string("LC%02d", c))
+    return F.array(_when(F.coalesce(c > 0, F.lit(False)), F.format_string("LC%02d", c)))
 
 
 def ad_slot_name() -> Column:
     """'LN' + adspacetypename when not blank."""
-    return _maybe(not_blank("adspacetypename"), F.concat(F.lit("LN"), F.col("adspacetypename")))
+    return F.array(_when(not_blank("adspacetypename"), F.concat(F.lit("LN"), F.col("adspacetypename"))))
 
 
 def app(dict_name: str = "_dict_name") -> Column:
     """'APP' + appname; for a blank name, 'APP' + the dictionary name of appid,
     'APP0' on a miss; nothing when appid is blank too."""
     from_dict = F.concat(F.lit("APP"), F.coalesce(F.col(dict_name), F.lit("0")))
-    return (
-        F.when(not_blank("appname"), _one(F.concat(F.lit("APP"), F.col("appname"))))
-        .when(not_blank("appid"), _one(from_dict))
-        .otherwise(_none())
+    return F.array(
+        F.when(not_blank("appname"), F.concat(F.lit("APP"), F.col("appname")))
+        .when(not_blank("appid"), from_dict)
     )
 
 
 def channel() -> Column:
     """'CN' + adplatformproviderid, for every non-null value (0 included)."""
     c = F.col("adplatformproviderid")
-    return _maybe(c.isNotNull(), F.concat(F.lit("CN"), c.cast("string")))
+    return F.array(_when(c.isNotNull(), F.concat(F.lit("CN"), c.cast("string"))))
 
 
 def os() -> Column:
     """Operating-system code from client."""
-    return _one(code_label("client", schema.OS_TAGS, schema.OS_TAG_OTHER))
+    return F.array(code_label("client", schema.OS_TAGS, schema.OS_TAG_OTHER))
 
 
 def network() -> Column:
     """Network code from the exact network type name."""
-    return _one(code_label("networkmannername", schema.NETWORK_TAGS, schema.NETWORK_TAG_OTHER))
+    return F.array(code_label("networkmannername", schema.NETWORK_TAGS, schema.NETWORK_TAG_OTHER))
 
 
 def carrier() -> Column:
     """Carrier code from the exact carrier name."""
-    return _one(code_label("ispname", schema.CARRIER_TAGS, schema.CARRIER_TAG_OTHER))
+    return F.array(code_label("ispname", schema.CARRIER_TAGS, schema.CARRIER_TAG_OTHER))
+
+
+def region() -> Column:
+    """'ZP' + provincename and 'ZC' + cityname, each when not blank."""
+    return F.array(
+        _when(not_blank("provincename"), F.concat(F.lit("ZP"), F.col("provincename"))),
+        _when(not_blank("cityname"), F.concat(F.lit("ZC"), F.col("cityname"))),
+    )
 
 
 def keywords() -> Column:
     """'K' + each keyword piece of 3 to 8 characters, repeats kept.
 
     Pieces are split at '|' with trailing empty pieces dropped and are not
-    trimmed.  Stop words are removed afterwards by a join on ``kw``.
+    trimmed.  Stop words are removed afterwards, by a join on the piece.
     """
     pieces = F.coalesce(split_pieces("keywords", "|"), F.array().cast("array<string>"))
     sized = F.filter(
         pieces, lambda p: (F.length(p) >= KEYWORD_MIN_CHARS) & (F.length(p) <= KEYWORD_MAX_CHARS)
     )
-    return F.transform(sized, lambda p: F.struct(p.alias("kw"), F.concat(F.lit("K"), p).alias("tag")))
+    return F.transform(sized, lambda p: F.concat(F.lit(KEYWORD_PREFIX), p))
 
 
-def region() -> Column:
-    """'ZP' + provincename and 'ZC' + cityname, each when not blank."""
-    return F.concat(
-        _maybe(not_blank("provincename"), F.concat(F.lit("ZP"), F.col("provincename"))),
-        _maybe(not_blank("cityname"), F.concat(F.lit("ZC"), F.col("cityname"))),
-    )
+def keyword_piece(tag: Column) -> Column:
+    """The keyword piece of a keyword tag."""
+    return F.substring(tag, len(KEYWORD_PREFIX) + 1, 1 << 30)
 
 
 def business_area(areas: str = "_areas") -> Column:
     """One tag per area name of the event's cell, in stored order, no prefix."""
-    return F.transform(
-        F.coalesce(F.col(areas), F.array().cast("array<string>")),
-        lambda a: F.struct(F.lit(None).cast("string").alias("kw"), a.alias("tag")),
-    )
+    return F.coalesce(F.col(areas), F.array().cast("array<string>"))
 
 
+# Number of entries of each fixed-length tagger.
+FIXED_SLOTS: dict[Callable[[], Column], int] = {
+    ad_slot_type: 1, ad_slot_name: 1, app: 1, channel: 1, os: 1, network: 1, carrier: 1, region: 2,
+}
+
 # The taggers applied to every event, in order; channel is opt-in.
 LIVE_TAGGERS: list[Callable[[], Column]] = [
     ad_slot_type, ad_slot_name, app, keywords, os, network, carrier, region, business_area,
@@ -127,7 +128,18 @@ TAGGERS: dict[str, Callable[[], Column]] = {
 }
 
 
-def tag_list(taggers: list[Callable[[], Column]] | None = None) -> Column:
-    """All tags of an event from the given taggers (the live set by default)."""
-    chosen = LIVE_TAGGERS if taggers is None else taggers
-    return F.concat(*[t() for t in chosen])
+def tag_list(taggers: list[Callable[[], Column]]) -> tuple[Column, int]:
+    """All tags of an event from the given taggers (business area excluded):
+    the fixed-length taggers first, then the keywords.
+
+    Returns the list (with null entries for absent tags) and the number of
+    fixed entries; entries from that position on are keyword tags.
+    """
+    fixed = [t for t in taggers if t in FIXED_SLOTS]
+    slots = sum(FIXED_SLOTS[t] for t in fixed)
+    parts = [t() for t in fixed]
+    if keywords in taggers:
+        parts.append(keywords())
+    if not parts:
+        return F.array().cast("array<string>"), 0
+    return (F.concat(*parts) if len(parts) > 1 else parts[0]), slots

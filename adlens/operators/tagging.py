@@ -26,7 +26,8 @@ def with_dictionary(log: DataFrame, dictionary: DataFrame | None) -> DataFrame:
 
 
 def remove_stop_words(tagged: DataFrame, stop_words: DataFrame | None, keep_rows: bool = False) -> DataFrame:
-    """Drops keyword tags whose piece is exactly a stop word.
+    """Drops keyword tags whose piece (column ``kw``, null for other tags) is
+    exactly a stop word.
 
     With ``keep_rows`` such a tag is set to null instead, so every event keeps
     at least one row.
@@ -48,6 +49,20 @@ def _split_taggers(taggers):
     return [t for t in chosen if t is not T.business_area], wants_areas
 
 
+def exploded_tags(base: DataFrame, keep: list[str], others: list, outer: bool = False) -> DataFrame:
+    """(keep..., kw, tag) for every tag of the given taggers; ``kw`` is the
+    keyword piece of keyword tags and null otherwise.  With ``outer`` every
+    event keeps its first entry even when it is null."""
+    tags, slots = T.tag_list(others)
+    explode = F.posexplode_outer if outer else F.posexplode
+    rows = base.select(*keep, explode(tags).alias("_pos", "tag"))
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    kept = F.col("tag").isNotNull() | first if outer else F.col("tag").isNotNull()
+    return rows.where(kept).select(
+        *keep, F.when(F.col("_pos") >= slots, T.keyword_piece(F.col("tag"))).alias("kw"), "tag"
+    )
+
+
 def area_rows(log: DataFrame, area_table: DataFrame, keep: list[str]) -> DataFrame:
     """One row per area tag of every in-box event: the ``keep`` columns and ``tag``.
 
@@ -78,15 +93,14 @@ def tag_rows(
     has a null tag.
     """
     others, wants_areas = _split_taggers(taggers)
-    rows = None
-    if others or outer:
-        needs_dict = T.app in others
-        base = with_dictionary(log, dictionary if needs_dict else None)
-        tag_list = T.tag_list(others) if others else F.array().cast(T.TAG_TYPE)
-        explode = F.explode_outer if outer else F.explode
-        rows = base.select(*keep, explode(tag_list).alias("_t")).select(
-            *keep, F.col("_t.kw").alias("kw"), F.col("_t.tag").alias("tag")
-        )
+    if outer and not others:
+        rows = log.select(*keep, F.lit(None).cast("string").alias("kw"), F.lit(None).cast("string").alias("tag"))
+    elif others:
+        base = with_dictionary(log, dictionary if T.app in others else None)
+        rows = exploded_tags(base, keep, others, outer=outer)
+    else:
+        rows = None
+    if rows is not None:
         rows = remove_stop_words(rows, stop_words, keep_rows=outer).drop("kw")
     if wants_areas and area_table is not None:
         areas = area_rows(log, area_table, keep)
