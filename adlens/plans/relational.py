@@ -14,7 +14,8 @@ from adlens.functions import kpi
 from adlens.operators import reports
 from adlens.plans import people
 from adlens.plans import reports as report_jobs
-from adlens.sources.sinks import write_jdbc
+from adlens.sources import sinks
+from adlens.sources.storage import checkpoint_dir
 
 # Table of each report job.
 REPORT_TABLES = {
@@ -43,7 +44,7 @@ SUITE_TABLES = {
 def publish_reports(spark: SparkSession, root: str, url: str, properties: dict) -> None:
     """Compute every report job and write each to its table."""
     for job, table in REPORT_TABLES.items():
-        write_jdbc(getattr(report_jobs, job)(spark, root), url, table, properties)
+        sinks.write_jdbc(getattr(report_jobs, job)(spark, root), url, table, properties)
 
 
 def publish_daily_suite(spark: SparkSession, root: str, url: str, properties: dict) -> None:
@@ -53,6 +54,7 @@ def publish_daily_suite(spark: SparkSession, root: str, url: str, properties: di
     The suite is checkpointed once, so the log is read a single time however
     many tables are written.
     """
+    checkpoint_dir(spark)
     suite = report_jobs.daily_report_suite(spark, root).checkpoint()
     if not reports.suite_totals_agree(suite):
         raise ValueError("report totals disagree across dimensions")
@@ -66,17 +68,17 @@ def publish_daily_suite(spark: SparkSession, root: str, url: str, properties: di
             out = out.join(media_names, same).select(
                 out["appid"], out["appname"], "media_name", *kpi.MEASURES, *kpi.RATES
             )
-        write_jdbc(out, url, table, properties)
+        sinks.write_jdbc(out, url, table, properties)
 
 
 def publish_component_members(spark: SparkSession, root: str, url: str, properties: dict) -> None:
     """Write the people-graph components with their members, as text, to table graph01."""
     members = people.component_members(spark, root)
-    write_jdbc(members.select("component", F.to_json("members").alias("members")), url, "graph01", properties)
+    sinks.write_jdbc(members.select("component", F.to_json("members").alias("members")), url, "graph01", properties)
 
 
 def append_region_counts(spark: SparkSession, root: str, url: str, table: str, properties: dict) -> DataFrame:
     """Append this run's region counts to an existing table; rows already there stay."""
     counts = report_jobs.region_counts(spark, root)
-    write_jdbc(counts, url, table, properties, mode="append")
+    sinks.write_jdbc(counts, url, table, properties, mode="append")
     return counts
