@@ -38,6 +38,8 @@ def test_text_lines_write_null_keys(spark, scratch):
 
 
 def test_ingest_drops_short_lines_and_zeroes_bad_numbers(spark):
+    # Log lines made up for the test, deliberately damaged: a bad number, an
+    # extra field, a short line and an empty line.
     good = ad_line({"sessionid": "a", "requestmode": " 2", "processnode": "x", "winprice": "1.5"})
     extra = ad_line({"sessionid": "b", "processnode": "1.5"}) + ",extra"
     short = ",".join(good.split(",")[:84])
