@@ -6,13 +6,16 @@ which lines each batch holds, so after a stop or a lost executor the stream
 resumes at the first unfinished batch, and a replayed batch overwrites its own
 folder: no line is counted twice or lost.  The current result is the sum of
 all partial folders, which keeps no per-key state in the stream itself and
-works the same for a few regions or billions of (user, tag) pairs.
+works the same for a few regions or billions of (user, tag) pairs.  A
+periodic :func:`compact` sums the folders written so far into a snapshot, so
+readers combine one snapshot with the few batches written after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,9 +76,75 @@ def region_partials(line_col: str = "line") -> Callable[[DataFrame], DataFrame]:
     return summarise
 
 
-def region_report(spark: SparkSession, out_path: str) -> DataFrame:
+REGION_VALUES = kpi.MEASURES
+PROFILE_KEYS = ["user_id", "tag"]
+PROFILE_VALUES = ["weight"]
+
+
+def _latest_compaction(spark: SparkSession, compact_path: str | None):
+    """(rows, upto) of the newest compaction under ``compact_path``, or None."""
+    if not compact_path:
+        return None
+    try:
+        snapshots = spark.read.parquet(compact_path)
+    except AnalysisException:
+        return None
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None
+    return snapshots.where(F.col("upto") == upto).drop("upto"), upto
+
+
+def _summed(frames: list[DataFrame], keys: list[str], values: list[str]) -> DataFrame:
+    rows = frames[0]
+    for f in frames[1:]:
+        rows = rows.unionByName(f)
+    return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def current_partials(
+    spark: SparkSession, out_path: str, keys: list[str], values: list[str], compact_path: str | None = None
+) -> DataFrame:
+    """Partial sums over every batch written so far: the newest compaction
+    plus the batches written after it."""
+    partials = spark.read.parquet(out_path)
+    latest = _latest_compaction(spark, compact_path)
+    if latest is None:
+        return _summed([partials.drop("batch_id")], keys, values)
+    rows, upto = latest
+    newer = partials.where(F.col("batch_id") > upto).drop("batch_id")
+    return _summed([rows.select(*keys, *values), newer.select(*keys, *values)], keys, values)
+
+
+def compact(
+    spark: SparkSession, out_path: str, compact_path: str, keys: list[str], values: list[str]
+) -> int:
+    """Sum every batch written so far into the new snapshot
+    ``compact_path/upto=<last batch id>`` and return that batch id.
+
+    Readers switch to a snapshot only once it is complete (they take the
+    newest ``upto``), nothing is deleted, and compacting again after no new
+    batch rewrites nothing, so a stream and its readers can run meanwhile.
+    """
+    partials = spark.read.parquet(out_path)
+    upto = partials.agg(F.max("batch_id")).first()[0]
+    latest = _latest_compaction(spark, compact_path)
+    if latest is not None and latest[1] >= upto:
+        return latest[1]
+    frames = [partials.where(F.col("batch_id") <= upto).drop("batch_id").select(*keys, *values)]
+    if latest is not None:
+        frames = [
+            partials.where((F.col("batch_id") <= upto) & (F.col("batch_id") > latest[1]))
+            .drop("batch_id").select(*keys, *values),
+            latest[0].select(*keys, *values),
+        ]
+    _summed(frames, keys, values).write.mode("errorifexists").parquet(f"{compact_path}/upto={upto}")
+    return upto
+
+
+def region_report(spark: SparkSession, out_path: str, compact_path: str | None = None) -> DataFrame:
     """The strict region report over every batch written so far."""
-    partials = spark.read.parquet(out_path).drop("batch_id")
+    partials = current_partials(spark, out_path, REGION_KEYS, REGION_VALUES, compact_path)
     return partials.groupBy(*REGION_KEYS).agg(*kpi.combine_partials()).select(
         "*", *kpi.rate_columns()
     )
@@ -111,7 +180,7 @@ def profile_partials(
     return summarise
 
 
-def profiles(spark: SparkSession, out_path: str) -> DataFrame:
+def profiles(spark: SparkSession, out_path: str, compact_path: str | None = None) -> DataFrame:
     """(user_id, tag, weight) over every batch written so far."""
-    partials = spark.read.parquet(out_path).drop("batch_id")
-    return partials.groupBy("user_id", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
+    partials = current_partials(spark, out_path, PROFILE_KEYS, PROFILE_VALUES, compact_path)
+    return partials.select("user_id", "tag", F.col("weight").cast("bigint").alias("weight"))

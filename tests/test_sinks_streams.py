@@ -107,3 +107,23 @@ def test_report_text_export_reads_back_as_the_report(spark, data_dir, scratch):
         parsed.append((*keys, *[int(v) for v in f[2:9]], *[round(float(v), 6) for v in f[9:]]))
     want = spark_rows(jobs.region_report(spark, root))
     assert diff(parsed, want) == ""
+
+
+def test_compaction_keeps_the_result(spark, scratch, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/log_lines.parquet").select("line")
+    parts = lines.randomSplit([0.3, 0.3, 0.4], seed=5)
+    src, out, ckpt, compacted = (os.path.join(scratch, d) for d in ("src", "out", "ckpt", "compacted"))
+
+    def run():
+        stream = incremental.line_stream(spark, os.path.join(src, "*"), lines.schema)
+        incremental.start(stream, out, ckpt, incremental.region_partials()).awaitTermination()
+
+    keys, values = incremental.REGION_KEYS, incremental.REGION_VALUES
+    for i, part in enumerate(parts):
+        part.write.parquet(os.path.join(src, f"part{i}"))
+        run()
+        first = incremental.compact(spark, out, compacted, keys, values)
+        assert incremental.compact(spark, out, compacted, keys, values) == first
+    want = reports.region_report(parse_log_lines(lines))
+    got = incremental.region_report(spark, out, compacted)
+    assert diff(spark_rows(got), spark_rows(want)) == ""
