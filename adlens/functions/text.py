@@ -39,7 +39,9 @@ def split_keep_inner(c: Column | str, sep_class: str) -> Column:
     Null stays null.
     """
     col = F.col(c) if isinstance(c, str) else c
-    stripped = F.regexp_replace(col, "[" + sep_class + "]+$", "")
+    # \z is the very end of the value; Java's $ would also match before a
+    # final line terminator.
+    stripped = F.regexp_replace(col, "[" + sep_class + "]+\\z", "")
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -16,7 +16,7 @@ from adlens.functions.text import split_all, split_pieces
 
 def lines_of(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """One row per line of each text (``line``)."""
-    body = F.regexp_replace(F.col(text_col), "\n$", "")
+    body = F.regexp_replace(F.col(text_col), "\n\\z", "")
     return texts.select(F.explode(split_all(body, "\n")).alias("line"))
 
 

@@ -77,3 +77,51 @@ def test_null_text_is_blank_and_splits_to_null(spark):
     r = df.select(not_blank("v").alias("nb"), split_pieces("v", "|").alias("p")).collect()[0]
     assert r.nb is False and r.p is None
     assert df.select(F.explode(split_pieces("v", "|"))).count() == 0
+
+
+def test_funnel_orderings_hold_per_region(spark, data_dir):
+    from adlens.plans import reports
+
+    for r in reports.region_report(spark, f"{data_dir}/odd").collect():
+        assert r.raw_requests >= r.valid_requests >= r.ad_requests
+        assert r.wins <= r.bids and 0.0 <= r.win_rate <= 1.0
+
+
+def test_merging_users_keeps_total_tag_weight(spark, data_dir):
+    from adlens.plans import profiles
+
+    root = f"{data_dir}/sf0.01"
+    per_id = profiles.user_profiles(spark, root).agg(F.sum("weight")).first()[0]
+    merged = profiles.unified_profiles(spark, root).select(F.explode("tags").alias("t")).agg(F.sum("t.weight")).first()[0]
+    assert per_id == merged
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    from adlens.operators import reports
+    from compare import diff, spark_rows
+
+    log = spark.read.parquet(f"{data_dir}/sf0.01/ad_log.parquet")
+    base = spark_rows(reports.daily_report_suite(log))
+    for n in (1, 7, 23):
+        assert diff(spark_rows(reports.daily_report_suite(log.repartition(n))), base) == ""
+
+
+def words_reference(text: str) -> list[str]:
+    body = text[:-1] if text.endswith("\n") else text
+    return [w for line in body.split("\n") for w in split_reference(line, " ")]
+
+
+WORD_ALPHABET = ["a", "b", " ", "\n", "\r", "\t", "　"]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(WORD_ALPHABET), max_size=10).map("".join), min_size=1, max_size=30))
+def test_word_split_rules(spark, texts):
+    from collections import Counter
+
+    from adlens.operators import words
+
+    df = spark.createDataFrame([(t,) for t in texts + ["a\n\r", "a\n\n", " \n"]], "text string")
+    got = Counter({r.word: r.n for r in words.word_counts(df).collect()})
+    want = Counter(w for t in texts + ["a\n\r", "a\n\n", " \n"] for w in words_reference(t))
+    assert got == want
