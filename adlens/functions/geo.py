@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from adlens import schema
 from adlens.schema import GEOHASH_ALPHABET
+from adlens.functions.text import trim_white
 
 
 def coordinate(c: str | Column) -> Column:
-    """A decimal-degree string as a double; unreadable or null values give 0.0.
-
-    Surrounding ASCII white space is ignored, as by Spark's own cast.
-    """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(col.try_cast("double"), F.lit(0.0))
+    """A decimal-degree string as a double, surrounding white space ignored;
+    unreadable or null values give 0.0."""
+    return F.coalesce(trim_white(c).try_cast("double"), F.lit(0.0))
 
 
 def in_box(long: Column, lat: Column, box: dict | None = None) -> Column:

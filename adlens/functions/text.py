@@ -15,6 +15,19 @@ WHITESPACE_CLASS = (
 )
 NOT_BLANK_PATTERN = "[^" + WHITESPACE_CLASS + "]"
 
+# The same white-space characters, listed, for trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x2007))
+    + "\u2008\u2009\u200a\u2028\u2029\u205f\u3000"
+)
+
+
+def trim_white(c: Column | str) -> Column:
+    """The value without leading and trailing white space."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.trim(col, F.lit(WHITESPACE_CHARS))
+
 # The separators of a "split on white space" over a text line: space, tab,
 # line feed, vertical tab, form feed and carriage return.
 LINE_WHITESPACE_CLASS = r" \t\n\x0B\f\r"

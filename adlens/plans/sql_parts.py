@@ -9,7 +9,7 @@ the Spark jobs.  The pieces below are the parts several statements share.
 from __future__ import annotations
 
 from adlens import schema
-from adlens.functions.text import NOT_BLANK_PATTERN
+from adlens.functions.text import NOT_BLANK_PATTERN, WHITESPACE_CHARS
 
 
 def not_blank(x: str) -> str:
@@ -98,8 +98,9 @@ APP_DICTIONARY_UPDATE = _dictionary("app_dict_2024-03-08.txt")
 STOP_WORDS = "SELECT DISTINCT word FROM stop_word_lines"
 
 # Parsed coordinates, box test and geohash cell of every ad_log row.
-_LON = "coalesce(TRY_CAST(trim(long) AS DOUBLE), 0.0)"
-_LAT = "coalesce(TRY_CAST(trim(lat) AS DOUBLE), 0.0)"
+_WHITE = "concat(" + ", ".join(f"chr({ord(ch)})" for ch in WHITESPACE_CHARS) + ")"
+_LON = f"coalesce(TRY_CAST(trim(long, {_WHITE}) AS DOUBLE), 0.0)"
+_LAT = f"coalesce(TRY_CAST(trim(lat, {_WHITE}) AS DOUBLE), 0.0)"
 
 
 def _spread(v: str) -> str:

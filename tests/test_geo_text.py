@@ -122,3 +122,10 @@ def test_answers_from_text_lines(spark, scratch):
         f.write("\n".join(ANSWERS) + "\n")
     areas_by_body = sorted(tuple(r.areas) for r in geocode.business_areas(geocode.read_answers(spark, path)).collect())
     assert areas_by_body == [(), ("North", "East")]
+
+
+def test_coordinates_ignore_unicode_white_space(spark):
+    from adlens.functions.geo import coordinate
+
+    df = spark.createDataFrame([("　116.5 ",), (" abc",), (None,), ("\t39.9\n",)], "v string")
+    assert [r.c for r in df.select(coordinate("v").alias("c")).collect()] == [116.5, 0.0, 0.0, 39.9]
