@@ -83,3 +83,27 @@ def test_report_plan_prunes_columns_and_stays_in_jvm(spark, data_dir):
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     assert "keywords" not in schema and "provincename" in schema
+
+
+def _plan(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
+@pytest.mark.parametrize("job", ["tag_events", "user_profiles", "unified_profiles", "identity_vertices"])
+def test_profile_plans_stay_in_jvm(spark, data_dir, job):
+    from adlens.plans import profiles, tags
+
+    fn = getattr(tags, job, None) or getattr(profiles, job)
+    plan = _plan(fn(spark, f"{data_dir}/sf0.001"))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_dictionary_and_stop_words_are_broadcast(spark, data_dir):
+    from adlens.plans import tags
+
+    plan = _plan(tags.tag_events(spark, f"{data_dir}/sf0.01"))
+    tree = plan.split("\n\n")[0]
+    assert "BroadcastHashJoin LeftOuter" in tree and "BroadcastHashJoin LeftAnti" in tree
