@@ -57,7 +57,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
     One job: children with their parent count, joined to the set of parents.
     """
-    children = edges.groupBy("u").agg(F.count(F.lit(1)).alias("_parents"))
+    children = edges.groupBy("u").agg(F.count_distinct("v").alias("_parents"))
     parents = edges.select(F.col("v").alias("u")).distinct().withColumn("_is_parent", F.lit(True))
     offending = children.join(parents, "u", "left").where(
         (F.col("_parents") > 1) | F.col("_is_parent").isNotNull()
@@ -91,10 +91,14 @@ def connected_components(
         .checkpoint()
     )
     current = links.where(F.col("u") != F.col("v"))
+    # A large-star step leaves a star forest unchanged, so testing after it
+    # finds convergence no later than testing after the small-star step, and
+    # sometimes a step earlier.
     for _ in range(max_rounds):
-        current = small_star(large_star(current)).checkpoint()
+        current = large_star(current).checkpoint()
         if _is_star_forest(current):
             break
+        current = small_star(current).checkpoint()
     else:
         raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
 
