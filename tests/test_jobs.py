@@ -38,3 +38,15 @@ def test_cli_runs_a_named_job(spark, data_dir, scratch):
     want = reports.region_report(spark, f"{data_dir}/sf0.001")
     assert diff(spark_rows(spark.read.parquet(out)), spark_rows(want)) == ""
     assert "unified_profiles" in cli.JOBS and "ad_log" not in cli.JOBS
+
+
+def test_ingest_from_text_files_matches_table_ingest(spark, data_dir, scratch):
+    from adlens.plans import ingest
+
+    root = f"{data_dir}/sf0.01"
+    lines = spark.read.parquet(f"{root}/log_lines.parquet").orderBy("line_id")
+    text_dir = os.path.join(scratch, "raw")
+    lines.select("line").coalesce(1).write.text(text_dir)
+    out = os.path.join(scratch, "ad_log")
+    jobs.ingest(spark, text_dir, out)
+    assert diff(spark_rows(spark.read.parquet(out)), spark_rows(ingest.log_ingest(spark, root))) == ""
