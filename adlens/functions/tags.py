@@ -3,10 +3,10 @@
 Most taggers give at most one tag (two for the region); they return
 fixed-length arrays whose entries are null when the event has no such tag, so
 the position of every tag is known when the tag lists are put together.  The
-keyword tagger gives any number of tags and always comes after the fixed
-ones: a tag's position then tells whether it is a keyword, which is how stop
-words are removed from keyword tags alone (area names carry no prefix and
-could look like any word).  The business-area tagger needs the area table and
+keyword tagger gives any number of pieces and always comes after the fixed
+ones: a position then tells whether an entry is a keyword piece, which gets
+its 'K' prefix there and is the only kind checked against the stop words
+(area names carry no prefix and could look like any word).  The business-area tagger needs the area table and
 is applied separately.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adlens import schema
 from adlens.functions.labels import code_label
-from adlens.functions.text import not_blank, split_pieces
+from adlens.functions.text import not_blank
 
 # Keyword pieces of this many characters (code points) become tags.
 KEYWORD_MIN_CHARS = 3
@@ -81,22 +81,29 @@ def region() -> Column:
     )
 
 
+# A keyword piece of 3 to 8 characters: a run of non-'|' characters bounded
+# by '|' or the ends of the value.  Java regex classes match whole code
+# points, so the length counts characters, not UTF-16 units.
+KEYWORD_PIECE_PATTERN = (
+    f"(?<![^|])[^|]{{{KEYWORD_MIN_CHARS},{KEYWORD_MAX_CHARS}}}(?![^|])"
+)
+
+
 def keywords() -> Column:
-    """'K' + each keyword piece of 3 to 8 characters, repeats kept.
+    """Each keyword piece of 3 to 8 characters, in order, repeats kept.
 
-    Pieces are split at '|' with trailing empty pieces dropped and are not
-    trimmed.  Stop words are removed afterwards, by a join on the piece.
+    Pieces are the values between '|' separators, not trimmed.  The pieces
+    are returned bare: the tag is 'K' + piece (:func:`keyword_tag`), added
+    once the tags are exploded, and stop words are removed by a join on the
+    piece.
     """
-    pieces = F.coalesce(split_pieces("keywords", "|"), F.array().cast("array<string>"))
-    sized = F.filter(
-        pieces, lambda p: (F.length(p) >= KEYWORD_MIN_CHARS) & (F.length(p) <= KEYWORD_MAX_CHARS)
-    )
-    return F.transform(sized, lambda p: F.concat(F.lit(KEYWORD_PREFIX), p))
+    found = F.regexp_extract_all(F.col("keywords"), F.lit(KEYWORD_PIECE_PATTERN), F.lit(0))
+    return F.coalesce(found, F.array().cast("array<string>"))
 
 
-def keyword_piece(tag: Column) -> Column:
-    """The keyword piece of a keyword tag."""
-    return F.substring(tag, len(KEYWORD_PREFIX) + 1, 1 << 30)
+def keyword_tag(piece: Column) -> Column:
+    """The tag of a keyword piece."""
+    return F.concat(F.lit(KEYWORD_PREFIX), piece)
 
 
 def business_area(areas: str = "_areas") -> Column:

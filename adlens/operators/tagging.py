@@ -58,8 +58,11 @@ def exploded_tags(base: DataFrame, keep: list[str], others: list, outer: bool =
     rows = base.select(*keep, explode(tags).alias("_pos", "tag"))
     first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
     kept = F.col("tag").isNotNull() | first if outer else F.col("tag").isNotNull()
+    is_keyword = F.col("_pos") >= slots
     return rows.where(kept).select(
-        *keep, F.when(F.col("_pos") >= slots, T.keyword_piece(F.col("tag"))).alias("kw"), "tag"
+        *keep,
+        F.when(is_keyword, F.col("tag")).alias("kw"),
+        F.when(is_keyword, T.keyword_tag(F.col("tag"))).otherwise(F.col("tag")).alias("tag"),
     )
 
 
