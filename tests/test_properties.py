@@ -125,3 +125,17 @@ def test_word_split_rules(spark, texts):
     got = Counter({r.word: r.n for r in words.word_counts(df).collect()})
     want = Counter(w for t in texts + ["a\n\r", "a\n\n", " \n"] for w in words_reference(t))
     assert got == want
+
+
+KEYWORD_ALPHABET = ["a", "中", "|", " ", "\r", "\n", "\U0001F600", "　"]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(KEYWORD_ALPHABET), max_size=30).map("".join), min_size=1, max_size=40))
+def test_keyword_pieces_follow_the_split_rule(spark, values):
+    from adlens.functions import tags as T
+
+    df = spark.createDataFrame([(v,) for v in values], "keywords string")
+    for r in df.select("keywords", T.keywords().alias("k")).collect():
+        want = [p for p in split_reference(r.keywords, "|") if 3 <= len(p) <= 8]
+        assert r.k == want
