@@ -6,8 +6,8 @@ the position of every tag is known when the tag lists are put together.  The
 keyword tagger gives any number of pieces and always comes after the fixed
 ones: a position then tells whether an entry is a keyword piece, which gets
 its 'K' prefix there and is the only kind checked against the stop words
-(area names carry no prefix and could look like any word).  The business-area tagger needs the area table and
-is applied separately.
+(area names carry no prefix and could look like any word).  The
+business-area tagger needs the area table and is applied separately.
 """
 
 from __future__ import annotations
