@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.llm import bpe, mixing, sharding
+from adlens.llm import bpe, mixing, perplexity, sharding
 from adlens.sources.tables import read_table
 
 
@@ -28,3 +28,8 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def interleaved_shards(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in one of 16 shards with the same mixture of sources."""
     return sharding.even_shards(read_table(spark, root, "documents"))
+
+
+def perplexity_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts and an n-gram perplexity verdict for every document."""
+    return perplexity.judged(read_table(spark, root, "documents"))
