@@ -35,9 +35,9 @@ from adlens.llm.batches import id_remainder, slices, text_bytes
 from adlens.llm.grams import TextScores, count_grams, newest, normalised
 from adlens.sources.storage import checkpoint_dir
 
-DEPTH = 4
+DEPTH = 6
 MOST_NODES = 1 << 20
-MOST_WORDS = 1 << 17
+MOST_WORDS = 1 << 20
 END = b"\n"
 
 
@@ -195,44 +195,67 @@ def scored(docs: DataFrame, modulus: int = 7, held_out: int = 2) -> DataFrame:
         dict(zip(common["word"].to_pylist(), common["n"].to_pylist(), strict=True))
     )
 
+    facts = rows.schema["doc_id"].dataType.simpleString()
+    facts = f"doc_id {facts}, held_out boolean, n_tokens bigint, n_known bigint, base double, score double"
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each document, and one for each of its distinct words that isn't common."""
+        """A row with each document's facts, and one for each of its distinct words that isn't common.
+
+        The word of a document's own row holds a space and so equals no other.
+        """
         scores, known = TextScores(ContextTrees(levels.value).log10, len(levels.value)), common.value
+        logs = {word: float(np.log10(n + 1)) for word, n in known.items()}
         row = TaskContext.get().partitionId() << 40
-        logs = {word: np.log10(n + 1) for word, n in known.items()}
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = text_bytes(part, "text")
-                sums, rare_rows, rare_words, rare_times = [], [], [], []
+                first, sums = row, []
+                keys: list[int] = []
+                words: list[bytes] = []
+                times: list[int] = []
                 for value in texts:
                     tokens = value.lower().split()
                     tokens.append(END)
                     rare = Counter([token for token in tokens if token not in known])
                     base = sum([logs[token] for token in tokens if token in known])
-                    sums.append((row, len(tokens), len(tokens) - rare.total(), base))
-                    rare_rows += [row] * len(rare)
-                    rare_words += rare.keys()
-                    rare_times += rare.values()
+                    sums.append((len(tokens), len(tokens) - rare.total(), base))
+                    keys += [row] * len(rare)
+                    words += rare.keys()
+                    times += rare.values()
                     row += 1
-                keys, tokens, n_known, base = zip(*sums, strict=True)
+                own = [pa.array(column) for column in zip(*sums, strict=True)]
+                own = [part.column("doc_id"), part.column("held_out"), *own, pa.array(scores([normalised(x) for x in texts]))]
+                own = pa.StructArray.from_arrays(own, names=names)
+                found = range(first, row)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.int64()), part.column("doc_id"), part.column("held_out"),
-                     pa.array(tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()),
-                     pa.array(scores([normalised(x) for x in texts])), pa.nulls(len(texts), pa.binary())],
-                    names=names,
+                    [pa.array(found, pa.int64()), pa.array([b" %d" % x for x in found]), pa.array([0] * len(texts)), own],
+                    names=["row", "word", "times", "doc"],
                 )
-                rest = len(rare_rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rare_rows, pa.int64()), pa.nulls(rest, part.column("doc_id").type),
-                     pa.nulls(rest, pa.bool_()), pa.array(rare_times, pa.int64()), pa.nulls(rest, pa.int64()),
-                     pa.nulls(rest, pa.float64()), pa.nulls(rest, pa.float64()), pa.array(rare_words, pa.binary())],
-                    names=names,
+                    [pa.array(keys, pa.int64()), pa.array(words, pa.binary()), pa.array(times, pa.int64()),
+                     pa.nulls(len(keys), own.type)],
+                    names=["row", "word", "times", "doc"],
                 )
 
-    names = ["row", "doc_id", "held_out", "times", "n_known", "base", "score", "word"]
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = (
-        f"row bigint, doc_id {kind}, held_out boolean, times bigint, n_known bigint,"
-        " base double, score double, word binary"
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"]
+    found = rows.mapInArrow(run, f"row bigint, word binary, times bigint, doc struct<{facts}>")
+    seen = F.coalesce("n", F.lit(0))
+    sums = (
+        found.join(words, "word", "left")
+        .select("row", "doc.*", "times", seen.alias("n"))
+        .groupBy("row")
+        .agg(
+            *[F.max(c).alias(c) for c in names],
+            F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
+            F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_base"),
+        )
+    )
+    return sums.select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        (F.col("n_known") + F.col("rare_known")).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + F.col("rare_base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
+        "score",
     )
-    return rows.mapInArrow(run, schema), words, total, distinct

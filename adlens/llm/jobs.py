@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.llm import bpe, mixing, perplexity, sharding
+from adlens.llm import bpe, context_trees, mixing, perplexity, sharding
 from adlens.sources.tables import read_table
 
 
@@ -33,3 +33,8 @@ def interleaved_shards(spark: SparkSession, root: str) -> DataFrame:
 def perplexity_rules(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts and an n-gram perplexity verdict for every document."""
     return perplexity.judged(read_table(spark, root, "documents"))
+
+
+def context_tree_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Unigram and context-tree log10 probabilities of every document."""
+    return context_trees.scored(read_table(spark, root, "documents"))
