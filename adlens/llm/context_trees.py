@@ -35,7 +35,7 @@ from adlens.llm.batches import id_remainder, slices, text_bytes
 from adlens.llm.grams import TextScores, count_grams, newest, normalised
 from adlens.sources.storage import checkpoint_dir
 
-DEPTH = 6
+DEPTH = 4
 MOST_NODES = 1 << 20
 MOST_WORDS = 1 << 20
 END = b"\n"
