@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.llm import bpe, context_trees, mixing, perplexity, sharding
+from adlens.llm import bpe, context_trees, cotraining, language, mixing, perplexity, sharding
 from adlens.sources.tables import read_table
 
 
@@ -38,3 +38,14 @@ def perplexity_rules(spark: SparkSession, root: str) -> DataFrame:
 def context_tree_scores(spark: SparkSession, root: str) -> DataFrame:
     """Unigram and context-tree log10 probabilities of every document."""
     return context_trees.scored(read_table(spark, root, "documents"))
+
+
+def language_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's predicted language with a calibrated probability."""
+    return language.predicted(read_table(spark, root, "documents"))
+
+
+def quality_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of good quality, and whether it is kept."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    return cotraining.judged(docs, labels).select("doc_id", "quality_score", "kept")
