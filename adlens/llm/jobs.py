@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.llm import bpe, context_trees, cotraining, language, mixing, perplexity, sharding
+from adlens.llm import bpe, context_trees, cotraining, credentials, language, mixing, perplexity, sharding
 from adlens.sources.tables import read_table
 
 
@@ -49,3 +49,8 @@ def quality_classes(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability of good quality, and whether it is kept."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     return cotraining.judged(docs, labels).select("doc_id", "quality_score", "kept")
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, by pattern and by format."""
+    return credentials.reported(read_table(spark, root, "documents"))
