@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.llm import bpe, context_trees, cotraining, credentials, language, mixing, perplexity, sharding
+from adlens.llm import bpe, context_trees, cotraining, credentials, grid_join, language, mixing, perplexity, sharding
 from adlens.sources.tables import read_table
 
 
@@ -54,3 +54,8 @@ def quality_classes(spark: SparkSession, root: str) -> DataFrame:
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document, by pattern and by format."""
     return credentials.reported(read_table(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's near duplicates by cosine, as a count and a component."""
+    return grid_join.near_vectors(read_table(spark, root, "embeddings"))

@@ -1,0 +1,19 @@
+"""Connected rows inside one task: links between positions of a numpy array."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest position reachable from each of ``size`` positions by the given links."""
+    found = np.arange(size)
+    while True:
+        a, b = found[left], found[right]
+        apart = a != b
+        if not apart.any():
+            return found
+        a, b = a[apart], b[apart]
+        np.minimum.at(found, np.maximum(a, b), np.minimum(a, b))
+        while (found[found] != found).any():
+            found = found[found]
