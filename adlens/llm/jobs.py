@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.llm import bpe, context_trees, cotraining, credentials, grid_join, language, mixing, perplexity, sharding
+from adlens.llm import bpe, context_trees, cotraining, credentials, grid_join, jaccard, language, mixing, perplexity, sharding
 from adlens.sources.tables import read_table
 
 
@@ -59,3 +59,8 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every vector's near duplicates by cosine, as a count and a component."""
     return grid_join.near_vectors(read_table(spark, root, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents whose sets of four-word shingles overlap by 85% or more."""
+    return jaccard.similar_texts(read_table(spark, root, "documents"), 4, 85)
