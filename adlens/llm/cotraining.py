@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adlens.llm.batches import text_bytes, with_columns
-from adlens.llm.subwords import Bag, bag_logits, bounded_sample, subword_bags, text_logits, train
+from adlens.llm.subwords import Bag, bag_logits, bounded_sample, held_out, subword_bags, text_logits, train
 
 MOST_LABELLED = 3000
 MOST_UNLABELLED = 2000
@@ -56,7 +56,7 @@ def fit(labelled: DataFrame, unlabelled: DataFrame, rounds: int = 3, share: floa
     """Both views' models with their calibrations, and the log odds of the labels."""
     known, pool = bounded_sample(labelled, MOST_LABELLED), bounded_sample(unlabelled, MOST_UNLABELLED)
     good = np.array(known["quality"].to_pylist(), dtype=int)
-    held = np.arange(len(good)) % 3 == 2
+    held = held_out(len(good), 3)
     if len(set(good[held])) < 2 or len(set(good[~held])) < 2:
         return None
     views = []

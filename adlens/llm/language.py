@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.batches import id_remainder, text_bytes, with_columns
-from adlens.llm.subwords import bag_logits, bounded_sample, softmax, subword_bags, text_logits, train
+from adlens.llm.subwords import bag_logits, bounded_sample, held_out, softmax, subword_bags, text_logits, train
 
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -33,7 +33,7 @@ def fit(labelled: DataFrame, most_errors: float = 0.01) -> tuple | None:
         return None
     texts = [x.encode() for x in sample["text"].to_pylist()]
     names, labels = np.unique(np.array(sample["lang"].to_pylist(), dtype=object), return_inverse=True)
-    bags, held = subword_bags(texts), np.arange(len(texts)) % 5 == 4
+    bags, held = subword_bags(texts), held_out(len(texts), 5)
     table, bias = train([b for b, h in zip(bags, held, strict=True) if not h], labels[~held], len(names))
     if not held.any():
         return list(names), table, bias, 1.0, 0.0

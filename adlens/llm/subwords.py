@@ -27,6 +27,11 @@ def bounded_sample(rows: DataFrame, most: int, seed: int = 5) -> pa.Table:
     return rows.where(key <= F.lit(last).cast("long")).limit(most).toArrow()
 
 
+def held_out(size: int, parts: int) -> np.ndarray:
+    """A seeded choice of one in ``parts`` of ``size`` rows, whatever their order."""
+    return np.random.default_rng(11).permutation(size) % parts == parts - 1
+
+
 def subword_places(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The feature number of every byte n-gram of the normalised texts, and where each text's begin."""
     grams, starts = packed([normalised(x) for x in texts], ORDER)
@@ -47,12 +52,13 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def train(
-    bags: list[Bag], labels: np.ndarray, classes: int, features: int = 1 << BITS, size: int = 8, epochs: int = 6, rate: float = 2.0
+    bags: list[Bag], labels: np.ndarray, classes: int, features: int = 1 << BITS, size: int = 8, rate: float = 2.0
 ) -> tuple[np.ndarray, np.ndarray]:
     """(logits per feature, bias) by stochastic gradient descent over the bags in seeded order."""
     rng = np.random.default_rng(3)
     vectors = rng.normal(0, 0.1, (features, size))
     weights, bias = rng.normal(0, 0.3, (size, classes)), np.zeros(classes)
+    epochs = max(6, 6000 // len(bags))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in rng.permutation(len(bags)):

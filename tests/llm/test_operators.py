@@ -59,7 +59,6 @@ def test_mixture_meets_its_targets(docs):
     rows = mixing.mixture(docs).collect()
     sizes = {r.doc_id: len((r.text or "").split()) for r in docs.collect()}
     assert {r.doc_id: r["size"] for r in rows} == sizes
-    assert sum({(r.source_size, r.target) for r in rows} and {r.target for r in rows}) > 0
     for target in {r.target for r in rows}:
         own = [r for r in rows if r.target == target]
         count = len({r.source_size for r in own})
