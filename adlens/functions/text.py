@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,9 +54,10 @@ def split_keep_inner(c: Column | str, sep_class: str) -> Column:
     Null stays null.
     """
     col = F.col(c) if isinstance(c, str) else c
-    # \z is the very end of the value; Java's $ would also match before a
-    # final line terminator.
-    stripped = F.regexp_replace(col, "[" + sep_class + "]+\\z", "")
+    # Trimming takes time in proportion to the value; a regex for the trailing
+    # separators would start again at every separator of a long run.
+    separators = "".join(filter(re.compile("[" + sep_class + "]").match, map(chr, range(128))))
+    stripped = F.rtrim(col, F.lit(separators))
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -5,7 +5,8 @@ Components in MapReduce and Beyond", SoCC 2014) turn every component into a
 star around its smallest vertex in O(log^2 n) rounds, where plain label
 propagation would need one round per hop.  Each step is a ``groupBy(...).min``
 and an equi-join, so a hub vertex is summed per task before the shuffle and is
-never gathered as a neighbour list.  The edge set is checkpointed after every
+never gathered as a neighbour list.  The minima are checkpointed before the
+join, which leaves adaptive execution free to split a hub's edges over tasks.  The edge set is checkpointed after every
 round, which cuts the lineage and lets a lost executor resume from the last
 round.
 """
@@ -18,10 +19,6 @@ from pyspark.sql import functions as F
 from adlens.sources.storage import checkpoint_dir
 
 
-class ComponentsDidNotConverge(RuntimeError):
-    pass
-
-
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
@@ -33,7 +30,7 @@ def large_star(edges: DataFrame) -> DataFrame:
     input; repeats are removed by the small-star step that follows.
     """
     both = _undirected(edges)
-    smallest = both.groupBy("u").agg(F.min("v").alias("_m"))
+    smallest = both.groupBy("u").agg(F.min("v").alias("_m")).checkpoint()
     return (
         both.join(smallest, "u")
         .where(F.col("v") > F.col("u"))
@@ -46,7 +43,7 @@ def small_star(edges: DataFrame) -> DataFrame:
     down = edges.select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).where(F.col("u") != F.col("v"))
-    smallest = down.groupBy("u").agg(F.min("v").alias("_m"))
+    smallest = down.groupBy("u").agg(F.min("v").alias("_m")).checkpoint()
     neighbours = down.join(smallest, "u").select(F.col("v").alias("u"), F.col("_m").alias("v"))
     centres = smallest.select("u", F.col("_m").alias("v"))
     return neighbours.unionByName(centres).where(F.col("u") != F.col("v")).distinct()
@@ -71,7 +68,6 @@ def connected_components(
     src: str = "src",
     dst: str = "dst",
     vertex: str = "id",
-    max_rounds: int = 60,
 ) -> DataFrame:
     """(id, component) for every vertex, component = smallest id of its component.
 
@@ -94,13 +90,11 @@ def connected_components(
     # A large-star step leaves a star forest unchanged, so testing after it
     # finds convergence no later than testing after the small-star step, and
     # sometimes a step earlier.
-    for _ in range(max_rounds):
+    while True:
         current = large_star(current).checkpoint()
         if _is_star_forest(current):
             break
         current = small_star(current).checkpoint()
-    else:
-        raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
 
     linked = current.select(F.col("u").alias(vertex), F.col("v").alias("component")).unionByName(
         current.select(F.col("v").alias(vertex), F.col("v").alias("component"))

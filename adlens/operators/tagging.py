@@ -108,6 +108,11 @@ def tag_rows(
     if wants_areas and area_table is not None:
         areas = area_rows(log, area_table, keep)
         rows = areas if rows is None else rows.unionByName(areas)
+    own = [tagger() for tagger in taggers or [] if tagger not in T.TAGGERS.values()]
+    if own:
+        # The caller's own taggers may give any number of tags.
+        found = log.select(*keep, F.explode(F.concat(*own)).alias("tag")).where(F.col("tag").isNotNull())
+        rows = found if rows is None else rows.unionByName(found)
     if rows is None:
         return log.select(*keep, F.lit(None).cast("string").alias("tag")).where(F.lit(False))
     return rows

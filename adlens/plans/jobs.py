@@ -65,7 +65,9 @@ def profile_day(
     try:
         store = profiles.read_store(spark, store_path)
         day_rows = store.where(store["day"] == day)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # A new store: no stored rows for the day yet.
         day_rows = spark.createDataFrame([], profiles.STORE_SCHEMA)
     merged = profiles.upsert_day(day_rows, unified, day)

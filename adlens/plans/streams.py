@@ -8,15 +8,20 @@ from adlens.plans import sql_parts as S
 from adlens.plans.ingest import LOG_INGEST_SQL
 from adlens.plans.inputs import app_dictionary, stop_words
 from adlens.sources.storage import scratch_path
-from adlens.sources.tables import read_table
+from adlens.sources.tables import read_table, table_path
 from adlens.streaming import incremental
 
 
 def _run(spark: SparkSession, root: str, name: str, summarise) -> str:
     out = scratch_path(spark, f"{name}-out")
     ckpt = scratch_path(spark, f"{name}-checkpoint")
-    schema = read_table(spark, root, "log_lines").schema
-    lines = incremental.line_stream(spark, root, schema, file_glob="log_lines.parquet")
+    table = read_table(spark, root, "log_lines")
+    path = table_path(root, "log_lines")
+    if any(file.endswith("/log_lines.parquet") for file in table.inputFiles()):
+        # The table is one file: watch its folder for that name.
+        lines = incremental.line_stream(spark, root, table.schema, file_glob="log_lines.parquet")
+    else:
+        lines = incremental.line_stream(spark, path, table.schema)
     query = incremental.start(lines, out, ckpt, summarise, available_now=True)
     query.awaitTermination()
     return out

@@ -30,7 +30,7 @@ REGION_KEYS = ["provincename", "cityname"]
 
 
 def line_stream(
-    spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """Raw lines as a stream of Parquet files arriving in ``folder``, oldest
     first; ``file_glob`` restricts it to matching file names."""

@@ -43,45 +43,46 @@ def test_business_areas_and_poi_counts(spark):
 
 def test_geohash_cells(spark):
     points = spark.createDataFrame(
-        [(116.481488, 39.990464), (116.310003, 39.991957), (10.40744, 57.64911)], "lon double, lat double"
+        [(104.0712, 30.6647), (113.2653, 23.1318), (10.40744, 57.64911)], "lon double, lat double"
     )
     got = [r.cell for r in with_geohash(points, "lon", "lat").collect()]
-    assert got == ["wx4gd851", "wx4ew8q6", "u4pruydq"]
+    assert got == ["wm6n2nq6", "ws0e97j2", "u4pruydq"]
     five = [r.cell for r in with_geohash(points, "lon", "lat", length=5).collect()]
-    assert five == ["wx4gd", "wx4ew", "u4pru"]
+    assert five == ["wm6n2", "ws0e9", "u4pru"]
 
 
 def test_area_refresh_prefers_good_cache_then_latest_answer(spark):
-    log = ad_log(spark, [dict(long="116.481488", lat="39.990464"), dict(long="116.310003", lat="39.991957")])
-    cache = spark.createDataFrame([("wx4gd851", "A,,B"), ("wx4ew8q6", "status=0")], "cell string, areas string")
+    log = ad_log(spark, [dict(long="104.0712", lat="30.6647"), dict(long="113.2653", lat="23.1318")])
+    cache = spark.createDataFrame([("wm6n2nq6", "A,,B"), ("ws0e97j2", "status=0")], "cell string, areas string")
     responses = spark.createDataFrame(
-        [(1, "wx4ew8q6", "2024-03-01 00:00:00", ANSWERS[0]), (2, "wx4ew8q6", "2024-02-01 00:00:00", ANSWERS[1])],
+        [(1, "ws0e97j2", "2024-03-01 00:00:00", ANSWERS[0]), (2, "ws0e97j2", "2024-02-01 00:00:00", ANSWERS[1])],
         "response_id long, cell string, fetched_at string, body string",
     ).withColumn("fetched_at", F.to_timestamp("fetched_at"))
     got = {r.cell: r.areas for r in areas.refresh_area_table(log, cache, responses).collect()}
-    assert got == {"wx4gd851": ["A", "B"], "wx4ew8q6": ["North", "East"]}
+    assert got == {"wm6n2nq6": ["A", "B"], "ws0e97j2": ["North", "East"]}
 
 
 def test_word_counts(spark):
-    texts = spark.createDataFrame([("hello tom hello jerry\nhello suke hello\nhello tom\n",)], "text string")
+    texts = spark.createDataFrame([("red boat\nred sail blue sail\n",), ("boat red",)], "text string")
     got = {r.word: r.n for r in words.word_counts(texts).collect()}
-    assert got == {"hello": 5, "tom": 2, "jerry": 1, "suke": 1}
+    assert got == {"red": 3, "boat": 2, "sail": 2, "blue": 1}
     odd = spark.createDataFrame([("a  b \n\n \nc\t",)], "text string")
     got = {r.word: r.n for r in words.word_counts(odd).collect()}
     assert got == {"a": 1, "": 2, "b": 1, "c\t": 1}
 
 
 def test_people_components(spark):
-    persons = spark.createDataFrame(
-        [(1, "p1", 20), (3, "p3", 33), (5, "p5", 20), (7, "p7", 60), (9, "p9", 20), (11, "p11", None)],
-        "id long, name string, age int",
+    # A ring of four, a pair, a person without links, and a link to an unknown id.
+    ages = {10: 41, 20: None, 30: 8, 40: 8, 52: 77, 54: 30, 60: 19}
+    persons = spark.createDataFrame([(i, f"name{i}", age) for i, age in ages.items()], "id long, name string, age int")
+    links = spark.createDataFrame(
+        [(20, 10), (20, 30), (40, 30), (10, 40), (54, 52), (52, 54), (60, 71)], "src long, dst long"
     )
-    links = spark.createDataFrame([(1, 3), (3, 9), (9, 11), (1, 3), (5, 7), (13, 13)], "src long, dst long")
     comps = people.people_components(persons, links)
     got = {r.id: r.component for r in comps.collect()}
-    assert got == {1: 1, 3: 1, 9: 1, 11: 1, 5: 5, 7: 5, 13: 13}
+    assert got == {10: 10, 20: 10, 30: 10, 40: 10, 52: 52, 54: 52, 60: 60, 71: 60}
     members = {r.component: [m.id for m in r.members] for r in people.members(persons, comps).collect()}
-    assert members == {1: [1, 3, 9, 11], 5: [5, 7]}
+    assert members == {10: [10, 20, 30, 40], 52: [52, 54], 60: [60]}
 
 
 def test_dictionary_parsers(spark):

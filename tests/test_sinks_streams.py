@@ -127,3 +127,23 @@ def test_compaction_keeps_the_result(spark, scratch, data_dir):
     want = reports.region_report(parse_log_lines(lines))
     got = incremental.region_report(spark, out, compacted)
     assert diff(spark_rows(got), spark_rows(want)) == ""
+
+
+def test_streams_read_a_table_of_several_files(spark, scratch):
+    import os
+
+    from adlens.plans import streams
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "log_lines.parquet")
+    spark.read.parquet(source).repartition(3).write.parquet(os.path.join(scratch, "tables", "log_lines.parquet"))
+    one = streams.region_report_stream(spark, os.path.dirname(source)).collect()
+    several = streams.region_report_stream(spark, os.path.join(scratch, "tables")).collect()
+    assert one and sorted(map(str, several)) == sorted(map(str, one))
+
+
+def test_long_runs_of_separators_are_split_quickly(spark):
+    from adlens.functions.text import split_pieces
+
+    rows = spark.createDataFrame([("a" + " " * 100_000 + "b",), ("a  ",), ("",), (" ",)], "v string")
+    sizes = [r.n for r in rows.selectExpr("v").select(split_pieces("v", " ").alias("p")).selectExpr("size(p) n").collect()]
+    assert sizes == [100_001, 1, 1, 0]

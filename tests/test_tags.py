@@ -47,8 +47,19 @@ def test_region_skips_blank_city(spark):
 
 
 def test_business_area_only_in_box(spark):
-    areas = spark.createDataFrame([("wx4gd851", ["North", "East"])], "cell string, areas array<string>")
-    inside = dict(long="116.481488", lat="39.990464")
+    areas = spark.createDataFrame([("wm6n2nq6", ["North", "East"])], "cell string, areas array<string>")
+    inside = dict(long="104.0712", lat="30.6647")
     assert _tags(spark, inside, [T.business_area], areas=areas) == Counter(["North", "East"])
-    for outside in (dict(long="10.5", lat="39.990464"), dict(long="", lat="")):
+    for outside in (dict(long="10.5", lat="30.6647"), dict(long="", lat="")):
         assert _tags(spark, outside, [T.business_area], areas=areas) == Counter()
+
+
+def test_own_taggers_are_applied_beside_the_built_in_ones(spark):
+    from pyspark.sql import functions as F
+
+    def slot_and_client():
+        return F.array(F.concat(F.lit("S"), "adspacetype"), F.lit(None), F.concat(F.lit("C"), "client"))
+
+    row = dict(client=2, adspacetype=3)
+    assert _tags(spark, row, [T.os, slot_and_client]) == Counter(["D00010002", "S3", "C2"])
+    assert _tags(spark, row, [slot_and_client]) == Counter(["S3", "C2"])
