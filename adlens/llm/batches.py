@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -54,6 +54,8 @@ def with_columns(
             for part in slices(batch, text):
                 columns = [part.column(c) for c in names] + compute(part)
                 yield pa.RecordBatch.from_arrays(columns, names=names + new.names)
+        # A worker stays for later tasks; what it no longer needs shouldn't.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, StructType(kept + new.fields))
 

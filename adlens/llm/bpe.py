@@ -44,25 +44,35 @@ def pieces(text: str, size: int = PIECE_CHARS) -> list[str]:
     return [*found, text[start:]]
 
 
-def encode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of the whole text as an array of int."""
+def encode(
+    docs: DataFrame, rank_path: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None
+) -> DataFrame:
+    """``docs`` with the token ids of the whole text as an array of int.
+
+    With ``decoded``, that column holds the bytes that the ids decode to, in the
+    same pass.
+    """
     ranks = _shared_file(docs.sparkSession, rank_path)
 
     def prepare():
         encoding = load_encoding(ranks.value)
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            found, ends = [np.empty(0, np.uint32)], [0]
+            found, ends, back = [np.empty(0, np.uint32)], [0], []
             for value in batch.column(text).to_pylist():
                 rows = [encoding.encode_to_numpy(piece) for piece in pieces(value or "")]
                 found += rows
                 ends.append(ends[-1] + sum(map(len, rows)))
+                if decoded:
+                    back.append(b"".join(encoding.decode_bytes(row.tolist()) for row in rows))
             values = np.concatenate(found).astype(np.int32)
-            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))]
+            values = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+            return [values, pa.array(back, pa.binary())] if decoded else [values]
 
         return compute
 
-    return with_columns(docs, text, f"`{ids}` array<int>", prepare)
+    added = f"`{ids}` array<int>" + (f", `{decoded}` binary" if decoded else "")
+    return with_columns(docs, text, added, prepare)
 
 
 def decode(tokens: DataFrame, rank_path: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -89,8 +99,7 @@ def _shared_file(spark: SparkSession, path: str):
 
 def round_trip_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     """Per document the number of ids and the SHA-256 of the ids and of the decoded bytes."""
-    tokens = encode(docs.select("doc_id", "text"), rank_path).drop("text")
-    return decode(tokens, rank_path).select(
+    return encode(docs.select("doc_id", "text"), rank_path, decoded="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
