@@ -24,7 +24,7 @@ def bounded_sample(rows: DataFrame, most: int, seed: int = 5) -> pa.Table:
     """About ``most`` rows, never more, chosen by a hash of ``doc_id``; all rows if there are fewer."""
     key = F.xxhash64(F.lit(seed), "doc_id")
     last = rows.select(key.alias("key")).orderBy("key").limit(most).agg(F.max("key")).first()[0]
-    return rows.where(key <= F.lit(last).cast("long")).limit(most).toArrow()
+    return rows.where(key <= F.lit(last).cast("long")).limit(most).toArrow().sort_by("doc_id")
 
 
 def held_out(size: int, parts: int) -> np.ndarray:
@@ -52,7 +52,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def train(
-    bags: list[Bag], labels: np.ndarray, classes: int, features: int = 1 << BITS, size: int = 8, rate: float = 2.0
+    bags: list[Bag], labels: np.ndarray, classes: int, features: int = 1 << BITS, size: int = 8, rate: float = 0.3
 ) -> tuple[np.ndarray, np.ndarray]:
     """(logits per feature, bias) by stochastic gradient descent over the bags in seeded order."""
     rng = np.random.default_rng(3)
@@ -67,7 +67,8 @@ def train(
             error = -softmax(mean @ weights + bias)
             error[labels[i]] += 1
             pull = weights @ error
-            weights += step * 0.1 * np.outer(mean, error)
+            # Bounded weights keep a step on few features from overshooting.
+            weights = np.clip(weights + step * 0.5 * np.outer(mean, error), -0.7, 0.7)
             bias += step * 0.02 * error
             # The shares are small, so a feature's own step is scaled by how many there are.
             vectors[places] += step * min(len(places), 50) * shares[:, None] * pull
