@@ -16,14 +16,14 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from adlens.plans import exports, geo, ingest, jobs, people, profiles, reports, streams, tags, text
+from adlens.plans import audience, exports, geo, ingest, jobs, people, profiles, reports, streams, tags, text
 
 
 
 def _table_jobs() -> dict:
     """Every job of the form job(spark, root) in the plan modules, by name."""
     found = {}
-    for module in (ingest, reports, tags, profiles, geo, text, people, exports, streams):
+    for module in (ingest, reports, tags, profiles, geo, text, people, exports, streams, audience):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -89,6 +89,9 @@ KEYWORD_PIECE_PATTERN = (
 )
 
 
+CLICK_WEIGHT = 5
+
+
 def keywords() -> Column:
     """Each keyword piece of 3 to 8 characters, in order, repeats kept.
 
@@ -111,6 +114,21 @@ def business_area(areas: str = "_areas") -> Column:
     return F.coalesce(F.col(areas), F.array().cast("array<string>"))
 
 
+def ad_orders() -> Column:
+    """(tag, n) of the ad order and the advertiser that an event showed or had clicked.
+
+    A click weighs as much as ``CLICK_WEIGHT`` impressions.
+    """
+    names = F.array(
+        F.concat(F.lit("AO"), F.col("adorderid").cast("string")),
+        F.concat(F.lit("AV"), F.col("advertisersid").cast("string")),
+    )
+    weight = F.when(F.col("requestmode") == 3, CLICK_WEIGHT).otherwise(1).cast("bigint")
+    pairs = F.transform(F.array_compact(names), lambda tag: F.struct(tag.alias("tag"), weight.alias("n")))
+    seen = (F.col("iseffective") == 1) & F.col("requestmode").isin(2, 3) & (F.col("adorderid") != 0)
+    return F.when(seen, pairs)
+
+
 # Number of entries of each fixed-length tagger.
 FIXED_SLOTS: dict[Callable[[], Column], int] = {
     ad_slot_type: 1, ad_slot_name: 1, app: 1, channel: 1, os: 1, network: 1, carrier: 1, region: 2,

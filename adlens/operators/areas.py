@@ -59,13 +59,8 @@ def good_cache(area_cache: DataFrame) -> DataFrame:
 def latest_answers(responses: DataFrame) -> DataFrame:
     """Per cell, the names of its latest successful answer that has at least one
     name (greatest fetched_at, then response_id)."""
-    named = geocode.business_areas(responses).where(F.size("areas") > 0)
-    fetched = responses.select("response_id", "fetched_at")
-    return (
-        named.join(fetched, "response_id")
-        .groupBy("cell")
-        .agg(F.max_by("areas", F.struct("fetched_at", "response_id")).alias("areas"))
-    )
+    named = geocode.business_areas(responses, "fetched_at").where(F.size("areas") > 0)
+    return named.groupBy("cell").agg(F.max_by("areas", F.struct("fetched_at", "response_id")).alias("areas"))
 
 
 def refresh_for_cells(event_cells: DataFrame, good: DataFrame, answers: DataFrame) -> DataFrame:

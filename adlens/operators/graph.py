@@ -6,9 +6,10 @@ star around its smallest vertex in O(log^2 n) rounds, where plain label
 propagation would need one round per hop.  Each step is a ``groupBy(...).min``
 and an equi-join, so a hub vertex is summed per task before the shuffle and is
 never gathered as a neighbour list.  The minima are checkpointed before the
-join, which leaves adaptive execution free to split a hub's edges over tasks.  The edge set is checkpointed after every
-round, which cuts the lineage and lets a lost executor resume from the last
-round.
+join, which leaves adaptive execution free to split a hub's edges over tasks; the
+final labels are checkpointed for the same reason.  The edge set is checkpointed
+after every round, which cuts the lineage and lets a lost executor resume from the
+last round.
 """
 
 from __future__ import annotations
@@ -106,4 +107,5 @@ def connected_components(
     return (
         all_ids.join(linked, vertex, "left")
         .select(vertex, F.coalesce(F.col("component"), F.col(vertex)).alias("component"))
+        .checkpoint()
     )

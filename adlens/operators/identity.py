@@ -2,8 +2,9 @@
 
 Each identified event links its ids as a star from its first id; connected
 components of that graph are the users, each labelled by its smallest id.
-Ids compare exactly, so a placeholder id shared by many events joins them all;
-every step below sums per id before a shuffle so such a hub stays cheap.
+Ids compare exactly, so a placeholder id shared by many events joins them all.
+Counts are summed per id before a shuffle.  The components are checkpointed, so
+adaptive execution can split such an id's rows when events join them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.ids import all_user_ids, has_device_id, primary_user_id
 from adlens.operators.graph import connected_components
-from adlens.operators.tagging import tag_rows
+from adlens.operators.tagging import with_tags
 
 
 def identified_events(log: DataFrame) -> DataFrame:
@@ -53,31 +54,29 @@ def identity_vertices(
     """One row per (identified event, id): sessionid, id, pos; at pos 0 the
     event's sorted tags and full id list, elsewhere empty arrays.
 
-    Each event gets a row id straight after the scan, so copies of an event
-    stay separate rows while its tags are gathered.
+    An event's tags are gathered within its own row, so the log is scanned once
+    and copies of an event stay separate rows.
     """
-    events = identified_events(log).withColumn("_row", F.monotonically_increasing_id()).withColumn(
-        "ids", all_user_ids()
-    )
-    tagged = tag_rows(events, dictionary, stop_words, area_table, ["_row", "sessionid", "ids"], outer=True)
-    per_event = tagged.groupBy("_row").agg(
-        F.first("sessionid").alias("sessionid"),
-        F.first("ids").alias("ids"),
-        F.array_sort(F.collect_list("tag")).alias("tags"),
-    )
+    events = identified_events(log).withColumn("ids", all_user_ids())
+    tagged = with_tags(events, dictionary, stop_words, area_table, ["sessionid", "ids"])
     empty = F.array().cast("array<string>")
-    return per_event.select("sessionid", "tags", "ids", F.posexplode("ids").alias("pos", "id")).select(
+    return tagged.select("sessionid", "tags", "ids", F.posexplode("ids").alias("pos", "id")).select(
         "sessionid",
         "id",
-        F.col("pos").cast("int").alias("pos"),
+        "pos",
         F.when(F.col("pos") == 0, F.col("tags")).otherwise(empty).alias("tags"),
         F.when(F.col("pos") == 0, F.col("ids")).otherwise(empty).alias("ids"),
     )
 
 
-def component_join(vertices: DataFrame, components: DataFrame) -> DataFrame:
-    """Vertex rows with the component of their id."""
-    return vertices.join(components, "id").select("sessionid", "id", "pos", "component")
+def event_ids(log: DataFrame) -> DataFrame:
+    """(sessionid, pos, id) for every id of every identified event."""
+    return identified_events(log).select("sessionid", F.posexplode(all_user_ids()).alias("pos", "id"))
+
+
+def component_join(ids: DataFrame, components: DataFrame) -> DataFrame:
+    """Event ids with the component of each id."""
+    return ids.join(components, "id").select("sessionid", "id", "pos", "component")
 
 
 def component_sizes(log: DataFrame, components: DataFrame) -> DataFrame:

@@ -70,7 +70,11 @@ def media_report(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     The report is aggregated before the lookup, so the join sees one row per
     app rather than one per event.
     """
-    report = kpi_report(log, ["appid", "appname"])
+    return with_media_name(kpi_report(log, ["appid", "appname"]), dictionary)
+
+
+def with_media_name(report: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """A report by (appid, appname) with the name to show for each app."""
     named = report.join(
         dictionary.select("appid", F.col("appname").alias("_dict_name")), "appid", "left"
     )

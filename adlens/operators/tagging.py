@@ -118,6 +118,33 @@ def tag_rows(
     return rows
 
 
+def with_tags(
+    log: DataFrame,
+    dictionary: DataFrame | None,
+    stop_words: DataFrame | None,
+    area_table: DataFrame | None,
+    keep: list[str],
+) -> DataFrame:
+    """The ``keep`` columns of every event and its live ``tags``, sorted, repeats kept.
+
+    The stop words, a short file, are one array value of the query.
+    """
+    none = F.array().cast("array<string>")
+    found, slots = T.tag_list([t for t in T.LIVE_TAGGERS if t is not T.business_area])
+    rows = with_cell(with_dictionary(log, dictionary)).select(*keep, "cell", found.alias("_found"))
+    stops = none if stop_words is None else stop_words.agg(F.collect_set("word")).scalar()
+    rows = rows.withColumn("_stops", stops)
+    if area_table is None:
+        rows = rows.withColumn("areas", none)
+    else:
+        rows = rows.join(area_table.select("cell", "areas"), "cell", "left")
+    fixed = F.filter(F.slice("_found", 1, slots), lambda t: t.isNotNull())
+    pieces = F.slice("_found", F.lit(slots + 1), F.size("_found"))
+    pieces = F.filter(pieces, lambda w: ~F.array_contains("_stops", w))
+    tags = F.concat(fixed, F.transform(pieces, T.keyword_tag), F.coalesce("areas", none))
+    return rows.select(*keep, F.array_sort(tags).alias("tags"))
+
+
 def tag_events(
     log: DataFrame,
     dictionary: DataFrame | None,

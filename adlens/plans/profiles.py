@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions import tags as T
 from adlens.functions.ids import has_device_id, primary_user_id
 from adlens.operators import identity, profiles
 from adlens.plans import sql_parts as S
@@ -36,9 +37,8 @@ def identity_vertices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def component_join(spark: SparkSession, root: str) -> DataFrame:
-    log, dictionary, stops, table = tagging_inputs(spark, root)
-    vertices = identity.identity_vertices(log, dictionary, stops, table)
-    return identity.component_join(vertices, identity.identity_components(log))
+    log = ad_log(spark, root)
+    return identity.component_join(identity.event_ids(log), identity.identity_components(log))
 
 
 def identity_component_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -52,6 +52,24 @@ def unified_profiles(spark: SparkSession, root: str) -> DataFrame:
     return profiles.unified_profiles(per_id, identity.identity_components(log))
 
 
+def unified_profile_tags(spark: SparkSession, root: str) -> DataFrame:
+    """The merged users' tag weights, one row per user and tag."""
+    log, dictionary, stops, table = tagging_inputs(spark, root)
+    per_id = profiles.user_profiles(log, dictionary, stops, table)
+    return profiles.unified_profile_tags(per_id, identity.identity_components(log))
+
+
+def retargeting_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """User profiles with channel tags and the ad orders and advertisers seen or clicked."""
+    taggers = [*T.LIVE_TAGGERS, T.channel]
+    return profiles.user_profiles(*tagging_inputs(spark, root), taggers, T.ad_orders)
+
+
+def merged_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """All stored days' tag weights of lasting users, whose ids may meet on any day."""
+    return profiles.merged_history(read_table(spark, root, "profile_store"))
+
+
 def profile_pack(spark: SparkSession, root: str) -> DataFrame:
     return profiles.pack(user_profiles(spark, root))
 
@@ -94,6 +112,10 @@ SELECT c.component AS user_id, CAST(count(DISTINCT c.id) AS BIGINT) AS n_ids,
   CAST((SELECT count(*) FROM ev JOIN c c2 ON ev.id = c2.id WHERE c2.component = c.component) AS BIGINT) AS n_events
 FROM c GROUP BY c.component
 """
+UNIFIED_PROFILE_TAGS_SQL = f"""
+SELECT c.component AS user_id, p.tag, CAST(sum(p.weight) AS BIGINT) AS weight
+FROM ({S.USER_PROFILES}) p JOIN ({S.IDENTITY_COMPONENTS}) c ON p.user_id = c.id GROUP BY c.component, p.tag
+"""
 UNIFIED_PROFILES_SQL = f"""
 WITH c AS ({S.IDENTITY_COMPONENTS}),
 p AS ({S.USER_PROFILES}),

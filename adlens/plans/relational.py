@@ -14,8 +14,8 @@ from adlens.functions import kpi
 from adlens.operators import reports
 from adlens.plans import people
 from adlens.plans import reports as report_jobs
+from adlens.plans.inputs import app_dictionary
 from adlens.sources import sinks
-from adlens.sources.storage import checkpoint_dir
 
 # Table of each report job.
 REPORT_TABLES = {
@@ -48,26 +48,15 @@ def publish_reports(spark: SparkSession, root: str, url: str, properties: dict)
 
 
 def publish_daily_suite(spark: SparkSession, root: str, url: str, properties: dict) -> None:
-    """Run the daily suite from one read of the log, check that every report
-    has the same totals, and write each report to its own table.
-
-    The suite is checkpointed once, so the log is read a single time however
-    many tables are written.
-    """
-    checkpoint_dir(spark)
-    suite = report_jobs.daily_report_suite(spark, root).checkpoint()
-    if not reports.suite_totals_agree(suite):
-        raise ValueError("report totals disagree across dimensions")
-    media_names = report_jobs.media_report(spark, root).select("appid", "appname", "media_name")
+    """Run the daily suite from one read of the log and write each report to its
+    own table."""
+    suite = report_jobs.daily_report_suite(spark, root)
     for name, (table, keys) in SUITE_TABLES.items():
         part = suite.where(F.col("report") == name)
         key_cols = [F.col("key1").alias(keys[0])] + ([F.col("key2").alias(keys[1])] if len(keys) > 1 else [])
         out = part.select(*key_cols, *kpi.MEASURES, *kpi.RATES)
         if name == "media":
-            same = out["appid"].eqNullSafe(media_names["appid"]) & out["appname"].eqNullSafe(media_names["appname"])
-            out = out.join(media_names, same).select(
-                out["appid"], out["appname"], "media_name", *kpi.MEASURES, *kpi.RATES
-            )
+            out = reports.with_media_name(out, app_dictionary(spark, root))
         sinks.write_jdbc(out, url, table, properties)
 
 

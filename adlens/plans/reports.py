@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators import reports
 from adlens.plans import sql_parts as S
 from adlens.plans.inputs import ad_log, app_dictionary
+from adlens.sources.storage import checkpoint_dir
 
 
 def region_report(spark: SparkSession, root: str) -> DataFrame:
@@ -14,13 +15,12 @@ def region_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_report_threshold(spark: SparkSession, root: str) -> DataFrame:
-    """The threshold report, run as SQL over a temporary view of the log."""
-    ad_log(spark, root).createOrReplaceTempView("ad_log")
-    return spark.sql(REGION_REPORT_THRESHOLD_SQL)
+    """The threshold report, run as SQL over the log."""
+    return spark.sql(REGION_THRESHOLDS, log=ad_log(spark, root))
 
 
 # Threshold funnel per province and city, as the SQL report states it.
-REGION_REPORT_THRESHOLD_SQL = """
+REGION_THRESHOLDS = """
 SELECT provincename, cityname,
   CAST(count_if(coalesce(requestmode = 1 AND processnode >= 1, false)) AS BIGINT) AS raw_requests,
   CAST(count_if(coalesce(requestmode = 1 AND processnode >= 2, false)) AS BIGINT) AS valid_requests,
@@ -31,9 +31,10 @@ SELECT provincename, cityname,
   CAST(count_if(coalesce(requestmode = 3 AND iseffective = 1, false)) AS BIGINT) AS clicks,
   CAST(sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1 THEN winprice ELSE 0.0 END) / 1000 AS DOUBLE) AS spend,
   CAST(sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1 THEN adpayment ELSE 0.0 END) / 1000 AS DOUBLE) AS cost
-FROM ad_log
+FROM {log}
 GROUP BY provincename, cityname
 """
+REGION_REPORT_THRESHOLD_SQL = REGION_THRESHOLDS.format(log="ad_log")
 
 
 def carrier_report(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +74,12 @@ def region_report_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_report_suite(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_report_suite(ad_log(spark, root))
+    """Six reports from one read of the log, checked to have the same totals."""
+    checkpoint_dir(spark)
+    suite = reports.daily_report_suite(ad_log(spark, root)).checkpoint()
+    if not reports.suite_totals_agree(suite):
+        raise ValueError("report totals disagree across dimensions")
+    return suite
 
 
 def event_measures(spark: SparkSession, root: str) -> DataFrame:

@@ -48,11 +48,10 @@ def area_names(doc: Column) -> Column:
 
 
 def _string_name(elem: Column) -> Column:
-    # The name only when the element's name field holds a JSON string; a
+    # The name only when the element's own name field holds a JSON string; a
     # number or an object under "name" is not an area name.
-    raw = F.get_json_object(elem, "$.name")
-    is_string = F.regexp_like(elem, F.lit(r'"name"\s*:\s*"'))
-    return F.when(is_string, raw)
+    name = F.try_variant_get(F.try_parse_json(elem), "$.name", "variant")
+    return F.when(F.schema_of_variant(name) == "STRING", F.get_json_object(elem, "$.name"))
 
 
 def scan(responses: DataFrame) -> DataFrame:
@@ -70,11 +69,11 @@ def scan(responses: DataFrame) -> DataFrame:
     )
 
 
-def business_areas(responses: DataFrame) -> DataFrame:
-    """(response_id, cell, areas) for every successful answer."""
+def business_areas(responses: DataFrame, *keep: str) -> DataFrame:
+    """(response_id, cell, areas) and the ``keep`` columns for every successful answer."""
     p = parsed(responses)
     return p.where(is_success(F.col("doc"))).select(
-        "response_id", "cell", area_names(F.col("doc")).alias("areas")
+        "response_id", "cell", area_names(F.col("doc")).alias("areas"), *keep
     )
 
 

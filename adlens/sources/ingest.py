@@ -23,15 +23,16 @@ def _typed(fields: Column, i: int, kind: str) -> Column:
     return F.coalesce(raw.try_cast(kind), zero)
 
 
-def parse_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Typed ad log from a DataFrame of raw lines (one line per row).
+def parse_log_lines(lines: DataFrame, line_col: str = "line", *keep: str) -> DataFrame:
+    """Typed ad log from a DataFrame of raw lines (one line per row), after its ``keep`` columns.
 
     One split and one projection, fused into the scan's code-generated stage;
     no shuffle.
     """
     fields = F.split(F.col(line_col), ",", -1)
-    with_fields = lines.select(fields.alias("_f")).where(F.size("_f") >= N_FIELDS)
+    with_fields = lines.select(*keep, fields.alias("_f")).where(F.size("_f") >= N_FIELDS)
     return with_fields.select(
+        *keep,
         *[_typed(F.col("_f"), i, kind).alias(name) for i, (name, kind) in enumerate(AD_LOG_FIELDS)]
     )
 

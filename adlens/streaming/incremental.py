@@ -86,13 +86,13 @@ def _latest_compaction(spark: SparkSession, compact_path: str | None):
     if not compact_path:
         return None
     try:
-        snapshots = spark.read.parquet(compact_path)
-    except AnalysisException:
+        finished = spark.read.schema("upto bigint").parquet(f"{compact_path}/finished")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    upto = snapshots.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return None
-    return snapshots.where(F.col("upto") == upto).drop("upto"), upto
+    upto = finished.agg(F.max("upto")).first()[0]
+    return None if upto is None else (spark.read.parquet(f"{compact_path}/sums/{upto}"), upto)
 
 
 def _summed(frames: list[DataFrame], keys: list[str], values: list[str]) -> DataFrame:
@@ -120,11 +120,12 @@ def compact(
     spark: SparkSession, out_path: str, compact_path: str, keys: list[str], values: list[str]
 ) -> int:
     """Sum every batch written so far into the new snapshot
-    ``compact_path/upto=<last batch id>`` and return that batch id.
+    ``compact_path/sums/<last batch id>`` and return that batch id.
 
-    Readers switch to a snapshot only once it is complete (they take the
-    newest ``upto``), nothing is deleted, and compacting again after no new
-    batch rewrites nothing, so a stream and its readers can run meanwhile.
+    The id is added to ``compact_path/finished`` once the snapshot is complete,
+    and readers take the newest finished one, so an interrupted run is never
+    read; the next run writes it anew.  Compacting again after no new batch
+    rewrites nothing, so a stream and its readers can run meanwhile.
     """
     partials = spark.read.parquet(out_path)
     upto = partials.agg(F.max("batch_id")).first()[0]
@@ -138,7 +139,8 @@ def compact(
             .drop("batch_id").select(*keys, *values),
             latest[0].select(*keys, *values),
         ]
-    _summed(frames, keys, values).write.mode("errorifexists").parquet(f"{compact_path}/upto={upto}")
+    _summed(frames, keys, values).write.mode("overwrite").parquet(f"{compact_path}/sums/{upto}")
+    spark.range(upto, upto + 1, numPartitions=1).toDF("upto").write.mode("append").parquet(f"{compact_path}/finished")
     return upto
 
 

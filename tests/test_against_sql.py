@@ -53,6 +53,10 @@ CASES = {
     "identity_components": (profiles.identity_components, profiles.IDENTITY_COMPONENTS_SQL, False),
     "identity_component_sizes": (profiles.identity_component_sizes, profiles.IDENTITY_COMPONENT_SIZES_SQL, False),
     "unified_profiles": (profiles.unified_profiles, profiles.UNIFIED_PROFILES_SQL, False),
+    "unified_profile_tags": (profiles.unified_profile_tags, profiles.UNIFIED_PROFILE_TAGS_SQL, False),
+    "stored_profiles": (exports.stored_profiles, profiles.PROFILE_STORE_UPSERT_SQL, False),
+    "area_table_snapshot": (exports.area_table_snapshot, tags.AREA_TABLE_REFRESH_SQL, False),
+    "app_dict_snapshot": (exports.app_dict_snapshot, text.APP_DICT_PUBLISH_SQL, False),
     "profile_pack": (profiles.profile_pack, profiles.PROFILE_PACK_SQL, False),
     "profile_rollup": (profiles.profile_rollup, profiles.PROFILE_ROLLUP_SQL, False),
     "identity_vertices": (profiles.identity_vertices, profiles.IDENTITY_VERTICES_SQL, False),
