@@ -25,22 +25,12 @@ def with_dictionary(log: DataFrame, dictionary: DataFrame | None) -> DataFrame:
     return log.join(dictionary.select("appid", F.col("appname").alias("_dict_name")), "appid", "left")
 
 
-def remove_stop_words(tagged: DataFrame, stop_words: DataFrame | None, keep_rows: bool = False) -> DataFrame:
+def remove_stop_words(tagged: DataFrame, stop_words: DataFrame | None) -> DataFrame:
     """Drops keyword tags whose piece (column ``kw``, null for other tags) is
-    exactly a stop word.
-
-    With ``keep_rows`` such a tag is set to null instead, so every event keeps
-    at least one row.
-    """
+    exactly a stop word."""
     if stop_words is None:
         return tagged
-    stop = stop_words.select(F.col("word").alias("kw"))
-    if not keep_rows:
-        return tagged.join(stop, "kw", "left_anti")
-    marked = stop.select("kw", F.lit(True).alias("_stop"))
-    return tagged.join(marked, "kw", "left").withColumn(
-        "tag", F.when(F.col("_stop").isNull(), F.col("tag"))
-    ).drop("_stop")
+    return tagged.join(stop_words.select(F.col("word").alias("kw")), "kw", "left_anti")
 
 
 def _split_taggers(taggers):
@@ -49,17 +39,13 @@ def _split_taggers(taggers):
     return [t for t in chosen if t is not T.business_area], wants_areas
 
 
-def exploded_tags(base: DataFrame, keep: list[str], others: list, outer: bool = False) -> DataFrame:
+def exploded_tags(base: DataFrame, keep: list[str], others: list) -> DataFrame:
     """(keep..., kw, tag) for every tag of the given taggers; ``kw`` is the
-    keyword piece of keyword tags and null otherwise.  With ``outer`` every
-    event keeps its first entry even when it is null."""
+    keyword piece of keyword tags and null otherwise."""
     tags, slots = T.tag_list(others)
-    explode = F.posexplode_outer if outer else F.posexplode
-    rows = base.select(*keep, explode(tags).alias("_pos", "tag"))
-    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
-    kept = F.col("tag").isNotNull() | first if outer else F.col("tag").isNotNull()
+    rows = base.select(*keep, F.posexplode(tags).alias("_pos", "tag"))
     is_keyword = F.col("_pos") >= slots
-    return rows.where(kept).select(
+    return rows.where(F.col("tag").isNotNull()).select(
         *keep,
         F.when(is_keyword, F.col("tag")).alias("kw"),
         F.when(is_keyword, T.keyword_tag(F.col("tag"))).otherwise(F.col("tag")).alias("tag"),
@@ -84,7 +70,6 @@ def tag_rows(
     area_table: DataFrame | None,
     keep: list[str],
     taggers: list[Callable[[], Column]] | None = None,
-    outer: bool = False,
 ) -> DataFrame:
     """One row per tag of every event: the ``keep`` columns and ``tag``.
 
@@ -92,19 +77,12 @@ def tag_rows(
     tables are computed in the scan's stage (both tables are joined by
     broadcast when their measured size allows).  Business-area tags need the
     area table, which grows with the data, so only in-box events join it.
-    With ``outer`` every event keeps at least one row; an event without tags
-    has a null tag.
     """
     others, wants_areas = _split_taggers(taggers)
-    if outer and not others:
-        rows = log.select(*keep, F.lit(None).cast("string").alias("kw"), F.lit(None).cast("string").alias("tag"))
-    elif others:
+    rows = None
+    if others:
         base = with_dictionary(log, dictionary if T.app in others else None)
-        rows = exploded_tags(base, keep, others, outer=outer)
-    else:
-        rows = None
-    if rows is not None:
-        rows = remove_stop_words(rows, stop_words, keep_rows=outer).drop("kw")
+        rows = remove_stop_words(exploded_tags(base, keep, others), stop_words).drop("kw")
     if wants_areas and area_table is not None:
         areas = area_rows(log, area_table, keep)
         rows = areas if rows is None else rows.unionByName(areas)
