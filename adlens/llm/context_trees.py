@@ -35,7 +35,7 @@ from adlens.llm.batches import id_remainder, slices, text_bytes
 from adlens.llm.grams import TextScores, count_grams, newest, normalised
 from adlens.sources.storage import checkpoint_dir
 
-DEPTH = 4
+DEPTH = 5
 MOST_NODES = 1 << 20
 MOST_WORDS = 1 << 20
 END = b"\n"
@@ -67,7 +67,11 @@ def node_counts(counts: DataFrame, depth: int = DEPTH) -> list[tuple[np.ndarray,
         gram = newest(F.col("gram"), depth + 1, d + 1)
         rows = counts.groupBy(gram.alias("gram")).agg(F.sum("n").alias("n"))
         byte = F.shiftright("gram", 8 * d)
-        context = F.shiftleft(F.col("gram").bitwiseAND((1 << (8 * d)) - 1), 8)
+        rows = rows.select("n", byte.alias("byte"), F.col("gram").bitwiseAND((1 << (8 * d)) - 1).alias("context"))
+        # A context that is too rare for its first decision has no other either.
+        often = rows.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") * MOST_NODES >= total)
+        rows = rows.join(often.select("context"), "context")
+        byte, context = F.col("byte"), F.shiftleft("context", 8)
         steps = [
             F.struct(
                 (context + F.shiftright(byte + 256, 8 - k)).alias("node"),
@@ -146,16 +150,18 @@ class ContextTrees:
         grams = grams.astype(np.int64)
         depth = len(self.levels) - 1
         byte, total = grams >> (8 * depth), np.zeros(len(grams))
+        # A context that lacks a decision lacks those after it too, so the depth only falls.
+        deepest = np.full(len(grams), depth)
         for k in range(8):
             p = np.full(len(grams), 0.5)
-            open_ = np.arange(len(grams))
             for d in range(depth, -1, -1):
+                open_ = np.flatnonzero(deepest == d)
                 context = (grams[open_] >> (8 * (depth - d))) & ((1 << (8 * d)) - 1)
                 keys, values = self.levels[d]
                 place, there = find(keys, (context << 8) + ((byte[open_] + 256) >> (8 - k)))
                 if there.any():
                     p[open_[there]] = values[place[there]]
-                open_ = open_[~there]
+                deepest[open_[~there]] = d - 1
             total += np.log10(np.where((byte >> (7 - k)) & 1, p, 1 - p))
         return total
 

@@ -49,8 +49,11 @@ def count_grams(docs: DataFrame, order: int, text: str = "text") -> DataFrame:
         for batch in batches:
             for part in slices(batch, text):
                 grams, _ = packed([normalised(x) for x in text_bytes(part, text)], order)
-                found = [merged([*found, np.unique(grams, return_counts=True)])]
-        for keys, n in found:
+                found.append(np.unique(grams, return_counts=True))
+                # Merging only what has grown as large as the rest keeps the work in proportion to the text.
+                if sum(len(keys) for keys, _ in found[1:]) >= len(found[0][0]):
+                    found = [merged(found)]
+        for keys, n in [merged(found)] if found else []:
             yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n)], names=["gram", "n"])
 
     counts = docs.select(text).mapInArrow(run, "gram bigint, n bigint")
@@ -68,7 +71,7 @@ class TextScores:
     ``score`` is asked only for n-grams that the cache doesn't hold.
     """
 
-    def __init__(self, score: Callable[[np.ndarray], np.ndarray], order: int, bits: int = 20):
+    def __init__(self, score: Callable[[np.ndarray], np.ndarray], order: int, bits: int = 21):
         self.score, self.order, self.shift = score, order, np.uint64(64 - bits)
         self.keys = np.full(1 << bits, np.iinfo(np.uint64).max)
         self.values = np.zeros(1 << bits)
