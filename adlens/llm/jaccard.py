@@ -11,7 +11,8 @@
    probed for each candidate by bisection, and documents that reach the required overlap link.
    Documents that are already connected are not compared again.
 
-Groups beyond ``PART_BYTES`` of text are cut into parts, and every pair of parts is
+Groups beyond ``PART_BYTES`` of text are split into bands of set sizes that can be
+similar enough, and large bands into parts.  Every pair of a band's parts is
 searched, so no link is lost and no task holds a whole large group.  Documents
 with equal shingle sets are searched as one.
 
@@ -23,6 +24,7 @@ all as its only shingle; repeated ids share a component.  Shingles are compared
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +40,7 @@ from adlens.sources.storage import checkpoint_dir
 COUNTERS = 1 << 21
 CHUNK = 1 << 14
 PART_BYTES = 24 << 20
+MOST_POSTINGS = 1 << 20
 
 
 def word_hashes(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -111,15 +114,36 @@ def shingle_facts(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     return rows.where("chunk is null").drop("chunk", "counts"), table if len(table) else np.zeros(COUNTERS, np.int64)
 
 
-def prefixes(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(shingle, set_key) for the rarest shingles of each set, enough that linked sets share one."""
+def starred(shingles: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct shingle's first place in the sorted postings, and every posting's smallest key."""
+    first = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[: len(shingles)])
+    return first, np.repeat(keys[first], np.diff(np.append(first, len(keys))))
+
+
+def shared_prefixes(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
+    """(src, dst) links that connect all sets with a common shingle among their rarest ones.
+
+    Linked sets share one of those.  A task joins its own sets first and sends each
+    shingle with one of them, so a frequent shingle brings few rows to its next task.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, 2**31 - 1).astype(np.int32))
+    names = ["shingle", "src", "dst"]
+
+    def combined(found: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
+        """Postings have no ``dst``; links go where their own key leads."""
+        shingles, sets = np.concatenate(found).view(np.int64), np.concatenate(keys)
+        order = np.lexsort((sets, shingles))
+        shingles, sets = shingles[order], sets[order]
+        first, smallest = starred(shingles, sets)
+        links = np.unique(np.stack([sets, smallest])[:, sets != smallest], axis=1)
+        dst = np.concatenate([np.zeros(len(first), np.int64), links[1]])
+        columns = np.concatenate([shingles[first], links[0]]), np.concatenate([sets[first], links[0]])
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(dst, mask=np.arange(len(dst)) < len(first))], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
+        counts, found, keys, held = shared.value, [], [], 0
         for batch in batches:
             for part in slices(batch, "text"):
-                found, keys = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
                 for words in word_hashes(text_bytes(part, "text")):
                     if len(words):
                         s, first = np.unique(shingle_hashes(words, width), return_index=True)
@@ -127,11 +151,30 @@ def prefixes(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> D
                         order = np.lexsort((s, rarest[first]))
                         found.append(s[order[: len(s) - needed(len(s), percent) + 1]])
                         keys.append(np.full(len(found[-1]), xxhash.xxh3_64_intdigest(s.tobytes()) >> 1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(keys))], names=["shingle", "set_key"]
-                )
+                        held += len(found[-1])
+                if held >= MOST_POSTINGS:
+                    yield combined(found, keys)
+                    found, keys, held = [], [], 0
+        if found:
+            yield combined(found, keys)
+
+    def star(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links of sorted postings to the first set of their shingle, and the links that came along."""
+        last = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            ready = batch.column("dst").is_valid().to_numpy(zero_copy_only=False)
+            shingles, sets = (batch.column(c).to_numpy() for c in ("shingle", "src"))
+            links = sets[ready], batch.column("dst").fill_null(0).to_numpy()[ready]
+            shingles, sets = np.append(last[0], shingles[~ready]), np.append(last[1], sets[~ready])
+            if len(sets):
+                _, smallest = starred(shingles, sets)
+                last = shingles[-1:], smallest[-1:]
+                apart = sets != smallest
+                links = np.append(links[0], sets[apart]), np.append(links[1], smallest[apart])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, links)], names=["src", "dst"])
 
-    return docs.select("text").mapInArrow(run, "shingle bigint, set_key bigint")
+    postings = docs.select("text").mapInArrow(run, "shingle bigint, src bigint, dst bigint")
+    return postings.repartition("shingle").sortWithinPartitions("shingle", "src").mapInArrow(star, "src bigint, dst bigint")
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -197,32 +240,35 @@ def search(groups: DataFrame, width: int, percent: int) -> DataFrame:
         ends = [[keys[order[link[side]]] for link in found] for side in (0, 1)]
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in ends], names=["src", "dst"])
 
-    return groups.groupBy("group", "a", "b").applyInArrow(run, "src bigint, dst bigint")
+    return groups.groupBy("group", "band", "a", "b").applyInArrow(run, "src bigint, dst bigint")
 
 
 def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per document its set size and the smallest id that it reaches by links."""
     checkpoint_dir(docs.sparkSession)
     facts, counts = shingle_facts(docs, width)
-    postings = prefixes(docs, counts, width, percent).checkpoint()
-    shared = postings.groupBy("shingle").agg(F.min("set_key").alias("dst"), F.max("set_key").alias("most"))
-    shared = shared.where("dst < most").select("shingle", "dst")
-    near = postings.join(shared, "shingle").where("set_key > dst").select(F.col("set_key").alias("src"), "dst").distinct()
+    near = shared_prefixes(docs, counts, width, percent)
     groups = connected_components(near).select(F.col("id").alias("set_key"), F.col("component").alias("group"))
 
-    # One document of each set brings its text; large groups are cut into parts.
-    firsts = facts.where("n_shingles > 0").groupBy("set_key").agg(F.min_by(F.struct("doc_id", "n_bytes"), "doc_id").alias("d"))
-    members = firsts.join(groups, "set_key").select("set_key", "group", "d.*")
-    parts = members.groupBy("group").agg(F.ceil(F.sum("n_bytes") / PART_BYTES).alias("parts"))
+    # One document of each set brings its text.
+    first = F.min_by(F.struct("doc_id", "n_bytes", "n_shingles"), "doc_id").alias("d")
+    members = facts.where("n_shingles > 0").groupBy("set_key").agg(first)
+    members = members.join(groups, "set_key").select("set_key", "group", "d.*")
+    # Sizes of similar sets are at most one step apart, so each set and the next smaller ones meet in a band.
+    step = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 0.001)).cast("int")
+    sums = members.groupBy("group").agg((F.sum("n_bytes") > PART_BYTES).alias("large"))
+    bands = F.when(F.col("large"), F.array(step, step + 1)).otherwise(F.array(F.lit(0)))
+    members = members.join(sums, "group").withColumn("band", F.explode(bands))
+    parts = members.groupBy("group", "band").agg(F.ceil(F.sum("n_bytes") / PART_BYTES).alias("parts"))
     own = F.pmod(F.xxhash64("set_key"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
-    members = members.join(parts, "group").select("set_key", "group", "doc_id", "parts", own.alias("own"), other)
+    members = members.join(parts, ["group", "band"]).select("set_key", "group", "band", "doc_id", "parts", own.alias("own"), other)
     # Two different parts meet once; a part alone is searched as part of each such pair.
     members = members.where("parts = 1 or own != other").select(
-        "set_key", "group", "doc_id", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")
+        "set_key", "group", "band", "doc_id", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")
     )
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
-    links = search(texts.select("group", "a", "b", "set_key", "text"), width, percent).checkpoint()
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id").drop("doc_id")
+    links = search(texts, width, percent).checkpoint()
     classes = connected_components(links).withColumnRenamed("id", "set_key")
     joined = facts.join(classes, "set_key", "left").select(
         "doc_id",

@@ -115,6 +115,31 @@ def test_jaccard_components(docs):
     assert [rows[i].n_shingles for i in (202, 203, 204, 205)] == [0, 0, 1, 0]
 
 
+@pytest.mark.parametrize("limit", [None, 2000])
+def test_jaccard_equals_brute_force(spark, monkeypatch, limit):
+    """Chains of near copies, with groups whole and cut into bands and parts."""
+    if limit:
+        monkeypatch.setattr(jaccard, "PART_BYTES", limit)
+        monkeypatch.setattr(jaccard, "MOST_POSTINGS", 50)
+    rng = random.Random(7)
+    texts = []
+    for i in range(12):
+        words = [f"w{rng.randrange(300)}" for _ in range(rng.choice([30, 60, 120]))]
+        for _ in range(10):
+            texts.append(" ".join(words))
+            words[rng.randrange(len(words))] = f"x{rng.randrange(99)}"
+            words = words + [f"y{rng.randrange(99)}"] * rng.randrange(3)
+    sets = [{tuple(t.split()[k : k + 4]) for k in range(len(t.split()) - 3)} for t in texts]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b) and component[i] != component[j]:
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    rows = jaccard.similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4, 85).collect()
+    assert [r.component_id for r in sorted(rows)] == component and 12 < len(set(component)) < 100
+
+
 def test_secrets():
     value = "q7" * 16
     text = f"é password: {value[:12]} AKIA{'Z' * 12} token=short {'ab12' * 8}"
