@@ -6,10 +6,11 @@ counts with the Krichevsky-Trofimov rule.  The estimates of all depths are mixed
 with the weights of Willems, Shtarkov and Tjalkens (1995): what a context's own
 estimate and the product of its longer contexts have earned on the corpus.
 
-A node is one decision in one context.  The tree keeps nodes that at least one
-in ``MOST_NODES`` of the training bytes pass, so a decision has no more than that
-many nodes at any depth.  The bytes of rarer longer contexts share one node under
-their common shorter context, so that none are left out.
+The tree keeps every context of the training texts.  Texts are dealt into blocks
+of about ``BLOCK_BYTES``, and the blocks' distinct n-grams into parts, sorted by
+context from its newest byte back.  So each part holds whole subtrees, except for
+the contexts of its first and last n-gram, which are summed up over the parts.
+Each part then sends every block the probabilities of the n-grams it asked for.
 
 The word baseline is a smoothed unigram model.  Words that make up at least one
 part in ``MOST_WORDS`` of the training tokens are sent to all executors; all others
@@ -22,6 +23,7 @@ stay separate rows.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,13 +32,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from adlens.llm.batches import id_remainder, slices, text_bytes
-from adlens.llm.grams import TextScores, count_grams, newest, normalised
+from adlens.llm.grams import TextScores, merged, normalised, packed
 from adlens.sources.storage import checkpoint_dir
 
 DEPTH = 5
-MOST_NODES = 1 << 20
+BLOCK_BYTES = 64 << 20
+SAMPLE_BYTES = 4 << 20
+PARTS_PER_BLOCK = 4
 MOST_WORDS = 1 << 20
 END = b"\n"
 
@@ -55,120 +60,169 @@ def block_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def node_counts(counts: DataFrame, depth: int = DEPTH) -> list[tuple[np.ndarray, ...]]:
-    """Of each depth from 0: sorted node keys with their zeros and ones.
+def by_context(grams: np.ndarray, depth: int) -> np.ndarray:
+    """N-grams as keys that sort by context, newest byte first, and then by the byte that follows."""
+    grams = grams.astype(np.int64)
+    return ((grams & ((1 << (8 * depth)) - 1)) << 8) | (grams >> (8 * depth))
 
-    A node's key is its context's bytes above eight bits that hold a leading 1
-    and the decisions already taken.
-    """
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    found = []
-    for d in range(depth + 1):
-        gram = newest(F.col("gram"), depth + 1, d + 1)
-        rows = counts.groupBy(gram.alias("gram")).agg(F.sum("n").alias("n"))
-        byte = F.shiftright("gram", 8 * d)
-        rows = rows.select("n", byte.alias("byte"), F.col("gram").bitwiseAND((1 << (8 * d)) - 1).alias("context"))
-        # A context that is too rare for its first decision has no other either.
-        often = rows.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") * MOST_NODES >= total)
-        rows = rows.join(often.select("context"), "context")
-        byte, context = F.col("byte"), F.shiftleft("context", 8)
-        steps = [
-            F.struct(
-                (context + F.shiftright(byte + 256, 8 - k)).alias("node"),
-                F.shiftright(byte, 7 - k).bitwiseAND(1).alias("bit"),
-            )
-            for k in range(8)
-        ]
-        nodes = (
-            rows.select("n", F.inline(F.array(*steps)))
-            .groupBy("node")
-            .agg(F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("zeros"), F.sum("n").alias("n"))
-            .where(F.col("n") * MOST_NODES >= total)
-            .orderBy("node")
-            .toArrow()
-        )
-        keys, zeros, n = (nodes[c].to_numpy() for c in ("node", "zeros", "n"))
-        found.append((keys, zeros.astype(float), (n - zeros).astype(float)))
-    return found
 
+def mixed(own: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log of a node's mixed block probability, and the weight of its own estimate."""
+    return np.logaddexp(own, below) - np.log(2), 1 / (1 + np.exp(np.clip(below - own, -700, 700)))
 
-def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of wanted keys, and which of them are there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return place, keys[place] == wanted
 
-
-def shorter(nodes: np.ndarray, depth: int) -> np.ndarray:
+def shorter(nodes: np.ndarray) -> np.ndarray:
     """The same decisions in the contexts without their oldest byte."""
-    return ((nodes >> 16) << 8) | (nodes & 255) if depth > 1 else nodes & 255
-
-
-def weighted(levels: list[tuple[np.ndarray, ...]]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Of each depth: node keys, and the mixed probability of a 1 where the path ends in that node."""
-    logs = [block_log(zeros, ones) for _, zeros, ones in levels]
-    ratios, rests = [], []
-    for d in range(len(levels) - 1, -1, -1):
-        keys, zeros, ones = levels[d]
-        if d == len(levels) - 1:
-            rests.append((zeros, ones))
-            ratios.append(None)
-            continue
-        longer, z, o = levels[d + 1]
-        place, _ = find(keys, shorter(longer, d + 1))
-        rest = tuple(
-            np.maximum(own - np.bincount(place, part, len(keys)), 0) for own, part in ((zeros, z), (ones, o))
-        )
-        below = np.bincount(place, logs[d + 1], len(keys)) + block_log(*rest)
-        ratios.append(np.exp(np.clip(logs[d] - below, -700, 700)))
-        logs[d] = np.logaddexp(logs[d], below) - np.log(2)
-        rests.append(rest)
-    ratios, rests = ratios[::-1], rests[::-1]
-
-    # From the root down, the mixture is scale * (estimate of the longer contexts) + offset.
-    found, scale, offset = [], np.ones(1), np.zeros(1)
-    for d, (keys, zeros, ones) in enumerate(levels):
-        place = find(levels[d - 1][0], shorter(keys, d))[0] if d else np.zeros(len(keys), np.int64)
-        scale, offset = scale[place], offset[place]
-        if ratios[d] is not None:
-            own = (ones + 0.5) / (zeros + ones + 1)
-            offset = offset + scale * own * ratios[d] / (1 + ratios[d])
-            scale = scale / (1 + ratios[d])
-        zeros, ones = rests[d]
-        found.append((keys, offset + scale * (ones + 0.5) / (zeros + ones + 1)))
-    return found
-
-
-class ContextTrees:
-    """Log10 probabilities of bytes after their contexts."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        self.levels = levels
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        grams = grams.astype(np.int64)
-        depth = len(self.levels) - 1
-        byte, total = grams >> (8 * depth), np.zeros(len(grams))
-        # A context that lacks a decision lacks those after it too, so the depth only falls.
-        deepest = np.full(len(grams), depth)
-        for k in range(8):
-            p = np.full(len(grams), 0.5)
-            for d in range(depth, -1, -1):
-                open_ = np.flatnonzero(deepest == d)
-                context = (grams[open_] >> (8 * (depth - d))) & ((1 << (8 * d)) - 1)
-                keys, values = self.levels[d]
-                place, there = find(keys, (context << 8) + ((byte[open_] + 256) >> (8 - k)))
-                if there.any():
-                    p[open_[there]] = values[place[there]]
-                deepest[open_[~there]] = d - 1
-            total += np.log10(np.where((byte >> (7 - k)) & 1, p, 1 - p))
-        return total
-
-
-def fit(docs: DataFrame, depth: int = DEPTH) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The levels of the tree that all texts of ``docs`` train."""
-    return weighted(node_counts(count_grams(docs, depth + 1).checkpoint(), depth))
+    return ((nodes >> 16) << 8) | (nodes & 255)
+
+
+class Shared:
+    """Nodes whose n-grams lie in several parts, with the sums over all parts.
+
+    An id is a node's depth above its context's bytes and eight bits that hold a
+    leading 1 and the decisions already taken.
+    """
+
+    def __init__(self, sums: np.ndarray, depth: int):
+        self.ids, place = np.unique(sums[0].astype(np.int64), return_inverse=True)
+        zeros, ones, below = (np.bincount(place, x, len(self.ids)).astype(float) for x in sums[1:])
+        self.ones = (ones + 0.5) / (zeros + ones + 1)
+        self.weights = np.ones(len(self.ids))
+        own = block_log(zeros, ones)
+        for d in range(depth, -1, -1):
+            at = np.flatnonzero(self.ids >> 56 == d)
+            total = own[at]
+            if d < depth:
+                total, self.weights[at] = mixed(own[at], below[at])
+            if d:
+                above = shorter(self.ids[at] & ((1 << 56) - 1)) | ((d - 1) << 56)
+                np.add.at(below, np.searchsorted(self.ids, above), total)
+
+
+def walk(keys: np.ndarray, n: np.ndarray, depth: int, shared: Shared | None = None) -> np.ndarray:
+    """Log10 probabilities of a part's n-grams, which are in order and occur ``n`` times in training.
+
+    Without ``shared``, the part's sums for the shared nodes instead: ids, zeros, ones, and logs of longer contexts.
+    """
+    scores, sums = np.zeros(len(keys)), []
+    for k in range(8):
+        bit = (keys >> (7 - k)) & 1
+        nodes, place = np.unique((keys >> 8 << 8) | ((keys & 255 | 256) >> (8 - k)), return_inverse=True)
+        zeros, ones = (np.bincount(place, n * (bit == b), len(nodes)) for b in (0, 1))
+        below, path, p = np.zeros(len(nodes)), place, np.zeros(len(keys))
+        for d in range(depth, -1, -1):
+            total, own = block_log(zeros, ones), (ones + 0.5) / (zeros + ones + 1)
+            weights = np.ones(len(nodes))
+            if d < depth:
+                total, weights = mixed(total, below)
+            context = nodes >> 8
+            first, last = (keys[i] >> (8 * (depth - d + 1)) for i in (0, -1))
+            edge = np.flatnonzero((context == first) | (context == last))
+            ids = nodes[edge] | (d << 56)
+            if shared is None:
+                sums.append((ids, zeros[edge], ones[edge], below[edge]))
+            else:
+                at = np.searchsorted(shared.ids, ids)
+                own[edge], weights[edge] = shared.ones[at], shared.weights[at]
+                p = weights[path] * own[path] + (1 - weights[path]) * p
+            if d:
+                total[edge] = 0
+                nodes, up = np.unique(shorter(nodes), return_inverse=True)
+                zeros, ones, below = (np.bincount(up, x, len(nodes)) for x in (zeros, ones, total))
+                path = up[path]
+        if shared is not None:
+            scores += np.log10(np.where(bit, p, 1 - p))
+    return scores if shared is not None else [np.concatenate(x) for x in zip(*sums, strict=True)]
+
+
+def pack(keys: np.ndarray) -> bytes:
+    """Keys in order as compressed differences."""
+    return zlib.compress(np.diff(keys, prepend=0).astype(np.int64).tobytes(), 1)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(data), np.int64))
+
+
+def bounds(docs: DataFrame, size: int, parts: int, depth: int) -> np.ndarray:
+    """Keys that cut the n-grams into about equal parts, by a sample of the texts; results don't depend on them."""
+    chosen = F.pmod(F.xxhash64("text", "doc_id"), F.lit(size // SAMPLE_BYTES + 1)) == 0
+    texts = docs.where(chosen).select(F.substring("text", 1, 1 << 16).cast("binary").alias("text")).toArrow()
+    found = [normalised(x or b"") for x in texts["text"].to_pylist()]
+    if not found or parts < 2:
+        return np.zeros(0, np.int64)
+    keys = np.unique(by_context(packed(found, depth + 1)[0], depth))
+    return np.unique(keys[np.arange(1, parts) * len(keys) // parts])
+
+
+def with_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """``docs`` (doc_id, text, held_out) with the ``score`` of each text by the tree of those not held out."""
+    spark = docs.sparkSession
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = size // BLOCK_BYTES + 1
+    cuts = bounds(docs, size, blocks * PARTS_PER_BLOCK, depth)
+    # The same rows get the same block whenever Spark computes them.
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+
+    def ask(table: pa.Table) -> pa.Table:
+        """A block's distinct n-grams and their counts in training, by part."""
+        found = []
+        for batch in table.combine_chunks().to_batches():
+            for rows in slices(batch, "text"):
+                texts = [normalised(x) for x in text_bytes(rows, "text")]
+                held = rows.column("held_out").to_pylist()
+                for out in (False, True):
+                    own = [x for x, h in zip(texts, held, strict=True) if h == out]
+                    if own:
+                        keys, n = np.unique(by_context(packed(own, depth + 1)[0], depth), return_counts=True)
+                        found.append((keys, n * (not out)))
+                if sum(len(keys) for keys, _ in found[1:]) >= len(found[0][0]):
+                    found = [merged(found)]
+        keys, n = merged(found)
+        ends = [0, *np.searchsorted(keys, cuts), len(keys)]
+        block = table["block"][0].as_py()
+        rows = [
+            (part, block, pack(keys[a:b]), zlib.compress(n[a:b].tobytes(), 1))
+            for part, (a, b) in enumerate(zip(ends, ends[1:], strict=False))
+            if a < b
+        ]
+        return pa.table(dict(zip(("part", "block", "keys", "n"), map(list, zip(*rows, strict=True)), strict=True)))
+
+    def gathered(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """What each block asks for, and the part's distinct keys with their counts."""
+        asked = [unpack(x) for x in table["keys"].to_pylist()]
+        counts = [np.frombuffer(zlib.decompress(x), np.int64) for x in table["n"].to_pylist()]
+        return asked, *merged(list(zip(asked, counts, strict=True)))
+
+    def sum_up(table: pa.Table) -> pa.Table:
+        _, keys, n = gathered(table)
+        return pa.table(dict(zip(("id", "zeros", "ones", "below"), walk(keys, n, depth), strict=True)))
+
+    asked = dealt.groupBy("block").applyInArrow(ask, "part bigint, block bigint, keys binary, n binary").checkpoint()
+    sums = asked.groupBy("part").applyInArrow(sum_up, "id bigint, zeros double, ones double, below double").toArrow()
+    shared = spark.sparkContext.broadcast(Shared([sums[c].to_numpy() for c in sums.column_names], depth))
+
+    def answer(table: pa.Table) -> pa.Table:
+        asked, keys, n = gathered(table)
+        scores = walk(keys, n, depth, shared.value)
+        found = [scores[np.searchsorted(keys, x)].tobytes() for x in asked]
+        return table.select(["part", "block", "keys"]).append_column("scores", pa.array(found, pa.binary()))
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("part")
+        keys = np.concatenate([unpack(x) for x in answers["keys"].to_pylist()])
+        values = np.concatenate([np.frombuffer(x) for x in answers["scores"].to_pylist()])
+        scores = TextScores(lambda grams: values[np.searchsorted(keys, by_context(grams, depth))], depth + 1)
+        found = [
+            scores([normalised(x) for x in text_bytes(rows, "text")])
+            for batch in table.combine_chunks().to_batches()
+            for rows in slices(batch, "text")
+        ]
+        return table.drop_columns("block").append_column("score", pa.array(np.concatenate(found)))
+
+    answers = asked.groupBy("part").applyInArrow(answer, "part bigint, block bigint, keys binary, scores binary")
+    schema = StructType([*docs.schema.fields, StructField("score", DoubleType())])
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -193,7 +247,6 @@ def scored(docs: DataFrame, modulus: int = 7, held_out: int = 2) -> DataFrame:
     checkpoint_dir(spark)
     rows = docs.select("doc_id", "text", (id_remainder("doc_id", modulus) == held_out).alias("held_out"))
     training = rows.where(~F.col("held_out"))
-    levels = spark.sparkContext.broadcast(fit(training))
     words = count_words(training).checkpoint()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.where(F.col("n") * MOST_WORDS >= total).toArrow()
@@ -209,7 +262,7 @@ def scored(docs: DataFrame, modulus: int = 7, held_out: int = 2) -> DataFrame:
 
         The word of a document's own row holds a space and so equals no other.
         """
-        scores, known = TextScores(ContextTrees(levels.value).log10, len(levels.value)), common.value
+        known = common.value
         logs = {word: float(np.log10(n + 1)) for word, n in known.items()}
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -230,7 +283,7 @@ def scored(docs: DataFrame, modulus: int = 7, held_out: int = 2) -> DataFrame:
                     times += rare.values()
                     row += 1
                 own = [pa.array(column) for column in zip(*sums, strict=True)]
-                own = [part.column("doc_id"), part.column("held_out"), *own, pa.array(scores([normalised(x) for x in texts]))]
+                own = [part.column("doc_id"), part.column("held_out"), *own, part.column("score")]
                 own = pa.StructArray.from_arrays(own, names=names)
                 found = range(first, row)
                 yield pa.RecordBatch.from_arrays(
@@ -244,7 +297,7 @@ def scored(docs: DataFrame, modulus: int = 7, held_out: int = 2) -> DataFrame:
                 )
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"]
-    found = rows.mapInArrow(run, f"row bigint, word binary, times bigint, doc struct<{facts}>")
+    found = with_scores(rows).mapInArrow(run, f"row bigint, word binary, times bigint, doc struct<{facts}>")
     seen = F.coalesce("n", F.lit(0))
     sums = (
         found.join(words, "word", "left")

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from adlens.llm import (
-    bpe, context_trees, cotraining, credentials, grid_join, jaccard, language, mixing, perplexity, sharding,
+    bpe, context_trees, cotraining, credentials, grams, grid_join, jaccard, language, mixing, perplexity, sharding,
 )
 
 COLUMNS = "doc_id long, text string, source string, lang string, n_tokens int"
@@ -85,11 +85,31 @@ def test_perplexity_counts(docs):
     assert perplexity.repeated_lines(b"x\n\nx\n \ny") == 1
 
 
+def tree_scores(keys: np.ndarray, n: np.ndarray, depth: int, parts: int) -> np.ndarray:
+    cut = [(k, c) for k, c in zip(np.array_split(keys, parts), np.array_split(n, parts), strict=True)]
+    sums = [context_trees.walk(k, c, depth) for k, c in cut]
+    shared = context_trees.Shared([np.concatenate(x) for x in zip(*sums, strict=True)], depth)
+    return np.concatenate([context_trees.walk(k, c, depth, shared) for k, c in cut])
+
+
 def test_context_tree_is_a_distribution(docs):
-    trees = context_trees.ContextTrees(context_trees.fit(docs, 2))
+    texts = [grams.normalised((r.text or "").encode()) for r in docs.collect()]
+    known = np.unique(context_trees.by_context(grams.packed(texts, 3)[0], 2), return_counts=True)
     for context in (b"th", b"zz", b"\n\n"):
-        grams = np.array([context[0] | context[1] << 8 | b << 16 for b in range(256)], np.uint64)
-        assert abs((10 ** trees.log10(grams)).sum() - 1) < 1e-9
+        asked = np.array([context[0] | context[1] << 8 | b << 16 for b in range(256)], np.uint64)
+        asked = np.sort(context_trees.by_context(asked, 2))
+        keys, n = grams.merged([known, (asked, np.zeros(256))])
+        whole = tree_scores(keys, n, 2, 1)
+        assert abs((10 ** whole[np.searchsorted(keys, asked)]).sum() - 1) < 1e-9
+        assert np.allclose(whole, tree_scores(keys, n, 2, 7), atol=1e-9)
+
+
+def test_context_tree_keeps_rare_long_contexts(spark):
+    """Made-up digits that five texts share are learnt from contexts of several bytes, beside 8 MB of other text."""
+    digits = "".join(random.Random(3).choices("0123456789", k=300))
+    texts = ["the stone river walks " * 10_000] * 38 + [digits] * 5
+    found = context_trees.scored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 1)
+    assert min(r.score for r in found.where("doc_id >= 38").collect()) > -0.6 * len(digits)
 
 
 def test_context_tree_rows(docs):
