@@ -38,7 +38,7 @@ from adlens.llm.batches import id_remainder, slices, text_bytes
 from adlens.llm.grams import TextScores, merged, normalised, packed
 from adlens.sources.storage import checkpoint_dir
 
-DEPTH = 5
+DEPTH = 6
 BLOCK_BYTES = 64 << 20
 SAMPLE_BYTES = 4 << 20
 PARTS_PER_BLOCK = 4

@@ -112,6 +112,13 @@ def test_context_tree_keeps_rare_long_contexts(spark):
     assert min(r.score for r in found.where("doc_id >= 38").collect()) > -0.6 * len(digits)
 
 
+def test_context_tree_sees_six_bytes_back(spark):
+    """In this made-up text only the sixth byte before a digit tells which digit it is."""
+    text = "".join(random.Random(5).choices(["baaaaa1", "caaaaa2"], k=3000))
+    row = context_trees.scored(spark.createDataFrame([(1, text)], "doc_id long, text string"), 1).first()
+    assert row.score > -0.4 * 3000
+
+
 def test_context_tree_rows(docs):
     rows = {r.doc_id: r for r in context_trees.scored(docs).collect()}
     assert len(rows) == 126 and rows[202].n_tokens == 1 and rows[204].n_tokens == 3
