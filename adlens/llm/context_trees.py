@@ -39,7 +39,7 @@ from adlens.llm.grams import TextScores, merged, normalised, packed
 from adlens.sources.storage import checkpoint_dir
 
 DEPTH = 6
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 48 << 20
 SAMPLE_BYTES = 4 << 20
 PARTS_PER_BLOCK = 4
 MOST_WORDS = 1 << 20
@@ -167,7 +167,7 @@ def with_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     def ask(table: pa.Table) -> pa.Table:
         """A block's distinct n-grams and their counts in training, by part."""
         found = []
-        for batch in table.combine_chunks().to_batches():
+        for batch in table.to_batches():
             for rows in slices(batch, "text"):
                 texts = [normalised(x) for x in text_bytes(rows, "text")]
                 held = rows.column("held_out").to_pylist()
@@ -215,7 +215,7 @@ def with_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
         scores = TextScores(lambda grams: values[np.searchsorted(keys, by_context(grams, depth))], depth + 1)
         found = [
             scores([normalised(x) for x in text_bytes(rows, "text")])
-            for batch in table.combine_chunks().to_batches()
+            for batch in table.to_batches()
             for rows in slices(batch, "text")
         ]
         return table.drop_columns("block").append_column("score", pa.array(np.concatenate(found)))
