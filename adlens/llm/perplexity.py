@@ -149,7 +149,7 @@ def measures(docs: DataFrame, model: KneserNey, text: str = "text") -> DataFrame
     return with_columns(docs, text, columns, prepare, drop=(text,))
 
 
-def judged(docs: DataFrame, width: float = 3.5) -> DataFrame:
+def judged(docs: DataFrame, width: float = 2.0) -> DataFrame:
     """Every document's id, measures and verdict."""
     rows = measures(docs.select("doc_id", "lang", "text"), fit(docs)).checkpoint()
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -85,6 +85,17 @@ def test_perplexity_counts(docs):
     assert perplexity.repeated_lines(b"x\n\nx\n \ny") == 1
 
 
+def test_perplexity_rejects_joined_fragments(spark):
+    """Made-up texts, and junk made of their words in fragments joined by ' | '."""
+    rng, words = random.Random(1), WORDS["en"].split()
+    rows = [(i, "en", " ".join(rng.choices(words, k=80) + [f"w{i}x{k}" for k in range(20)])) for i in range(120)]
+    for j in range(1, 11):
+        fragments = " | ".join(" ".join(rng.choices(words, k=3)) for _ in range(30))
+        rows.append((1000 + j, "en", fragments + " " + " ".join(f"w{j}y{k}" for k in range(2 * j))))
+    kept = {r.doc_id for r in perplexity.judged(spark.createDataFrame(rows, "doc_id long, lang string, text string")).where("kept").collect()}
+    assert len(kept) >= 108 and max(kept) < 1000
+
+
 def tree_scores(keys: np.ndarray, n: np.ndarray, depth: int, parts: int) -> np.ndarray:
     cut = [(k, c) for k, c in zip(np.array_split(keys, parts), np.array_split(n, parts), strict=True)]
     sums = [context_trees.walk(k, c, depth) for k, c in cut]
