@@ -1,8 +1,8 @@
 """Secret scans: fixed patterns, and probabilistic automata inferred from what they find.
 
-The patterns find assignments, access keys and long hexadecimal values.  A bounded
-sample of the values found is the labelled set from which one automaton per kind
-is inferred with ALERGIA (Carrasco and Oncina, 1994): the strings' prefix tree,
+The patterns find assignments, access keys and long hexadecimal values.  Up to
+``MOST_LABELLED`` distinct values of each kind, from all texts, are the labelled set
+from which one automaton per kind is inferred with ALERGIA (Carrasco and Oncina, 1994): the strings' prefix tree,
 with states merged where a Hoeffding bound finds their continuations alike.
 Every other run of 16 or more key characters with a letter and a digit is scored
 by the automata; a run as likely as the labelled values is a secret too.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.batches import with_columns
+from adlens.sources.storage import checkpoint_dir
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(
@@ -132,19 +134,28 @@ class Automaton:
 
 
 def infer(docs: DataFrame, text: str = "text") -> list[tuple[Automaton, float]]:
-    """An automaton for each kind with labelled values, and the likelihood that 95% of them reach."""
-    marked = docs.where(F.col(text).rlike(r"(?i)passw|secret|token|api_?key|AKIA|[0-9a-f]{32}"))
-    key = F.xxhash64(text)
-    rows = marked.select(text, key.alias("key")).orderBy("key").limit(MOST_LABELLED).toArrow()
-    values: dict[str, set[str]] = {kind: set() for kind in KINDS}
-    for row in rows[text].to_pylist():
-        for kind, _, _, value in by_patterns(row):
-            values[kind].add(value[:64])
+    """An automaton for each kind with labelled values, and the likelihood that 95% of such values reach.
+
+    The fewer the values, the less their lowest likelihoods tell, and the higher the share left below.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {(kind, value[:64]) for row in batch.column(0).to_pylist() for kind, _, _, value in by_patterns(row)}
+            kinds, values = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], names=["kind", "value"])
+
+    checkpoint_dir(docs.sparkSession)
+    marked = docs.where(F.col(text).rlike(r"(?i)passw|secret|token|api_?key|AKIA|[0-9a-f]{32}")).select(text)
+    values = marked.mapInArrow(run, "kind string, value string").distinct().checkpoint()
     found = []
-    for strings in map(sorted, values.values()):
-        if len(strings) >= 20:
+    for kind in KINDS:
+        own = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(MOST_LABELLED)
+        strings = sorted(row.value for row in own.collect())
+        if strings:
             automaton = Automaton(strings)
-            found.append((automaton, float(np.quantile([automaton.likelihood(s) for s in strings], 0.05))))
+            below = (0.05 * len(strings) + 1) / (len(strings) + 1)
+            found.append((automaton, float(np.quantile([automaton.likelihood(s) for s in strings], below))))
     return found
 
 

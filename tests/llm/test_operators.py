@@ -195,6 +195,17 @@ def test_inferred_format_tells_keys_from_words():
     assert least > automaton.likelihood("internationalisation2") + 1
 
 
+def test_few_labelled_values_and_many_copies_still_teach_the_format(spark):
+    """Twelve made-up keys, one of them in 700 equal texts, are enough to find another without a marker."""
+    rng = random.Random(6)
+    keys = ["".join(rng.choices("0123456789abcdef", k=32)) for _ in range(12)]
+    rows = [(f"key {k} end",) for k in keys] + [(f"key {keys[0]} end",)] * 700
+    automata = credentials.infer(spark.createDataFrame(rows, "text string"))
+    asked = spark.createDataFrame([(f"see {keys[3][:15]}7a{keys[5][:12]} there",), ("see internationalisation2 there",)], "text string")
+    found = {r.text: [x["kind"] for x in r.secrets] for r in credentials.scan(asked, automata).collect()}
+    assert list(found.values()) == [["format"], []]
+
+
 def test_grid_join_equals_brute_force(spark):
     rng = np.random.default_rng(0)
     base = rng.normal(size=(60, 8))
