@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.llm import bpe, context_trees, cotraining, credentials, grid_join, jaccard, language, mixing, perplexity, sharding
+from adlens.llm import (
+    bpe, context_trees, cotraining, credentials, divergence, grid_join, jaccard, language, line_dedup, mixing, perplexity, sharding,
+)
 from adlens.sources.tables import read_table
 
 
@@ -64,3 +66,13 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents whose sets of four-word shingles overlap by 85% or more."""
     return jaccard.similar_texts(read_table(spark, root, "documents"), 4, 85)
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's lines that no earlier document holds, as counts and a digest."""
+    return line_dedup.dropped_line_counts(read_table(spark, root, "documents"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ in their use of words."""
+    return divergence.divergence(read_table(spark, root, "documents"))
