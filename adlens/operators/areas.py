@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from adlens import schema
 from adlens.functions.geo import coordinate, in_box, with_geohash
 from adlens.functions.text import split_all
+from adlens.functions.times import event_time, micros
+from adlens.operators.as_of import latest_fact
 from adlens.sources import geocode
 
 CELL_LENGTH = 8
+DAY = 86_400_000_000
 
 
 def with_cell(log: DataFrame, box: dict | None = None) -> DataFrame:
@@ -86,3 +89,12 @@ def refresh_area_table(log: DataFrame, area_cache: DataFrame, responses: DataFra
 def area_lookup(log: DataFrame, area_table: DataFrame) -> DataFrame:
     """In-box events with their cell and the cell's areas (null when none)."""
     return in_box_events(log).join(area_table, "cell", "left")
+
+
+def areas_at_event_time(log: DataFrame, responses: DataFrame) -> DataFrame:
+    """(sessionid, cell, response_id, areas) of every in-box event: the areas that the
+    latest answer before the event gave for its cell; null where there was none yet."""
+    events = in_box_events(log).select("sessionid", "cell", micros(event_time()).alias("at")).dropDuplicates(["sessionid"])
+    answers = geocode.business_areas(responses, "fetched_at").where(F.size("areas") > 0)
+    facts = answers.select("cell", micros(F.col("fetched_at")).alias("at"), "response_id", "areas")
+    return latest_fact(events, facts, ["cell"], DAY, "answer").select("sessionid", "cell", "answer.response_id", "answer.areas")

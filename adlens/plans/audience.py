@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import audience, restatement
+from adlens.operators import audience, conversions, restatement, visits
 from adlens.plans.inputs import ad_log
 from adlens.plans.profiles import user_profiles
 from adlens.sources import sinks
@@ -34,3 +34,18 @@ def late_report_restatement(spark: SparkSession, root: str, store_path: str | No
     report = restatement.restated_days(ad_log(spark, root), batch)
     sinks.replace_day_partition(report, store_path or scratch_path(spark, "daily-region-reports"))
     return report
+
+
+def conversion_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Which ad orders deserve credit for the clicks along people's paths."""
+    return conversions.conversion_credit(ad_log(spark, root))
+
+
+def visit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """How long people stay, and what they see and click in one visit."""
+    return visits.visits(ad_log(spark, root))
+
+
+def click_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Devices that click abnormally often within five minutes."""
+    return visits.click_bursts(ad_log(spark, root))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import poi
+from adlens.operators import areas, poi
 from adlens.plans import sql_parts as S
+from adlens.plans.inputs import ad_log
 from adlens.sources import geocode
 from adlens.sources.tables import read_table
 
@@ -38,6 +39,11 @@ def poi_type_totals(spark: SparkSession, root: str) -> DataFrame:
     return poi.type_counts(poi_flatten(spark, root), by=[])
 
 
+def area_at_event_time(spark: SparkSession, root: str) -> DataFrame:
+    """The business areas of each event's place as they were known at that time."""
+    return areas.areas_at_event_time(ad_log(spark, root), _responses(spark, root))
+
+
 # Plain-SQL statements of the geocoder jobs (see adlens.plans.sql_parts).
 _KEPT = S.RESPONSE_AREAS.replace("list_filter(", "body, list_filter(", 1)
 _POIS = f"""

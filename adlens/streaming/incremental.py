@@ -56,9 +56,18 @@ def start(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start a stream that writes ``summarise(batch)`` for every micro-batch."""
-    writer = lines.writeStream.foreachBatch(_partial_writer(out_path, summarise)).option(
-        "checkpointLocation", checkpoint_path
-    )
+    return start_batches(lines, _partial_writer(out_path, summarise), checkpoint_path, available_now, processing_time)
+
+
+def start_batches(
+    lines: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    checkpoint_path: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start a stream that calls ``write(batch, batch id)`` for every micro-batch."""
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
