@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import areas, poi
+from adlens.operators import areas, nearest, poi
 from adlens.plans import sql_parts as S
-from adlens.plans.inputs import ad_log
+from adlens.plans.inputs import ad_log, area_table
 from adlens.sources import geocode
 from adlens.sources.tables import read_table
 
@@ -44,6 +44,12 @@ def area_at_event_time(spark: SparkSession, root: str) -> DataFrame:
     return areas.areas_at_event_time(ad_log(spark, root), _responses(spark, root))
 
 
+def nearest_area(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest place with known areas for places with events but without areas."""
+    log = ad_log(spark, root)
+    return nearest.nearest_areas(log, area_table(spark, root, log))
+
+
 # Plain-SQL statements of the geocoder jobs (see adlens.plans.sql_parts).
 _KEPT = S.RESPONSE_AREAS.replace("list_filter(", "body, list_filter(", 1)
 _POIS = f"""

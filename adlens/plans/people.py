@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import people
+from adlens.operators import circles, people
 from adlens.plans import sql_parts as S
 from adlens.sources.tables import read_table
 
@@ -27,6 +27,16 @@ def distinct_groups(spark: SparkSession, root: str) -> DataFrame:
     return people.distinct_groups(persons, people.people_components(persons, links))
 
 
+def people_cores(spark: SparkSession, root: str) -> DataFrame:
+    """How deep in the network each person sits."""
+    return circles.cores(*_inputs(spark, root))
+
+
+def people_triangles(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each person's contacts know each other."""
+    return circles.triangles(*_inputs(spark, root))
+
+
 # Plain-SQL statements of the people-graph jobs (see adlens.plans.sql_parts).
 _EDGES = "SELECT src, dst FROM people_links UNION ALL SELECT id, id FROM people"
 PEOPLE_COMPONENTS_SQL = S.components(_EDGES)
