@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adlens.operators import audience, conversions, restatement, visits
+from adlens.operators import audience, conversions, overlap, restatement, visits
 from adlens.plans.inputs import ad_log
 from adlens.plans.profiles import user_profiles
 from adlens.sources import sinks
@@ -49,3 +52,23 @@ def visit_sessions(spark: SparkSession, root: str) -> DataFrame:
 def click_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Devices that click abnormally often within five minutes."""
     return visits.click_bursts(ad_log(spark, root))
+
+
+def audience_overlap(
+    spark: SparkSession,
+    root: str,
+    ranges: tuple[tuple[str, str], ...] = (("2024-03-01", "2024-03-03"), ("2024-03-02", "2024-03-07")),
+    store_path: str | None = None,
+) -> DataFrame:
+    """How many people two ad orders both reach, for each range of days.
+
+    The daily summaries are stored by day; the ranges are answered from them alone.
+    """
+    path = store_path or scratch_path(spark, "daily-audiences")
+    overlap.daily_audiences(ad_log(spark, root)).write.partitionBy("day").parquet(path)
+    stored = spark.read.schema("adorderid int, sketch binary, listed array<bigint>, day string").parquet(path)
+    answers = [
+        overlap.overlap(stored, first, last).select(F.lit(first).alias("first_day"), F.lit(last).alias("last_day"), "*")
+        for first, last in ranges
+    ]
+    return reduce(DataFrame.unionByName, answers)
