@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import kpi
 from adlens.operators.reports import MEASURE_INPUTS
+from adlens.sources.storage import checkpoint_dir
 
 KEYS = ["day", "provincename", "cityname"]
 
@@ -21,20 +22,19 @@ def restated_days(stored: DataFrame, batch: DataFrame, order: str = "line_id") -
     """The strict region report of every day with an event that only ``batch`` holds.
 
     Events with the same ``sessionid`` count once: the stored row, else the
-    batch's first by ``order``.  Each row also counts its new events.
+    batch's first by ``order``.  Each row also counts its new events.  The stored log is
+    searched for the batch's ids, and only the days with new events are read whole.
     """
+    checkpoint_dir(stored.sparkSession)
     facts = ["requestdate", "provincename", "cityname", *MEASURE_INPUTS]
-    place = F.lit(None).cast("bigint")
-    rows = stored.select("sessionid", F.struct(F.lit(False).alias("new"), place.alias("place"), *facts).alias("event"))
-    late = batch.select(
-        "sessionid", F.struct(F.lit(True).alias("new"), F.col(order).cast("bigint").alias("place"), *facts).alias("event")
-    )
-    events = rows.unionByName(late).groupBy("sessionid").agg(F.min("event").alias("event")).select("event.*")
-    report = (
+    first = batch.groupBy("sessionid").agg(F.min_by(F.struct(*facts), order).alias("event"))
+    new = first.join(stored.select("sessionid"), "sessionid", "left_anti").select("event.*", F.lit(True).alias("new")).checkpoint()
+    days = new.select(event_day().alias("_day")).distinct()
+    known = stored.join(days, event_day().eqNullSafe(F.col("_day")), "left_semi").select("sessionid", *facts).dropDuplicates(["sessionid"])
+    events = new.unionByName(known.select(*facts, F.lit(False).alias("new")))
+    return (
         events.groupBy(event_day().alias("day"), "provincename", "cityname")
         .agg(*kpi.measure_aggregates("strict"), F.count_if("new").alias("new_events"))
         .select(*KEYS, *kpi.MEASURES, *kpi.rate_columns(), "new_events")
         .checkpoint()
     )
-    days = report.where("new_events > 0").select(F.col("day").alias("_day")).distinct()
-    return report.join(days, F.col("day").eqNullSafe(F.col("_day")), "left_semi")
