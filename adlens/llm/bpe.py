@@ -2,7 +2,9 @@
 
 Long texts are encoded in pieces.  A piece ends only between a visible
 character and a space or line feed, where the split pattern always starts a new
-match, so the ids equal those of the whole text.
+match, so the ids equal those of the whole text.  The pattern takes a run of white
+space as one match, but for its last character before a word; long runs are
+encoded as that match, since the pattern's search would run out of memory on them.
 
 Defined cases: a null or empty text gives no ids and decodes to no bytes;
 repeated rows are encoded alike; an empty table gives an empty result.
@@ -26,6 +28,8 @@ SPLIT_PATTERN = (
 )
 SAFE_END = re.compile(r"\S(?=[ \n])")
 PIECE_CHARS = 100_000
+#: White space as the split pattern means it; Python's own class also holds the separators 1C to 1F.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def load_encoding(rank_file: bytes) -> tiktoken.Encoding:
@@ -44,6 +48,17 @@ def pieces(text: str, size: int = PIECE_CHARS) -> list[str]:
     return [*found, text[start:]]
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[np.ndarray]:
+    """The ids of a whole text, piece by piece."""
+    found, start = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        found += [encoding.encode_to_numpy(piece) for piece in pieces(text[start : space.start()])]
+        found.append(np.array(encoding._encode_single_piece(text[space.start() : end]), np.uint32))
+        start = end
+    return found + [encoding.encode_to_numpy(piece) for piece in pieces(text[start:])]
+
+
 def encode(
     docs: DataFrame, rank_path: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None
 ) -> DataFrame:
@@ -60,7 +75,7 @@ def encode(
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             found, ends, back = [np.empty(0, np.uint32)], [0], []
             for value in batch.column(text).to_pylist():
-                rows = [encoding.encode_to_numpy(piece) for piece in pieces(value or "")]
+                rows = token_ids(encoding, value or "")
                 found += rows
                 ends.append(ends[-1] + sum(map(len, rows)))
                 if decoded:

@@ -141,7 +141,7 @@ def infer(docs: DataFrame, text: str = "text") -> list[tuple[Automaton, float]]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {(kind, value[:64]) for row in batch.column(0).to_pylist() for kind, _, _, value in by_patterns(row)}
+            found = {(kind, value) for row in batch.column(0).to_pylist() for kind, _, _, value in by_patterns(row)}
             kinds, values = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], names=["kind", "value"])
 

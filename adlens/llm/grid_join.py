@@ -19,6 +19,7 @@ count as rows of their own.  An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -124,21 +125,8 @@ def grid_blocks(vectors: DataFrame, size: int, width: float) -> DataFrame:
     )
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
-    """Per vector its number of links, component and whether it is the one kept."""
-    checkpoint_dir(vectors.sparkSession)
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = (F.size("embedding") > 0) & finite & F.exists("embedding", lambda x: x != 0)
-    classes = (
-        rows.where(F.coalesce(usable, F.lit(False)))
-        .groupBy("embedding")
-        .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
-        .checkpoint()
-    )
-    common = classes.groupBy(F.size("embedding").alias("size")).agg(F.sum("copies").alias("n"))
-    common = common.orderBy(F.desc("n"), "size").first()
-    size = common["size"] if common else 1
+def links_of_size(classes: DataFrame, size: int, least: float) -> DataFrame:
+    """(rep, other, links) for the classes of equal vectors with ``size`` components."""
     blocks = grid_blocks(classes.where(F.size("embedding") == size), size, float(np.sqrt(2 - 2 * least))).checkpoint()
 
     # Blocks meet on the first axis; the other axes then rule pairs out.
@@ -183,10 +171,29 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
             [pa.array(ids[linked]), pa.array(ids[found[linked]]), pa.array(counts[linked])], names=["rep", "other", "links"]
         )
 
-    met = (
+    return (
         pairs.join(left, "a").join(right, "b").select("left", "right")
         .mapInArrow(compare, "rep bigint, other bigint, links bigint").checkpoint()
     )
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
+    """Per vector its number of links, component and whether it is the one kept.
+
+    Vectors of different lengths link with nothing of each other; each length is joined on its own.
+    """
+    checkpoint_dir(vectors.sparkSession)
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = (F.size("embedding") > 0) & finite & F.exists("embedding", lambda x: x != 0)
+    classes = (
+        rows.where(F.coalesce(usable, F.lit(False)))
+        .groupBy("embedding")
+        .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
+        .checkpoint()
+    )
+    sizes = [row[0] for row in classes.select(F.size("embedding")).distinct().orderBy(F.size("embedding")).collect()]
+    met = reduce(DataFrame.unionByName, [links_of_size(classes, size, least) for size in sizes or [1]])
     links = met.groupBy("rep").agg(F.sum("links").alias("links"))
     parts = connected_components(met.select(F.col("rep").alias("src"), F.col("other").alias("dst")))
     known = (

@@ -228,3 +228,24 @@ def test_empty_tables(spark):
         grid_join.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")),
     ):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("space", [" ", "\t", "\n", " \n"])
+@pytest.mark.parametrize("end", ["", "word", "9"])
+def test_bpe_takes_long_white_space_as_one_match(space, end):
+    with open(rank_path(), "rb") as file:
+        encoding = bpe.load_encoding(file.read())
+    short = "a  b" + space * 12_000 + end
+    assert np.concatenate(bpe.token_ids(encoding, short)).tolist() == encoding.encode_ordinary(short)
+    text = "a" + space * 2_000_000 + end
+    assert encoding.decode_bytes(np.concatenate(bpe.token_ids(encoding, text)).tolist()) == text.encode()
+
+
+def test_vectors_of_every_length_are_joined(spark):
+    rng = np.random.default_rng(1)
+    data = []
+    for size in (3, 8, 6):
+        base = rng.normal(size=size)
+        data += [(len(data) + k, [float(x) for x in base * (k + 1) + 0.01 * k]) for k in range(2)]
+    found = grid_join.near_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(i, 1, i - i % 2) for i in range(6)]
