@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from adlens.sources.storage import checkpoint_dir
 
 RANGES = 4096
+#: Sources whose plan is sent to every task; more than that meet their rows in a shuffle.
+MOST_SENT = 100_000
 NOISE = "#*$%&|<>"
 
 
@@ -76,13 +78,6 @@ def weighted_targets(
     )
 
 
-def epoch_targets(sizes: DataFrame, epochs: tuple[float, ...]) -> DataFrame:
-    """``sizes`` with targets that repeat each source as often as ``epochs`` says in turn."""
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    times = F.element_at(F.array(*[F.lit(float(e)) for e in epochs]), (turn % len(epochs) + 1).cast("int"))
-    return sizes.select("source", "source_size", (F.col("source_size") * times).alias("target"))
-
-
 def source_sizes(rows: DataFrame) -> DataFrame:
     return rows.groupBy("source").agg(F.sum("size").alias("source_size"))
 
@@ -128,6 +123,9 @@ def selection(rows: DataFrame, targets: DataFrame) -> DataFrame:
 def take(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """``rows`` with their source's size and target and how often each is taken."""
     again = (F.col("key") >= F.col("lowest")).cast("int")
+    chosen = chosen.checkpoint()
+    if chosen.count() <= MOST_SENT:
+        chosen = F.broadcast(chosen)
     return (
         rows.alias("d")
         .join(chosen.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
@@ -149,15 +147,16 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: floa
     )
 
 
-def repeated(docs: DataFrame, epochs: tuple[float, ...]) -> DataFrame:
+def repeated(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5) -> DataFrame:
     """``docs``, each row as often as the mixture takes it, with unchanged columns.
 
-    Sources in code-point order repeat as often as ``epochs`` says in turn.
+    Every row stays at least once; sources whose weight asks for more are repeated.
     """
     checkpoint_dir(docs.sparkSession)
     rows = sampling_rows(docs).checkpoint()
-    chosen = selection(rows, epoch_targets(source_sizes(rows), epochs))
+    targets = weighted_targets(source_sizes(rows), weights, share)
+    chosen = selection(rows, targets.withColumn("target", F.greatest("target", F.col("source_size").cast("double"))))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     taken = take(docs.select(row, "source", sampling_key().alias("key")), chosen)
-    times = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy")
+    times = F.explode(F.array_repeat(F.lit(0), F.greatest("copies", F.lit(1)).cast("int"))).alias("copy")
     return taken.select("row", times).select("row.*")
