@@ -39,7 +39,7 @@ from adlens.llm.grams import TextScores, merged, normalised, packed
 from adlens.sources.storage import checkpoint_dir
 
 DEPTH = 6
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 32 << 20
 SAMPLE_BYTES = 4 << 20
 PARTS_PER_BLOCK = 4
 MOST_WORDS = 1 << 20
@@ -209,6 +209,8 @@ def with_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
         return table.select(["part", "block", "keys"]).append_column("scores", pa.array(found, pa.binary()))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        # A task that runs again gets its rows in another order; they leave in the same one.
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         answers = answers.sort_by("part")
         keys = np.concatenate([unpack(x) for x in answers["keys"].to_pylist()])
         values = np.concatenate([np.frombuffer(x) for x in answers["scores"].to_pylist()])
