@@ -18,7 +18,7 @@ with equal shingle sets are searched as one.
 
 Defined cases: a null text, or one without words, has an empty set, links with
 nothing and is its own component; a text with fewer words than a shingle has them
-all as its only shingle; repeated ids share a component.  Shingles are compared by
+all as its only shingle; repeated ids share a component; rows without an id link like others.  Shingles are compared by
 64-bit hashes.
 """
 
@@ -30,10 +30,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.batches import slices, text_bytes
+from adlens.llm.links import starred_links
 from adlens.operators.graph import connected_components
 from adlens.sources.storage import checkpoint_dir
 
@@ -43,6 +44,11 @@ PART_BYTES = 24 << 20
 MOST_POSTINGS = 1 << 20
 
 
+def row_key() -> Column:
+    """Tells rows apart by id and text, since ids may be missing or repeat."""
+    return F.xxhash64("doc_id", "text").alias("row")
+
+
 def word_hashes(texts: list[bytes]) -> Iterator[np.ndarray]:
     """Hashes of each text's words, ASCII letters in lower case."""
     known: dict[bytes, int] = {}
@@ -92,21 +98,22 @@ def shingle_facts(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
                 rest = pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())
                 size = pa.array(map(len, sets), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), size, pa.array(keys, pa.int64()), part.column("n_bytes"), *rest], names=names
+                    [part.column("doc_id"), part.column("row"), size, pa.array(keys, pa.int64()), part.column("n_bytes"), *rest],
+                    names=names,
                 )
         if counts.any():
             chunks = [x.astype(np.uint32).tobytes() for x in np.split(counts, COUNTERS // CHUNK)]
-            empty = [pa.nulls(len(chunks), pa.int64())] * 4
+            empty = [pa.nulls(len(chunks), pa.int64())] * 5
             yield pa.RecordBatch.from_arrays([*empty, pa.array(range(len(chunks)), pa.int32()), pa.array(chunks)], names=names)
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(np.frombuffer(x, np.uint32).astype(np.int64) for b in batches for x in b.column("counts").to_pylist())
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], names=["chunk", "total"])
 
-    names = ["doc_id", "n_shingles", "set_key", "n_bytes", "chunk", "counts"]
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.octet_length("text").cast("long").alias("n_bytes"))
+    names = ["doc_id", "row", "n_shingles", "set_key", "n_bytes", "chunk", "counts"]
+    rows = docs.select(F.col("doc_id").cast("long"), "text", row_key(), F.octet_length("text").cast("long").alias("n_bytes"))
     rows = rows.mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, set_key bigint, n_bytes bigint, chunk int, counts binary"
+        run, "doc_id bigint, row bigint, n_shingles bigint, set_key bigint, n_bytes bigint, chunk int, counts binary"
     ).checkpoint()
     sums = rows.where("chunk is not null").select("chunk", "counts").groupBy("chunk")
     sums = sums.applyInArrow(add, "chunk int, total binary").orderBy("chunk").toArrow()
@@ -248,10 +255,10 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     checkpoint_dir(docs.sparkSession)
     facts, counts = shingle_facts(docs, width)
     near = shared_prefixes(docs, counts, width, percent)
-    groups = connected_components(near).select(F.col("id").alias("set_key"), F.col("component").alias("group"))
+    groups = connected_components(starred_links(near)).select(F.col("id").alias("set_key"), F.col("component").alias("group"))
 
     # One document of each set brings its text.
-    first = F.min_by(F.struct("doc_id", "n_bytes", "n_shingles"), "doc_id").alias("d")
+    first = F.min(F.struct("row", "n_bytes", "n_shingles")).alias("d")
     members = facts.where("n_shingles > 0").groupBy("set_key").agg(first)
     members = members.join(groups, "set_key").select("set_key", "group", "d.*")
     # Sizes of similar sets are at most one step apart, so each set and the next smaller ones meet in a band.
@@ -262,14 +269,14 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     parts = members.groupBy("group", "band").agg(F.ceil(F.sum("n_bytes") / PART_BYTES).alias("parts"))
     own = F.pmod(F.xxhash64("set_key"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
-    members = members.join(parts, ["group", "band"]).select("set_key", "group", "band", "doc_id", "parts", own.alias("own"), other)
+    members = members.join(parts, ["group", "band"]).select("set_key", "group", "band", "row", "parts", own.alias("own"), other)
     # Two different parts meet once; a part alone is searched as part of each such pair.
     members = members.where("parts = 1 or own != other").select(
-        "set_key", "group", "band", "doc_id", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")
+        "set_key", "group", "band", "row", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")
     )
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id").drop("doc_id")
+    texts = docs.select(row_key(), "text").join(members, "row").drop("row")
     links = search(texts, width, percent).checkpoint()
-    classes = connected_components(links).withColumnRenamed("id", "set_key")
+    classes = connected_components(starred_links(links)).withColumnRenamed("id", "set_key")
     joined = facts.join(classes, "set_key", "left").select(
         "doc_id",
         "n_shingles",
