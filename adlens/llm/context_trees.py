@@ -9,7 +9,7 @@ estimate and the product of its longer contexts have earned on the corpus.
 The tree keeps every context of the training texts.  Texts are dealt into blocks
 of about ``BLOCK_BYTES``, and the blocks' distinct n-grams into parts, sorted by
 context from its newest byte back.  So each part holds whole subtrees, except for
-the contexts of its first and last n-gram, which are summed up over the parts.
+the contexts of its first and last n-gram, which Spark sums up over the parts.
 Each part then sends every block the probabilities of the n-grams it asked for.
 
 The word baseline is a smoothed unigram model.  Words that make up at least one
@@ -18,14 +18,16 @@ are joined to their counts.
 
 Defined cases: a null or empty text is a lone end token; without training texts
 every decision has probability 1/2; equal texts get equal scores; repeated rows
-stay separate rows.
+stay separate rows.  ``bits_per_byte`` is the code length per byte of the normalised text.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from adlens.llm.batches import id_remainder, slices, text_bytes
-from adlens.llm.grams import TextScores, merged, normalised, packed
+from adlens.llm.grams import TextScores, distinct, merged, normalised, packed
 from adlens.sources.storage import checkpoint_dir
 
 DEPTH = 6
@@ -76,27 +78,49 @@ def shorter(nodes: np.ndarray) -> np.ndarray:
     return ((nodes >> 16) << 8) | (nodes & 255)
 
 
+@dataclass
 class Shared:
-    """Nodes whose n-grams lie in several parts, with the sums over all parts.
+    """Nodes whose n-grams lie in several parts, with what all parts together make of them.
 
     An id is a node's depth above its context's bytes and eight bits that hold a
-    leading 1 and the decisions already taken.
+    leading 1 and the decisions already taken.  ``ids`` are in order; ``ones`` are the
+    nodes' own estimates, ``weights`` how much these count against longer contexts.
     """
 
-    def __init__(self, sums: np.ndarray, depth: int):
-        self.ids, place = np.unique(sums[0].astype(np.int64), return_inverse=True)
-        zeros, ones, below = (np.bincount(place, x, len(self.ids)).astype(float) for x in sums[1:])
-        self.ones = (ones + 0.5) / (zeros + ones + 1)
-        self.weights = np.ones(len(self.ids))
-        own = block_log(zeros, ones)
-        for d in range(depth, -1, -1):
-            at = np.flatnonzero(self.ids >> 56 == d)
-            total = own[at]
-            if d < depth:
-                total, self.weights[at] = mixed(own[at], below[at])
-            if d:
-                above = shorter(self.ids[at] & ((1 << 56) - 1)) | ((d - 1) << 56)
-                np.add.at(below, np.searchsorted(self.ids, above), total)
+    ids: np.ndarray
+    ones: np.ndarray
+    weights: np.ndarray
+
+
+def shared_nodes(edges: DataFrame, depth: int) -> DataFrame:
+    """(id, ones, weight) of the nodes in ``edges`` (id, zeros, ones, below), summed over all parts.
+
+    The longest contexts come first, as each node adds to the one above it.
+    """
+
+    def weigh(d: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids, zeros, ones, below = (column.to_numpy() for column in batch.columns)
+                total, weights = block_log(zeros, ones), np.ones(len(ids))
+                if d < depth:
+                    total, weights = mixed(total, below)
+                above = shorter(ids & ((1 << 56) - 1)) | (max(d - 1, 0) << 56)
+                found = ids, (ones + 0.5) / (zeros + ones + 1), weights, above, total
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), names=["id", "ones", "weight", "above", "total"])
+
+        return run
+
+    levels, left = [], edges.select("id", "zeros", "ones", "below")
+    passed = left.limit(0)
+    for d in range(depth, -1, -1):
+        rows = left.where(F.shiftright("id", 56) == d).unionByName(passed)
+        sums = rows.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")])
+        level = sums.mapInArrow(weigh(d), "id bigint, ones double, weight double, above bigint, total double").checkpoint()
+        none = F.lit(0.0)
+        passed = level.select(F.col("above").alias("id"), none.alias("zeros"), none.alias("ones"), F.col("total").alias("below"))
+        levels.append(level.select("id", "ones", "weight"))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def walk(keys: np.ndarray, n: np.ndarray, depth: int, shared: Shared | None = None) -> np.ndarray:
@@ -107,7 +131,7 @@ def walk(keys: np.ndarray, n: np.ndarray, depth: int, shared: Shared | None = No
     scores, sums = np.zeros(len(keys)), []
     for k in range(8):
         bit = (keys >> (7 - k)) & 1
-        nodes, place = np.unique((keys >> 8 << 8) | ((keys & 255 | 256) >> (8 - k)), return_inverse=True)
+        nodes, place = distinct((keys >> 8 << 8) | ((keys & 255 | 256) >> (8 - k)))
         zeros, ones = (np.bincount(place, n * (bit == b), len(nodes)) for b in (0, 1))
         below, path, p = np.zeros(len(nodes)), place, np.zeros(len(keys))
         for d in range(depth, -1, -1):
@@ -127,7 +151,7 @@ def walk(keys: np.ndarray, n: np.ndarray, depth: int, shared: Shared | None = No
                 p = weights[path] * own[path] + (1 - weights[path]) * p
             if d:
                 total[edge] = 0
-                nodes, up = np.unique(shorter(nodes), return_inverse=True)
+                nodes, up = distinct(shorter(nodes))
                 zeros, ones, below = (np.bincount(up, x, len(nodes)) for x in (zeros, ones, total))
                 path = up[path]
         if shared is not None:
@@ -156,8 +180,7 @@ def bounds(docs: DataFrame, size: int, parts: int, depth: int) -> np.ndarray:
 
 
 def with_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """``docs`` (doc_id, text, held_out) with the ``score`` of each text by the tree of those not held out."""
-    spark = docs.sparkSession
+    """``docs`` (doc_id, text, held_out) with each text's ``score`` by the tree of those not held out, and its ``bits_per_byte``."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // BLOCK_BYTES + 1
     cuts = bounds(docs, size, blocks * PARTS_PER_BLOCK, depth)
@@ -196,15 +219,17 @@ def with_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
 
     def sum_up(table: pa.Table) -> pa.Table:
         _, keys, n = gathered(table)
-        return pa.table(dict(zip(("id", "zeros", "ones", "below"), walk(keys, n, depth), strict=True)))
+        sums = pa.table(dict(zip(("id", "zeros", "ones", "below"), walk(keys, n, depth), strict=True)))
+        return sums.add_column(0, "part", pa.repeat(table["part"][0], len(sums)))
 
     asked = dealt.groupBy("block").applyInArrow(ask, "part bigint, block bigint, keys binary, n binary").checkpoint()
-    sums = asked.groupBy("part").applyInArrow(sum_up, "id bigint, zeros double, ones double, below double").toArrow()
-    shared = spark.sparkContext.broadcast(Shared([sums[c].to_numpy() for c in sums.column_names], depth))
+    edges = asked.groupBy("part").applyInArrow(sum_up, "part bigint, id bigint, zeros double, ones double, below double").checkpoint()
+    shared = edges.select("part", "id").join(shared_nodes(edges, depth), "id")
 
-    def answer(table: pa.Table) -> pa.Table:
+    def answer(table: pa.Table, nodes: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("id")
         asked, keys, n = gathered(table)
-        scores = walk(keys, n, depth, shared.value)
+        scores = walk(keys, n, depth, Shared(*(nodes[c].to_numpy() for c in ("id", "ones", "weight")))).astype(np.float32)
         found = [scores[np.searchsorted(keys, x)].tobytes() for x in asked]
         return table.select(["part", "block", "keys"]).append_column("scores", pa.array(found, pa.binary()))
 
@@ -212,18 +237,22 @@ def with_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
         # A task that runs again gets its rows in another order; they leave in the same one.
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         answers = answers.sort_by("part")
-        keys = np.concatenate([unpack(x) for x in answers["keys"].to_pylist()])
-        values = np.concatenate([np.frombuffer(x) for x in answers["scores"].to_pylist()])
+        keys = np.concatenate([unpack(x.as_py()) for x in answers["keys"]])
+        values = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in answers["scores"]])
         scores = TextScores(lambda grams: values[np.searchsorted(keys, by_context(grams, depth))], depth + 1)
-        found = [
-            scores([normalised(x) for x in text_bytes(rows, "text")])
-            for batch in table.to_batches()
-            for rows in slices(batch, "text")
-        ]
-        return table.drop_columns("block").append_column("score", pa.array(np.concatenate(found)))
-
-    answers = asked.groupBy("part").applyInArrow(answer, "part bigint, block bigint, keys binary, scores binary")
-    schema = StructType([*docs.schema.fields, StructField("score", DoubleType())])
+        found, sizes = [], []
+        for batch in table.to_batches():
+            for rows in slices(batch, "text"):
+                texts = [normalised(x) for x in text_bytes(rows, "text")]
+                found.append(scores(texts))
+                sizes += map(len, texts)
+        found = np.concatenate(found)
+        bits = -found * np.log2(10) / np.array(sizes)
+        return table.drop_columns("block").append_column("score", pa.array(found)).append_column("bits_per_byte", pa.array(bits))
+
+    answers = asked.groupBy("part").cogroup(shared.groupBy("part"))
+    answers = answers.applyInArrow(answer, "part bigint, block bigint, keys binary, scores binary")
+    schema = StructType([*docs.schema.fields, *[StructField(c, DoubleType()) for c in ("score", "bits_per_byte")]])
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
@@ -257,7 +286,7 @@ def scored(docs: DataFrame, modulus: int = 7, held_out: int = 2) -> DataFrame:
     )
 
     facts = rows.schema["doc_id"].dataType.simpleString()
-    facts = f"doc_id {facts}, held_out boolean, n_tokens bigint, n_known bigint, base double, score double"
+    facts = f"doc_id {facts}, held_out boolean, n_tokens bigint, n_known bigint, base double, score double, bits_per_byte double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with each document's facts, and one for each of its distinct words that isn't common.
@@ -285,7 +314,7 @@ def scored(docs: DataFrame, modulus: int = 7, held_out: int = 2) -> DataFrame:
                     times += rare.values()
                     row += 1
                 own = [pa.array(column) for column in zip(*sums, strict=True)]
-                own = [part.column("doc_id"), part.column("held_out"), *own, part.column("score")]
+                own = [part.column("doc_id"), part.column("held_out"), *own, part.column("score"), part.column("bits_per_byte")]
                 own = pa.StructArray.from_arrays(own, names=names)
                 found = range(first, row)
                 yield pa.RecordBatch.from_arrays(
@@ -298,7 +327,7 @@ def scored(docs: DataFrame, modulus: int = 7, held_out: int = 2) -> DataFrame:
                     names=["row", "word", "times", "doc"],
                 )
 
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"]
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "bits_per_byte"]
     found = with_scores(rows).mapInArrow(run, f"row bigint, word binary, times bigint, doc struct<{facts}>")
     seen = F.coalesce("n", F.lit(0))
     sums = (
@@ -319,4 +348,5 @@ def scored(docs: DataFrame, modulus: int = 7, held_out: int = 2) -> DataFrame:
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.col("rare_base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
         "score",
+        "bits_per_byte",
     )

@@ -35,9 +35,20 @@ def packed(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return windows[inside], starts
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and the place of each value among them; fast where values come in sorted runs."""
+    order = np.argsort(values, kind="stable")
+    values = values[order]
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    place = np.empty(len(values), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return values[new], place
+
+
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order and the sums of their counts."""
-    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    keys, place = distinct(np.concatenate([k for k, _ in parts]))
     return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
 
 

@@ -5,11 +5,14 @@ All texts, credentials and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adlens.llm import (
@@ -96,23 +99,82 @@ def test_perplexity_rejects_joined_fragments(spark):
     assert len(kept) >= 108 and max(kept) < 1000
 
 
-def tree_scores(keys: np.ndarray, n: np.ndarray, depth: int, parts: int) -> np.ndarray:
+def tree_scores(spark, keys: np.ndarray, n: np.ndarray, depth: int, parts: int) -> np.ndarray:
     cut = [(k, c) for k, c in zip(np.array_split(keys, parts), np.array_split(n, parts), strict=True)]
-    sums = [context_trees.walk(k, c, depth) for k, c in cut]
-    shared = context_trees.Shared([np.concatenate(x) for x in zip(*sums, strict=True)], depth)
+    sums = [np.concatenate(x) for x in zip(*[context_trees.walk(k, c, depth) for k, c in cut], strict=True)]
+    rows = spark.createDataFrame(pa.table(dict(zip(("id", "zeros", "ones", "below"), sums, strict=True))))
+    nodes = context_trees.shared_nodes(rows, depth).toArrow().sort_by("id")
+    shared = context_trees.Shared(*(nodes[c].to_numpy() for c in ("id", "ones", "weight")))
     return np.concatenate([context_trees.walk(k, c, depth, shared) for k, c in cut])
 
 
-def test_context_tree_is_a_distribution(docs):
+def test_context_tree_is_a_distribution(spark, docs):
     texts = [grams.normalised((r.text or "").encode()) for r in docs.collect()]
     known = np.unique(context_trees.by_context(grams.packed(texts, 3)[0], 2), return_counts=True)
-    for context in (b"th", b"zz", b"\n\n"):
-        asked = np.array([context[0] | context[1] << 8 | b << 16 for b in range(256)], np.uint64)
-        asked = np.sort(context_trees.by_context(asked, 2))
-        keys, n = grams.merged([known, (asked, np.zeros(256))])
-        whole = tree_scores(keys, n, 2, 1)
-        assert abs((10 ** whole[np.searchsorted(keys, asked)]).sum() - 1) < 1e-9
-        assert np.allclose(whole, tree_scores(keys, n, 2, 7), atol=1e-9)
+    asked = [c[0] | c[1] << 8 | b << 16 for c in (b"th", b"zz", b"\n\n") for b in range(256)]
+    asked = context_trees.by_context(np.array(asked, np.uint64), 2)
+    keys, n = grams.merged([known, (asked, np.zeros(len(asked)))])
+    whole = tree_scores(spark, keys, n, 2, 1)
+    assert np.allclose((10 ** whole[np.searchsorted(keys, asked)]).reshape(3, 256).sum(axis=1), 1, atol=1e-9)
+    assert np.allclose(whole, tree_scores(spark, keys, n, 2, 7), atol=1e-9)
+
+
+def brute_tree_score(text: bytes, training: list[bytes], depth: int) -> float:
+    """Log10 probability of a text by the definition: every context's decisions, counted one by one."""
+    counts: dict[tuple, list[int]] = {}
+    longer: dict[tuple, set] = {}
+
+    def path(padded: bytes, i: int, taken: str) -> list[tuple]:
+        return [(padded[i - d : i], taken) for d in range(depth + 1)]
+
+    for known in training:
+        padded = b"\n" * depth + known
+        for i in range(depth, len(padded)):
+            bits = f"{padded[i]:08b}"
+            for k in range(8):
+                nodes = path(padded, i, bits[:k])
+                for node, child in zip(nodes, nodes[1:] + [None], strict=True):
+                    counts.setdefault(node, [0, 0])[int(bits[k])] += 1
+                    longer.setdefault(node, set()).add(child)
+
+    @cache
+    def logs(node: tuple) -> tuple[float, float]:
+        """Logs of a node's own probability of its decisions, and of what its longer contexts make of them."""
+        a, b = counts.get(node, (0, 0))
+        own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+        return own, sum(block(c) for c in longer.get(node, ()) if c)
+
+    def block(node: tuple) -> float:
+        own, below = logs(node)
+        return own if len(node[0]) == depth else float(np.logaddexp(own, below)) - math.log(2)
+
+    total, padded = 0.0, b"\n" * depth + text
+    for i in range(depth, len(padded)):
+        bits = f"{padded[i]:08b}"
+        for k in range(8):
+            p = 0.0
+            for node in reversed(path(padded, i, bits[:k])):
+                a, b = counts.get(node, (0, 0))
+                own, below = logs(node)
+                weight = 1.0 if len(node[0]) == depth else 1 / (1 + math.exp(below - own))
+                p = weight * (b + 0.5) / (a + b + 1) + (1 - weight) * p
+            total += math.log10(p if bits[k] == "1" else 1 - p)
+    return total
+
+
+def test_context_tree_equals_brute_force(spark, monkeypatch):
+    """Made-up texts over several blocks and parts, held-out ones with unseen words among them."""
+    monkeypatch.setattr(context_trees, "BLOCK_BYTES", 400)
+    rng = random.Random(8)
+    texts = {i: " ".join(rng.choices(["stone", "river", "über", "hills", f"w{i}"], k=rng.randrange(12))) for i in range(40)}
+    rows = context_trees.scored(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    plain = {i: grams.normalised(x.encode()) for i, x in texts.items()}
+    training = [plain[r.doc_id] for r in rows if not r.held_out]
+    assert len(rows) == 40 > len(training)
+    for row in rows:
+        wanted = brute_tree_score(plain[row.doc_id], training, context_trees.DEPTH)
+        assert row.score == pytest.approx(wanted, rel=1e-5)
+        assert row.bits_per_byte == pytest.approx(-wanted * math.log2(10) / len(plain[row.doc_id]), rel=1e-5)
 
 
 def test_context_tree_keeps_rare_long_contexts(spark):
@@ -178,6 +240,13 @@ def test_jaccard_equals_brute_force(spark, monkeypatch, limit):
     assert [r.component_id for r in sorted(rows)] == component and 12 < len(set(component)) < 100
 
 
+def test_similar_texts_without_an_id_are_linked(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, text), (None, text + " end"), (None, "one text alone"), (7, "some other words here")]
+    found = jaccard.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 5), (5, 5), (7, 7)]
+
+
 def test_secrets():
     value = "q7" * 16
     text = f"é password: {value[:12]} AKIA{'Z' * 12} token=short {'ab12' * 8}"
