@@ -2,10 +2,10 @@
 
 The language model is an interpolated modified Kneser-Ney model (Chen and
 Goodman, 1999) over byte n-grams.  Spark counts the n-grams of all documents and
-the contexts of each shorter one.  Of every order the model keeps the n-grams
-that make up at least one part in ``MOST_GRAMS`` of the counts, so there are never
-more than that; the probability of the others goes to the shorter order.  The
-model is stored in sorted arrays of packed n-grams and searched by bisection.
+the contexts of each shorter one, and works out what every n-gram costs, however
+rare it is.  N-grams that make up at least one part in ``MOST_GRAMS`` of the corpus, so never
+more than that, are sent to all executors in sorted arrays and searched by
+bisection.  The texts' other n-grams are joined to their costs.
 
 Perplexity is kept as bits per byte and bits per word.  A document is rejected
 when either leaves its language's band: the middle of the quartiles of all
@@ -25,40 +25,18 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.batches import text_bytes, with_columns
-from adlens.llm.grams import TextScores, count_grams, newest, normalised
+from adlens.llm.grams import TextScores, count_grams, newest, normalised, packed
 from adlens.sources.storage import checkpoint_dir
 
 ORDER = 5
 MOST_GRAMS = 1 << 20
 SYMBOLS = b"#*$%&|<>"
 STEADY_WORDS = 400
-
-
-class KneserNey:
-    """Probabilities of the last byte of an n-gram, given the bytes before it."""
-
-    def __init__(self, orders: list[tuple[np.ndarray, ...]]):
-        #: Of each order from 1: n-grams, their discounted shares, contexts, and what these leave to the shorter order.
-        self.orders = orders
-
-    @staticmethod
-    def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-        if not len(keys):
-            return np.full(len(wanted), default)
-        place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[place] == wanted, values[place], default)
-
-    def bits(self, grams: np.ndarray) -> np.ndarray:
-        p = np.full(len(grams), 1 / 256)
-        for k, (keys, shares, contexts, left) in enumerate(self.orders, 1):
-            own = grams >> np.uint64(8 * (len(self.orders) - k))
-            context = own & np.uint64((1 << (8 * (k - 1))) - 1)
-            p = self.look_up(keys, shares, own, 0.0) + self.look_up(contexts, left, context, 1.0) * p
-        return -np.log2(p)
+UNIT = 1 << 16
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
@@ -70,32 +48,32 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return [min(max(d, 0.1), k - 0.05) for k, d in enumerate(found, 1)]
 
 
-def fit(docs: DataFrame, order: int = ORDER) -> KneserNey:
-    """The model of all texts."""
+def fit(docs: DataFrame, order: int = ORDER) -> DataFrame:
+    """(gram, n, cost) of every n-gram of the texts: how often it occurs, and what its last byte costs after the others.
+
+    A cost is a whole number of 1 / ``UNIT`` bits, so that sums don't depend on their order.
+    """
     checkpoint_dir(docs.sparkSession)
-    counts, orders = count_grams(docs, order).checkpoint(), []
-    for k in range(order, 0, -1):
-        few = [F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]
-        total, *seen = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), *few).first()
-        taken = F.array(*map(F.lit, discounts(*seen)))
-        rest = F.col("n") - F.element_at(taken, F.least("n", F.lit(3)).cast("int"))
-        kept = F.col("n") * MOST_GRAMS >= total
-        context = F.col("gram").bitwiseAND((1 << (8 * (k - 1))) - 1)
-        rows = counts.select("gram", "n", rest.alias("rest"), kept.alias("kept"), context.alias("context"))
-        sums = (
-            rows.groupBy("context")
-            .agg(F.sum("n").alias("all"), F.sum(F.when(F.col("kept"), F.col("rest"))).alias("held"))
-            .where("held is not null")
-            .orderBy("context")
-            .toArrow()
-        )
-        grams = rows.where("kept").select("gram", "context", "rest").orderBy("gram").toArrow()
-        contexts, every, held = (sums[c].to_numpy() for c in ("context", "all", "held"))
-        shares = grams["rest"].to_numpy() / every[np.searchsorted(contexts, grams["context"].to_numpy())]
-        keys = grams["gram"].to_numpy().astype(np.uint64)
-        orders.append((keys, shares, contexts.astype(np.uint64), 1 - held / every))
-        counts = counts.groupBy(newest(F.col("gram"), k, k - 1).alias("gram")).agg(F.count("*").alias("n"))
-    return KneserNey(orders[::-1])
+    orders = [count_grams(docs, order).checkpoint()]
+    for k in range(order, 1, -1):
+        orders.append(orders[-1].groupBy(newest(F.col("gram"), k, k - 1).alias("gram")).agg(F.count("*").alias("n")).checkpoint())
+    shorter = None
+    for k, counts in enumerate(reversed(orders), 1):
+        seen = counts.agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
+        taken = discounts(*seen)
+        # A context has at most 256 n-grams.
+        context = Window.partitionBy(F.col("gram").bitwiseAND((1 << (8 * (k - 1))) - 1))
+        level = F.least("n", F.lit(3))
+        every = F.sum("n").over(context)
+        left = sum(F.count_if(level == i).over(context) * d for i, d in enumerate(taken, 1)) / every
+        own = (F.col("n") - F.element_at(F.array(*map(F.lit, taken)), level.cast("int"))) / every
+        rows = counts.select("gram", "n", own.alias("own"), left.alias("left"), F.shiftright("gram", 8).alias("shorter"))
+        if shorter is None:
+            rows = rows.withColumn("below", F.lit(1 / 256))
+        else:
+            rows = rows.join(shorter.select(F.col("gram").alias("shorter"), F.col("p").alias("below")), "shorter")
+        shorter = rows.select("gram", "n", (F.col("own") + F.col("left") * F.col("below")).alias("p"))
+    return shorter.select("gram", "n", F.round(-F.log2("p") * UNIT).cast("long").alias("cost")).checkpoint()
 
 
 def repeated_words(words: list[bytes], width: int = 3) -> int:
@@ -118,12 +96,24 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def measures(docs: DataFrame, model: KneserNey, text: str = "text") -> DataFrame:
-    """``docs`` without the text, with the counts of the base rules and the bits per byte."""
-    orders = docs.sparkSession.sparkContext.broadcast(model.orders)
+def measures(docs: DataFrame, model: DataFrame, order: int = ORDER, text: str = "text") -> DataFrame:
+    """``docs`` without the text, with the counts of the base rules and the bits per byte and per word."""
+    total = model.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = F.col("n") * MOST_GRAMS >= total
+    table = model.where(common).orderBy("gram").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast((table["gram"].to_numpy().astype(np.uint64), table["cost"].to_numpy()))
 
     def prepare():
-        scores = TextScores(KneserNey(orders.value).bits, len(orders.value))
+        keys, costs = shared.value
+
+        def known(grams: np.ndarray) -> np.ndarray:
+            """Costs of n-grams, -1 for those to be joined."""
+            if not len(keys):
+                return np.full(len(grams), -1.0)
+            place = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
+            return np.where(keys[place] == grams, costs[place], -1.0)
+
+        scores = TextScores(known, order)
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             texts = text_bytes(batch, text)
@@ -134,19 +124,31 @@ def measures(docs: DataFrame, model: KneserNey, text: str = "text") -> DataFrame
                 symbols = len(value) - len(value.translate(None, SYMBOLS))
                 rows.append((len(words), characters, symbols, repeated_lines(value), repeated_words(words)))
             plain = [normalised(x) for x in texts]
-            bits = scores(plain)
-            sizes = [len(x) for x in plain], [max(row[0], 1) for row in rows]
-            return [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)] + [
-                pa.array(bits / size) for size in sizes
-            ]
+            grams, starts = packed(plain, order)
+            found = scores.of_grams(grams)
+            rare = found < 0
+            sums = np.add.reduceat(np.where(rare, 0, found), starts).astype(np.int64)
+            ends = np.append(np.append(0, np.cumsum(rare))[starts], rare.sum()).astype(np.int32)
+            others = pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[rare].astype(np.int64)))
+            columns = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
+            return [*columns, pa.array(list(map(len, plain)), pa.int64()), pa.array(sums), others]
 
         return compute
 
     columns = (
         "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,"
-        " bits_per_byte double, bits_per_word double"
+        " _bytes bigint, _cost bigint, _rare array<bigint>"
+    )
+    rows = with_columns(docs, text, columns, prepare, drop=(text,)).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    rare = rows.select("_row", F.explode("_rare").alias("gram")).join(model.where(~common).select("gram", "cost"), "gram")
+    rare = rare.groupBy("_row").agg(F.sum("cost").alias("_more"))
+    bits = (F.col("_cost") + F.coalesce("_more", F.lit(0))) / UNIT
+    return (
+        rows.join(rare, "_row", "left")
+        .withColumn("bits_per_byte", bits / F.col("_bytes"))
+        .withColumn("bits_per_word", bits / F.greatest("n_words", F.lit(1)))
+        .drop("_row", "_bytes", "_cost", "_rare", "_more")
     )
-    return with_columns(docs, text, columns, prepare, drop=(text,))
 
 
 def judged(docs: DataFrame, width: float = 2.0) -> DataFrame:

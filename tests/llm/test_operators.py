@@ -9,6 +9,7 @@ import math
 import os
 import random
 import zlib
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -99,6 +100,32 @@ def test_perplexity_rejects_joined_fragments(spark):
     assert len(kept) >= 108 and max(kept) < 1000
 
 
+def test_perplexity_equals_brute_force_and_rare_grams_count(spark, monkeypatch):
+    """Made-up texts under a small bound, so that most n-grams are joined instead of sent to the executors."""
+    monkeypatch.setattr(perplexity, "MOST_GRAMS", 60)
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(["stone", "river", "über", "hills", f"w{i}"], k=rng.randrange(12))) for i in range(30)]
+    plain = [b"\n" * 4 + grams.normalised(x.encode()) for x in texts]
+    counts = {5: Counter(x[i - 4 : i + 1] for x in plain for i in range(4, len(x)))}
+    for k in (4, 3, 2, 1):
+        counts[k] = Counter(gram[1:] for gram in counts[k + 1])
+    taken = {k: perplexity.discounts(*[sum(n == i for n in c.values()) for i in (1, 2, 3, 4)]) for k, c in counts.items()}
+
+    def p(gram: bytes) -> float:
+        if not gram:
+            return 1 / 256
+        own, cut = counts[len(gram)], taken[len(gram)]
+        beside = [n for other, n in own.items() if other[:-1] == gram[:-1]]
+        left = sum(cut[min(n, 3) - 1] for n in beside)
+        return (own[gram] - cut[min(own[gram], 3) - 1] + left * p(gram[1:])) / sum(beside)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.bits_per_byte for r in perplexity.measures(docs, perplexity.fit(docs)).collect()}
+    for i, x in enumerate(plain):
+        bits = -sum(math.log2(p(x[k - 4 : k + 1])) for k in range(4, len(x)))
+        assert found[i] == pytest.approx(bits / (len(x) - 4), abs=1e-4)
+
+
 def tree_scores(spark, keys: np.ndarray, n: np.ndarray, depth: int, parts: int) -> np.ndarray:
     cut = [(k, c) for k, c in zip(np.array_split(keys, parts), np.array_split(n, parts), strict=True)]
     sums = [np.concatenate(x) for x in zip(*[context_trees.walk(k, c, depth) for k, c in cut], strict=True)]
