@@ -2,12 +2,13 @@
 
 One classifier sees the text's content, the other the document's metadata: its
 source, language and length.  Both start from labelled documents.  In every round
-each classifier labels the unlabelled documents that it is surest of, as many of
-each class as the labels' proportions give, and these teach the other one.  At the
+each classifier scores all unlabelled documents with Spark and labels those that it
+is surest of, as many of each class as the labels' proportions give; these teach the other one.  At the
 end each view is calibrated on labelled documents that it never saw, and the sum
 of the calibrated evidence scores all documents.
 
-The models learn from bounded samples (``MOST_LABELLED``, ``MOST_UNLABELLED``).
+The models learn from at most ``MOST_LABELLED`` labelled documents and ``MOST_TAUGHT`` new ones
+per view and round, whose texts are bounded in bytes too (see ``subwords``).
 
 Defined cases: a null or empty text counts as an empty one; null metadata is a
 value of its own; without labels of both classes every document is kept with
@@ -17,16 +18,19 @@ score 1; equal rows get equal scores.
 from __future__ import annotations
 
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adlens.llm.batches import text_bytes, with_columns
-from adlens.llm.subwords import Bag, bag_logits, bounded_sample, held_out, subword_bags, text_logits, train
+from adlens.llm.subwords import Bag, bag_logits, bounded_sample, fetched, held_out, subword_bags, text_logits, train
+from adlens.sources.storage import checkpoint_dir
 
 MOST_LABELLED = 3000
-MOST_UNLABELLED = 2000
+MOST_TAUGHT = 200
 METADATA_FEATURES = 1 << 12
 
 
@@ -52,39 +56,68 @@ def calibration(margin: np.ndarray, good: np.ndarray, steps: int = 500) -> tuple
     return a / spread, b
 
 
-def fit(labelled: DataFrame, unlabelled: DataFrame, rounds: int = 3, share: float = 0.1) -> tuple | None:
+def view_margins(batch: pa.RecordBatch, texts: list[bytes], models: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Both views' log odds of good quality."""
+    facts = zip(batch.column("source").to_pylist(), batch.column("lang").to_pylist(), texts, strict=True)
+    content = text_logits(texts, models[0])
+    return content[:, 1] - content[:, 0], margins([metadata_bag(s, lang, len(x)) for s, lang, x in facts], models[1])
+
+
+def bags_of(rows: pa.Table) -> tuple[list[Bag], list[Bag]]:
+    """Both views' features."""
+    texts = [(x or "").encode() for x in rows["text"].to_pylist()]
+    facts = zip(rows["source"].to_pylist(), rows["lang"].to_pylist(), texts, strict=True)
+    return subword_bags(texts), [metadata_bag(s, lang, len(x)) for s, lang, x in facts]
+
+
+def surest(pool: DataFrame, models: list[tuple], taught: list[int], bad: int, good: int) -> pa.Table:
+    """(key, size, view, label) of the documents that each view is surest of, copies counted once."""
+    shared = pool.sparkSession.sparkContext.broadcast(models)
+
+    def prepare():
+        return lambda batch: [pa.array(x) for x in view_margins(batch, text_bytes(batch, "text"), shared.value)]
+
+    sizes = pool.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)))
+    scored = with_columns(sizes, "text", "m0 double, m1 double", prepare, drop=("text",))
+    scored = scored.groupBy("key").agg(*[F.first(c).alias(c) for c in ("size", "m0", "m1")])
+    scored = scored.where(~F.col("key").isin(taught)).checkpoint()
+    found = [
+        scored.orderBy(order, "key").limit(most).select("key", "size", F.lit(view).alias("view"), F.lit(label).alias("label"))
+        for view in (0, 1)
+        for label, most, order in ((0, bad, F.asc(f"m{view}")), (1, good, F.desc(f"m{view}")))
+    ]
+    return reduce(DataFrame.unionByName, found).toArrow()
+
+
+def fit(labelled: DataFrame, unlabelled: DataFrame, rounds: int = 3) -> tuple | None:
     """Both views' models with their calibrations, and the log odds of the labels."""
-    known, pool = bounded_sample(labelled, MOST_LABELLED), bounded_sample(unlabelled, MOST_UNLABELLED)
+    checkpoint_dir(labelled.sparkSession)
+    known = bounded_sample(labelled, MOST_LABELLED)
     good = np.array(known["quality"].to_pylist(), dtype=int)
     held = held_out(len(good), 3)
     if len(set(good[held])) < 2 or len(set(good[~held])) < 2:
         return None
-    views = []
-    for rows in (known, pool):
-        texts = [(x or "").encode() for x in rows["text"].to_pylist()]
-        facts = zip(rows["source"].to_pylist(), rows["lang"].to_pylist(), texts, strict=True)
-        views.append((subword_bags(texts), [metadata_bag(s, lang, len(x)) for s, lang, x in facts]))
+    views = bags_of(known)
+    pool = unlabelled.select("text", "source", "lang", F.xxhash64("text", "source", "lang").alias("key"))
     sizes = {}, {"features": METADATA_FEATURES}
-    seen = [[view[i] for i in np.flatnonzero(~held)] for view in views[0]]
-    labels = [list(good[~held]), list(good[~held])]
-    free = np.ones(len(pool), bool)
+    seen = [[view[i] for i in np.flatnonzero(~held)] for view in views]
+    labels, taught = [list(good[~held]), list(good[~held])], []
+    bad = round(MOST_TAUGHT * (1 - good.mean()))
     for turn in range(rounds + 1):
         models = [train(seen[v], np.array(labels[v]), 2, **sizes[v]) for v in (0, 1)]
-        if turn == rounds or not free.any():
+        if turn == rounds:
             break
-        for v in (0, 1):
-            left = np.flatnonzero(free)
-            order = left[np.argsort(margins([views[1][v][i] for i in left], models[v]))]
-            new = int(share * len(pool))
-            bad = round(new * (1 - good.mean()))
-            for label, chosen in ((0, order[:bad]), (1, order[bad:][-(new - bad) :] if new > bad else [])):
-                for i in chosen:
-                    seen[1 - v].append(views[1][1 - v][i])
-                    labels[1 - v].append(label)
-                    free[i] = False
-    scales = [
-        calibration(margins([views[0][v][i] for i in np.flatnonzero(held)], models[v]), good[held]) for v in (0, 1)
-    ]
+        chosen = surest(pool, models, taught, bad, MOST_TAUGHT - bad)
+        rows = fetched(pool, chosen)
+        place = {key: i for i, key in enumerate(rows["key"].to_pylist())}
+        new = bags_of(rows)
+        for key, v, label in zip(*(chosen[c].to_pylist() for c in ("key", "view", "label")), strict=True):
+            # A document teaches once, by the view that named it first.
+            if key in place:
+                seen[1 - v].append(new[1 - v][place.pop(key)])
+                labels[1 - v].append(label)
+                taught.append(key)
+    scales = [calibration(margins([views[v][i] for i in np.flatnonzero(held)], models[v]), good[held]) for v in (0, 1)]
     return models, scales, float(np.log(good.mean() / (1 - good.mean())))
 
 
@@ -99,13 +132,7 @@ def classify(docs: DataFrame, model: tuple | None, text: str = "text") -> DataFr
             if not found:
                 return [pa.array([1.0] * batch.num_rows), pa.array([True] * batch.num_rows)]
             models, scales, prior = found
-            texts = text_bytes(batch, text)
-            facts = zip(batch.column("source").to_pylist(), batch.column("lang").to_pylist(), texts, strict=True)
-            content = text_logits(texts, models[0])
-            views = (
-                content[:, 1] - content[:, 0],
-                margins([metadata_bag(s, lang, len(x)) for s, lang, x in facts], models[1]),
-            )
+            views = view_margins(batch, text_bytes(batch, text), models)
             evidence = sum(a * margin + b for margin, (a, b) in zip(views, scales, strict=True)) - prior
             score = 1 / (1 + np.exp(-np.clip(evidence, -500, 500)))
             return [pa.array(score), pa.array(score >= 0.5)]

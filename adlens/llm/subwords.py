@@ -17,14 +17,30 @@ from adlens.llm.grams import normalised, packed
 
 ORDER = 3
 BITS = 16
+MOST_BYTES = 64 << 20
 Bag = tuple[np.ndarray, np.ndarray]
 
 
-def bounded_sample(rows: DataFrame, most: int, seed: int = 5) -> pa.Table:
-    """About ``most`` rows, never more, chosen by a hash of ``doc_id``; all rows if there are fewer."""
-    key = F.xxhash64(F.lit(seed), "doc_id")
-    last = rows.select(key.alias("key")).orderBy("key").limit(most).agg(F.max("key")).first()[0]
-    return rows.where(key <= F.lit(last).cast("long")).limit(most).toArrow().sort_by("doc_id")
+def fetched(rows: DataFrame, chosen: pa.Table, most_bytes: int = MOST_BYTES) -> pa.Table:
+    """The ``rows`` (with their ``key``) that ``chosen`` (key, size) names, one each, in the order of their keys.
+
+    Rows come in the order of ``chosen`` as long as their texts fit into ``most_bytes`` together; one that doesn't
+    fit is passed over.
+    """
+    held, keys = 0, []
+    for key, size in zip(chosen["key"].to_pylist(), chosen["size"].to_pylist(), strict=True):
+        if held + (size or 0) <= most_bytes:
+            held += size or 0
+            keys.append(key)
+    wanted = rows.sparkSession.createDataFrame(pa.table({"key": pa.array(keys, pa.int64())}))
+    return rows.join(F.broadcast(wanted), "key", "left_semi").dropDuplicates(["key"]).toArrow().sort_by("key")
+
+
+def bounded_sample(rows: DataFrame, most: int, most_bytes: int = MOST_BYTES) -> pa.Table:
+    """At most ``most`` distinct rows with ``most_bytes`` of text, chosen by a hash of the whole row."""
+    keyed = rows.withColumn("key", F.xxhash64(F.lit(5), *rows.columns))
+    sizes = keyed.select("key", F.octet_length("text").alias("size")).distinct()
+    return fetched(keyed, sizes.orderBy("key").limit(most).toArrow(), most_bytes)
 
 
 def held_out(size: int, parts: int) -> np.ndarray:

@@ -18,6 +18,7 @@ import pytest
 
 from adlens.llm import (
     bpe, context_trees, cotraining, credentials, grams, grid_join, jaccard, language, mixing, perplexity, sharding,
+    subwords,
 )
 
 COLUMNS = "doc_id long, text string, source string, lang string, n_tokens int"
@@ -235,6 +236,14 @@ def test_language_and_quality(spark, docs):
     assert all(r.kept for r in cotraining.judged(docs, labels.limit(0)).collect())
 
 
+def test_samples_are_bounded_in_bytes_and_hold_no_row_twice(spark):
+    rows = [(i, "x" * 100) for i in range(20)] * 2 + [(99, "y" * 5000), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len(subwords.bounded_sample(docs, 50)) == 22
+    few = subwords.bounded_sample(docs, 50, 1000)["text"].to_pylist()
+    assert len(few) == 11 and sum(len(x or "") for x in few) == 1000
+
+
 def test_jaccard_components(docs):
     rows = {r.doc_id: r for r in jaccard.similar_texts(docs, 4, 85).collect()}
     assert [rows[i].component_id for i in (0, 200, 201)] == [0, 0, 0]
