@@ -8,7 +8,7 @@ end each view is calibrated on labelled documents that it never saw, and the sum
 of the calibrated evidence scores all documents.
 
 The models learn from at most ``MOST_LABELLED`` labelled documents and ``MOST_TAUGHT`` new ones
-per view and round, whose texts are bounded in bytes too (see ``subwords``).
+(or a tenth of the others, if that is less) per view and round, whose texts are bounded in bytes too (see ``subwords``).
 
 Defined cases: a null or empty text counts as an empty one; null metadata is a
 value of its own; without labels of both classes every document is kept with
@@ -89,7 +89,7 @@ def surest(pool: DataFrame, models: list[tuple], taught: list[int], bad: int, go
     return reduce(DataFrame.unionByName, found).toArrow()
 
 
-def fit(labelled: DataFrame, unlabelled: DataFrame, rounds: int = 3) -> tuple | None:
+def fit(labelled: DataFrame, unlabelled: DataFrame, rounds: int = 3, share: float = 0.1) -> tuple | None:
     """Both views' models with their calibrations, and the log odds of the labels."""
     checkpoint_dir(labelled.sparkSession)
     known = bounded_sample(labelled, MOST_LABELLED)
@@ -102,19 +102,20 @@ def fit(labelled: DataFrame, unlabelled: DataFrame, rounds: int = 3) -> tuple |
     sizes = {}, {"features": METADATA_FEATURES}
     seen = [[view[i] for i in np.flatnonzero(~held)] for view in views]
     labels, taught = [list(good[~held]), list(good[~held])], []
-    bad = round(MOST_TAUGHT * (1 - good.mean()))
+    new_ones = min(MOST_TAUGHT, int(share * unlabelled.count()))
+    bad = round(new_ones * (1 - good.mean()))
     for turn in range(rounds + 1):
         models = [train(seen[v], np.array(labels[v]), 2, **sizes[v]) for v in (0, 1)]
-        if turn == rounds:
+        if turn == rounds or not new_ones:
             break
-        chosen = surest(pool, models, taught, bad, MOST_TAUGHT - bad)
+        chosen = surest(pool, models, taught, bad, new_ones - bad)
         rows = fetched(pool, chosen)
         place = {key: i for i, key in enumerate(rows["key"].to_pylist())}
-        new = bags_of(rows)
+        bags = bags_of(rows)
         for key, v, label in zip(*(chosen[c].to_pylist() for c in ("key", "view", "label")), strict=True):
             # A document teaches once, by the view that named it first.
             if key in place:
-                seen[1 - v].append(new[1 - v][place.pop(key)])
+                seen[1 - v].append(bags[1 - v][place.pop(key)])
                 labels[1 - v].append(label)
                 taught.append(key)
     scales = [calibration(margins([views[v][i] for i in np.flatnonzero(held)], models[v]), good[held]) for v in (0, 1)]
