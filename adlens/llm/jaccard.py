@@ -4,8 +4,10 @@
    rarest of their words occurs in all documents: no shingle occurs more often.  A
    set can only be similar enough to another one that shares a shingle of its
    short prefix, and prefixes of rare words are rarely shared by chance.
-2. Documents that share a prefix shingle are joined into groups, through the
-   smallest set that holds it, so that a frequent shingle never gives all pairs.
+2. Sets that share a prefix shingle are candidates.  Each set has a short sketch, the
+   parity of its shingles per hash value, and two sketches differ at most as often as
+   their sets do.  Candidates that this doesn't rule out are joined into groups, so chance
+   meetings of long texts don't tie a whole table together.
 3. Inside a group every set looks for partners with DivideSkip (Li, Lu and Lu,
    2008): its short inverted lists are merged and counted, its long ones are
    probed for each candidate by bisection, and documents that reach the required overlap link.
@@ -42,6 +44,8 @@ COUNTERS = 1 << 21
 CHUNK = 1 << 14
 PART_BYTES = 24 << 20
 MOST_POSTINGS = 1 << 20
+#: Sets with a common shingle are paired up to this number; more are searched together.
+MOST_PAIRED = 8
 
 
 def row_key() -> Column:
@@ -84,8 +88,29 @@ def needed(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Whether an even or odd number of a set's shingles falls on each of up to as many bits as it has shingles."""
+    bits = 1 << max(6, len(shingles).bit_length() - 1)
+    counts = np.bincount((shingles & np.uint64(bits - 1)).view(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def folded(sketches: np.ndarray) -> np.ndarray:
+    """The same sets' sketches of half the length."""
+    half = sketches.shape[1] // 2
+    return sketches[:, :half] ^ sketches[:, half:]
+
+
+def may_link(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray, percent: int) -> np.ndarray:
+    """False where sketches of one length show that the sets aren't similar."""
+    apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+    both = sizes_a + sizes_b
+    near = 100 * np.minimum(sizes_a, sizes_b) >= percent * np.maximum(sizes_a, sizes_b)
+    return near & (100 * (both - apart) >= percent * (both + apart))
+
+
 def shingle_facts(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
-    """Each document's set size and set hash, and how many words fall on each counter."""
+    """Each document's set size, set hash and sketch, and how many words fall on each counter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
@@ -95,7 +120,7 @@ def shingle_facts(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
                 sets = [np.unique(shingle_hashes(x, width)) for x in words]
                 counts += np.bincount(np.concatenate(words) % np.uint64(COUNTERS), minlength=COUNTERS)
                 keys = [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets]
-                rest = pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())
+                rest = pa.array(map(sketch, sets), pa.binary()), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())
                 size = pa.array(map(len, sets), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("row"), size, pa.array(keys, pa.int64()), part.column("n_bytes"), *rest],
@@ -104,16 +129,17 @@ def shingle_facts(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
         if counts.any():
             chunks = [x.astype(np.uint32).tobytes() for x in np.split(counts, COUNTERS // CHUNK)]
             empty = [pa.nulls(len(chunks), pa.int64())] * 5
+            empty.append(pa.nulls(len(chunks), pa.binary()))
             yield pa.RecordBatch.from_arrays([*empty, pa.array(range(len(chunks)), pa.int32()), pa.array(chunks)], names=names)
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(np.frombuffer(x, np.uint32).astype(np.int64) for b in batches for x in b.column("counts").to_pylist())
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], names=["chunk", "total"])
 
-    names = ["doc_id", "row", "n_shingles", "set_key", "n_bytes", "chunk", "counts"]
+    names = ["doc_id", "row", "n_shingles", "set_key", "n_bytes", "sketch", "chunk", "counts"]
     rows = docs.select(F.col("doc_id").cast("long"), "text", row_key(), F.octet_length("text").cast("long").alias("n_bytes"))
     rows = rows.mapInArrow(
-        run, "doc_id bigint, row bigint, n_shingles bigint, set_key bigint, n_bytes bigint, chunk int, counts binary"
+        run, "doc_id bigint, row bigint, n_shingles bigint, set_key bigint, n_bytes bigint, sketch binary, chunk int, counts binary"
     ).checkpoint()
     sums = rows.where("chunk is not null").select("chunk", "counts").groupBy("chunk")
     sums = sums.applyInArrow(add, "chunk int, total binary").orderBy("chunk").toArrow()
@@ -121,34 +147,24 @@ def shingle_facts(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     return rows.where("chunk is null").drop("chunk", "counts"), table if len(table) else np.zeros(COUNTERS, np.int64)
 
 
-def starred(shingles: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct shingle's first place in the sorted postings, and every posting's smallest key."""
-    first = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[: len(shingles)])
-    return first, np.repeat(keys[first], np.diff(np.append(first, len(keys))))
-
+def candidates(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
+    """(shingle, src, dst) of sets with a common shingle among their rarest ones; linked sets share one of those.
 
-def shared_prefixes(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(src, dst) links that connect all sets with a common shingle among their rarest ones.
-
-    Linked sets share one of those.  A task joins its own sets first and sends each
-    shingle with one of them, so a frequent shingle brings few rows to its next task.
+    Few sets with one shingle come as pairs, without it; many come one by one, without ``dst``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, 2**31 - 1).astype(np.int32))
-    names = ["shingle", "src", "dst"]
 
-    def combined(found: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
-        """Postings have no ``dst``; links go where their own key leads."""
+    def combined(found: list[np.ndarray], keys: list[np.ndarray], sizes: list[int]) -> pa.RecordBatch:
+        """The postings of a task's texts, copies counted once."""
+        sizes = np.repeat(np.array(sizes, np.int32), [len(x) for x in found])
         shingles, sets = np.concatenate(found).view(np.int64), np.concatenate(keys)
         order = np.lexsort((sets, shingles))
-        shingles, sets = shingles[order], sets[order]
-        first, smallest = starred(shingles, sets)
-        links = np.unique(np.stack([sets, smallest])[:, sets != smallest], axis=1)
-        dst = np.concatenate([np.zeros(len(first), np.int64), links[1]])
-        columns = np.concatenate([shingles[first], links[0]]), np.concatenate([sets[first], links[0]])
-        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(dst, mask=np.arange(len(dst)) < len(first))], names=names)
+        shingles, sets, sizes = shingles[order], sets[order], sizes[order]
+        new = np.append(True, (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1]))
+        return pa.RecordBatch.from_arrays([pa.array(x[new]) for x in (shingles, sets, sizes)], names=["shingle", "set", "size"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, found, keys, held = shared.value, [], [], 0
+        counts, found, keys, sizes, held = shared.value, [], [], [], 0
         for batch in batches:
             for part in slices(batch, "text"):
                 for words in word_hashes(text_bytes(part, "text")):
@@ -158,30 +174,110 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray, width: int, percent: in
                         order = np.lexsort((s, rarest[first]))
                         found.append(s[order[: len(s) - needed(len(s), percent) + 1]])
                         keys.append(np.full(len(found[-1]), xxhash.xxh3_64_intdigest(s.tobytes()) >> 1))
+                        sizes.append(len(s))
                         held += len(found[-1])
                 if held >= MOST_POSTINGS:
-                    yield combined(found, keys)
-                    found, keys, held = [], [], 0
+                    yield combined(found, keys, sizes)
+                    found, keys, sizes, held = [], [], [], 0
         if found:
-            yield combined(found, keys)
-
-    def star(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links of sorted postings to the first set of their shingle, and the links that came along."""
-        last = np.empty(0, np.int64), np.empty(0, np.int64)
+            yield combined(found, keys, sizes)
+
+    def met(shingles: np.ndarray, sets: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        """Candidates of whole lists of postings."""
+        new = np.append(True, (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1]))[: len(sets)]
+        shingles, sets, sizes = shingles[new], sets[new], sizes[new].astype(np.int64)
+        first = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[: len(shingles)])
+        lengths = np.diff(np.append(first, len(shingles)))
+        many = np.repeat(lengths > MOST_PAIRED, lengths)
+        pairs = [np.empty((2, 0), np.int64)]
+        for step in range(1, MOST_PAIRED):
+            a = np.flatnonzero((shingles[step:] == shingles[:-step]) & ~many[step:])
+            near = 100 * np.minimum(sizes[a], sizes[a + step]) >= percent * np.maximum(sizes[a], sizes[a + step])
+            pairs.append(np.stack([sets[a[near]], sets[a[near] + step]]))
+        src, dst = np.unique(np.concatenate(pairs, axis=1), axis=1)
+        alone = pa.nulls(len(src), pa.int64()), pa.nulls(int(many.sum()), pa.int64())
+        columns = (alone[0], pa.array(shingles[many])), (pa.array(src), pa.array(sets[many])), (pa.array(dst), alone[1])
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(x) for x in columns], names=["shingle", "src", "dst"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            ready = batch.column("dst").is_valid().to_numpy(zero_copy_only=False)
-            shingles, sets = (batch.column(c).to_numpy() for c in ("shingle", "src"))
-            links = sets[ready], batch.column("dst").fill_null(0).to_numpy()[ready]
-            shingles, sets = np.append(last[0], shingles[~ready]), np.append(last[1], sets[~ready])
-            if len(sets):
-                _, smallest = starred(shingles, sets)
-                last = shingles[-1:], smallest[-1:]
-                apart = sets != smallest
-                links = np.append(links[0], sets[apart]), np.append(links[1], smallest[apart])
-            yield pa.RecordBatch.from_arrays([*map(pa.array, links)], names=["src", "dst"])
+            held.append([batch.column(c).to_numpy() for c in ("shingle", "set", "size")])
+            size += batch.num_rows
+            if size >= MOST_POSTINGS and held[-1][0][-1] != held[0][0][0]:
+                # The last list may go on in the next batch.
+                whole = [np.concatenate(x) for x in zip(*held, strict=True)]
+                end = np.searchsorted(whole[0], whole[0][-1])
+                yield met(*[x[:end] for x in whole])
+                held = [[x[end:] for x in whole]]
+                size = len(held[0][0])
+        if size:
+            yield met(*[np.concatenate(x) for x in zip(*held, strict=True)])
+
+    postings = docs.select("text").mapInArrow(run, "shingle bigint, set bigint, size int")
+    return postings.repartition("shingle").sortWithinPartitions("shingle", "set").mapInArrow(meet, "shingle bigint, src bigint, dst bigint")
+
+
+def connecting(sketches: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Positions of sets that may be similar, enough to connect all that are connected."""
+    left = np.arange(len(sizes))
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            x = reached.pop()
+            near = may_link(sketches[x], sketches[left], sizes[x], sizes[left], percent)
+            if near.any():
+                yield x, left[near]
+                reached += left[near].tolist()
+                left = left[~near]
+
+
+def by_length(sketches: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the places of the sketches that have it or twice as much, and them in that length.
+
+    Similar sets' sketches differ in length by a factor of two at most, so they meet.
+    """
+    lengths = np.array([len(x) for x in sketches])
+    for length in np.unique(lengths):
+        places = [np.flatnonzero(lengths == n * length) for n in (1, 2)]
+        rows = [np.frombuffer(b"".join(sketches[i] for i in at), np.uint8).reshape(-1, n * length) for n, at in enumerate(places, 1)]
+        yield np.concatenate(places), np.concatenate([rows[0], folded(rows[1])])
+
 
-    postings = docs.select("text").mapInArrow(run, "shingle bigint, src bigint, dst bigint")
-    return postings.repartition("shingle").sortWithinPartitions("shingle", "src").mapInArrow(star, "src bigint, dst bigint")
+def possible_links(docs: DataFrame, sets: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
+    """(src, dst) links that connect all similar sets, and few others.  ``sets`` holds their set_key, n_shingles and sketch."""
+    names, schema = ["src", "dst"], "src bigint, dst bigint"
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [batch.column(c).to_numpy() for c in ("src_size", "dst_size")]
+            sketches = [batch.column(c).to_pylist() for c in ("src_sketch", "dst_sketch")]
+            lengths = [np.array([len(x) for x in side]) for side in sketches]
+            kept = np.zeros(batch.num_rows, bool)
+            for a, b in np.unique(np.stack(lengths), axis=1).T:
+                rows = np.flatnonzero((lengths[0] == a) & (lengths[1] == b))
+                sides = [np.frombuffer(b"".join(side[i] for i in rows), np.uint8).reshape(len(rows), -1) for side in sketches]
+                shorter = min(a, b)
+                sides = [folded(x) if x.shape[1] == 2 * shorter else x for x in sides]
+                if sides[0].shape == sides[1].shape:
+                    kept[rows] = may_link(*sides, sizes[0][rows], sizes[1][rows], percent)
+            yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(kept)) for c in names], names=names)
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches))
+        keys, sizes = rows["src"].to_numpy(), rows["src_size"].to_numpy()
+        for places, sketches in by_length(rows["src_sketch"].to_pylist()):
+            for x, near in connecting(sketches, sizes[places], percent):
+                ends = np.full(len(near), keys[places[x]]), keys[places[near]]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, ends)], names=names)
+
+    found = candidates(docs, counts, width, percent).checkpoint()
+    src, dst = (
+        sets.select(F.col("set_key").alias(c), F.col("n_shingles").alias(f"{c}_size"), F.col("sketch").alias(f"{c}_sketch")) for c in names
+    )
+    pairs = found.where("dst is not null").select("src", "dst").distinct().join(src, "src").join(dst, "dst")
+    many = found.where("dst is null").select("shingle", "src").join(src, "src").groupBy("shingle")
+    return pairs.mapInArrow(test, schema).unionByName(many.applyInArrow(connect, schema))
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -254,13 +350,12 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """Per document its set size and the smallest id that it reaches by links."""
     checkpoint_dir(docs.sparkSession)
     facts, counts = shingle_facts(docs, width)
-    near = shared_prefixes(docs, counts, width, percent)
-    groups = connected_components(starred_links(near)).select(F.col("id").alias("set_key"), F.col("component").alias("group"))
-
     # One document of each set brings its text.
-    first = F.min(F.struct("row", "n_bytes", "n_shingles")).alias("d")
-    members = facts.where("n_shingles > 0").groupBy("set_key").agg(first)
-    members = members.join(groups, "set_key").select("set_key", "group", "d.*")
+    first = F.min(F.struct("row", "n_bytes", "n_shingles", "sketch")).alias("d")
+    members = facts.where("n_shingles > 0").groupBy("set_key").agg(first).select("set_key", "d.*").checkpoint()
+    near = possible_links(docs, members, counts, width, percent)
+    groups = connected_components(starred_links(near)).select(F.col("id").alias("set_key"), F.col("component").alias("group"))
+    members = members.drop("sketch").join(groups, "set_key")
     # Sizes of similar sets are at most one step apart, so each set and the next smaller ones meet in a band.
     step = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 0.001)).cast("int")
     sums = members.groupBy("group").agg((F.sum("n_bytes") > PART_BYTES).alias("large"))
