@@ -276,6 +276,25 @@ def test_jaccard_equals_brute_force(spark, monkeypatch, limit):
     assert [r.component_id for r in sorted(rows)] == component and 12 < len(set(component)) < 100
 
 
+def test_only_similar_sizes_and_sketches_share_a_group(spark):
+    """Long texts that each share one rare passage with the next are no candidates; near copies are, in short and long lists."""
+    rng = random.Random(3)
+    pieces = [[f"p{i}x{k}" for k in range(4)] for i in range(30)]
+    words = [pieces[i] + [f"w{rng.randrange(500)}" for _ in range(200)] + pieces[(i + 1) % 30] for i in range(30)]
+    texts = [" ".join(x) for x in words]
+    for copies, i in ((3, 0), (20, 1)):
+        texts += [" ".join([*words[i][:-10], f"end{k}", *words[i][-10:]]) for k in range(copies)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    jaccard.checkpoint_dir(spark)
+    facts, counts = jaccard.shingle_facts(docs, 4)
+    keys = {r.doc_id: r.set_key for r in facts.collect()}
+    found = {frozenset(x) for x in jaccard.possible_links(docs, facts, counts, 4, 85).collect()}
+    group = {keys[i]: i for i in range(30)} | {keys[i]: 0 for i in range(30, 33)} | {keys[i]: 1 for i in range(33, 53)}
+    assert found and all(len({group[k] for k in link}) == 1 for link in found)
+    linked = jaccard.similar_texts(docs, 4, 85).where("component_id != doc_id").collect()
+    assert {r.doc_id: r.component_id for r in linked} == {i: int(i >= 33) for i in range(30, 53)}
+
+
 def test_similar_texts_without_an_id_are_linked(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(5, text), (None, text + " end"), (None, "one text alone"), (7, "some other words here")]
