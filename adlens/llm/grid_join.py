@@ -26,13 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.links import roots
 from adlens.operators.graph import connected_components
+from adlens.operators.links import roots
 from adlens.sources.storage import checkpoint_dir
 
 AXES = 6
 BLOCK = 2048
 LEAF = 512
+#: Blocks that a task holds at a time, and the number of runs of blocks that keeps small tables parallel.
+RUN = 16
+LEAST_RUNS = 8
 
 
 def unit(vectors: pa.Array, size: int) -> np.ndarray:
@@ -125,23 +128,28 @@ def grid_blocks(vectors: DataFrame, size: int, width: float) -> DataFrame:
     )
 
 
-def links_of_size(classes: DataFrame, size: int, least: float) -> DataFrame:
-    """(rep, other, links) for the classes of equal vectors with ``size`` components."""
-    blocks = grid_blocks(classes.where(F.size("embedding") == size), size, float(np.sqrt(2 - 2 * least))).checkpoint()
+def close_blocks(blocks: DataFrame, size: int) -> DataFrame:
+    """(left, right) of all blocks whose cells may be neighbours.
 
-    # Blocks meet on the first axis; the other axes then rule pairs out.
-    reach = F.explode(F.sequence(F.col("low")[0] - 1, F.col("high")[0] + 1)).alias("cell")
-    own = F.explode(F.sequence(F.col("low")[0], F.col("high")[0])).alias("cell")
-    bounds = blocks.select("block", "low", "high")
-    a = bounds.select(F.col("block").alias("a"), F.col("low").alias("a_low"), F.col("high").alias("a_high"), reach)
-    b = bounds.select(F.col("block").alias("b"), F.col("low").alias("b_low"), F.col("high").alias("b_high"), own)
+    Every task reads two runs of stored blocks, so no block is shuffled for each of its pairs.
+    """
+    number = blocks.count()
+    runs = max(1, min(number, max(LEAST_RUNS, -(-number // RUN))))
+    left, right = (
+        blocks.coalesce(runs).select(
+            F.col("block").alias(x), F.col("low").alias(f"{x}_low"), F.col("high").alias(f"{x}_high"), F.struct("reps", "copies", "units", "cells").alias(side)
+        )
+        for x, side in (("a", "left"), ("b", "right"))
+    )
     close = F.col("a") <= F.col("b")
-    for k in range(1, min(AXES, size)):
+    for k in range(min(AXES, size)):
         close &= (F.col("a_low")[k] <= F.col("b_high")[k] + 1) & (F.col("b_low")[k] <= F.col("a_high")[k] + 1)
-    pairs = a.join(b, "cell").where(close).select("a", "b").distinct()
-    held = F.struct("reps", "copies", "units", "cells")
-    left = blocks.select(F.col("block").alias("a"), held.alias("left"))
-    right = blocks.select(F.col("block").alias("b"), held.alias("right"))
+    return left.join(right.hint("shuffle_replicate_nl"), close).select("left", "right")
+
+
+def links_of_size(classes: DataFrame, size: int, least: float) -> DataFrame:
+    """(rep, other, links) for the classes of equal vectors with ``size`` components."""
+    blocks = grid_blocks(classes.where(F.size("embedding") == size), size, float(np.sqrt(2 - 2 * least))).checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,10 +179,7 @@ def links_of_size(classes: DataFrame, size: int, least: float) -> DataFrame:
             [pa.array(ids[linked]), pa.array(ids[found[linked]]), pa.array(counts[linked])], names=["rep", "other", "links"]
         )
 
-    return (
-        pairs.join(left, "a").join(right, "b").select("left", "right")
-        .mapInArrow(compare, "rep bigint, other bigint, links bigint").checkpoint()
-    )
+    return close_blocks(blocks, size).mapInArrow(compare, "rep bigint, other bigint, links bigint").checkpoint()
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:

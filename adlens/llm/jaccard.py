@@ -36,8 +36,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.batches import slices, text_bytes
-from adlens.llm.links import starred_links
 from adlens.operators.graph import connected_components
+from adlens.operators.links import starred_links
 from adlens.sources.storage import checkpoint_dir
 
 COUNTERS = 1 << 21

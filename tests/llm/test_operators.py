@@ -373,3 +373,18 @@ def test_vectors_of_every_length_are_joined(spark):
         data += [(len(data) + k, [float(x) for x in base * (k + 1) + 0.01 * k]) for k in range(2)]
     found = grid_join.near_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(i, 1, i - i % 2) for i in range(6)]
+
+
+def test_blocks_of_vectors_meet_without_a_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr(grid_join, "BLOCK", 16)
+    grid_join.checkpoint_dir(spark)
+    rng = np.random.default_rng(4)
+    rows = [(i, 1, rng.normal(size=3).tolist()) for i in range(400)]
+    vectors = spark.createDataFrame(rows, "rep long, copies long, embedding array<double>")
+    pairs = grid_join.close_blocks(grid_join.grid_blocks(vectors, 3, 0.45).checkpoint(), 3)
+    pairs.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    units = np.array([x / np.linalg.norm(x) for _, _, x in rows])
+    near = {(i, j) for i, j in np.argwhere(units @ units.T >= 0.9).tolist() if i < j}
+    met = {tuple(sorted((i, j))) for r in pairs.collect() for i in r.left.reps for j in r.right.reps}
+    assert near and near <= met
