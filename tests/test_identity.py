@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from adlens.operators import graph, identity, profiles
 from rows import ad_log
 
@@ -87,3 +89,23 @@ def test_distinct_user_estimate_within_five_percent(spark, data_dir):
     assert len(joined) == est.count() == exact.count()
     assert all(r.events == r.n for r in joined)
     assert all(abs(r.users_est - r.exact) <= 0.05 * r.exact for r in joined)
+
+
+def test_components_of_text_ids_are_found_by_numbers_without_clashes(spark, monkeypatch):
+    """The rounds see numbers only; ids that share a number at first, as simulated here, are numbered again."""
+    hashed, tested, calls, seen = F.xxhash64, graph._is_star_forest, [], []
+
+    def clashing(*columns):
+        calls.append(columns)
+        return hashed(*columns) if len(calls) > 1 else F.lit(1).cast("bigint")
+
+    def watched(edges):
+        seen.append({kind for _, kind in edges.dtypes})
+        return tested(edges)
+
+    monkeypatch.setattr(F, "xxhash64", clashing)
+    monkeypatch.setattr(graph, "_is_star_forest", watched)
+    links = spark.createDataFrame([("b", "c"), ("c", "a"), ("x", "x"), ("z", "y"), (None, "q")], "src string, dst string")
+    found = {tuple(r) for r in graph.connected_components(links).collect()}
+    assert found == {("a", "a"), ("b", "a"), ("c", "a"), ("x", "x"), ("y", "y"), ("z", "y")}
+    assert seen and all(kinds == {"bigint"} for kinds in seen)
