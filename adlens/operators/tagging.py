@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import tags as T
 from adlens.operators.areas import with_cell
+from adlens.sources.storage import checkpoint_dir
 
 
 def with_dictionary(log: DataFrame, dictionary: DataFrame | None) -> DataFrame:
@@ -105,8 +106,12 @@ def with_tags(
 ) -> DataFrame:
     """The ``keep`` columns of every event and its live ``tags``, sorted, repeats kept.
 
-    The stop words, a short file, are one array value of the query.
+    The stop words, a short file, are one array value of the query.  The dictionary and the
+    area table are checkpointed, which leaves adaptive execution free to split the events of
+    one app or cell, or of none, over tasks.
     """
+    checkpoint_dir(log.sparkSession)
+    dictionary, area_table = (table and table.checkpoint() for table in (dictionary, area_table))
     none = F.array().cast("array<string>")
     found, slots = T.tag_list([t for t in T.LIVE_TAGGERS if t is not T.business_area])
     rows = with_cell(with_dictionary(log, dictionary)).select(*keep, "cell", found.alias("_found"))

@@ -6,6 +6,9 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from adlens.operators.tagging import with_tags
 from adlens.functions import tags as T
 from adlens.operators import tagging
 from rows import ad_log
@@ -63,3 +66,12 @@ def test_own_taggers_are_applied_beside_the_built_in_ones(spark):
     row = dict(client=2, adspacetype=3)
     assert _tags(spark, row, [T.os, slot_and_client]) == Counter(["D00010002", "S3", "C2"])
     assert _tags(spark, row, [slot_and_client]) == Counter(["S3", "C2"])
+
+
+def test_grouped_side_tables_are_stored_before_events_join_them(spark, capsys):
+    """A join with an unstored group has no shuffle of its own, so a frequent cell's events can't be split over tasks."""
+    log = ad_log(spark, [{"appid": "a", "long": "116.4", "lat": "39.9"}])
+    apps = spark.createDataFrame([("a", "one")], "appid string, appname string").groupBy("appid").agg(F.max("appname").alias("appname"))
+    table = spark.createDataFrame([("wx4g0bm6", ["x"])], "cell string, areas array<string>").groupBy("cell").agg(F.first("areas").alias("areas"))
+    with_tags(log, apps, None, table, ["sessionid"]).explain()
+    assert "Aggregate" not in capsys.readouterr().out
