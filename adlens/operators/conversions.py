@@ -8,7 +8,7 @@ the chance of a click that is lost when every path through it ends there.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 START, END = -(1 << 40), -(1 << 41)
 #: Pairs of orders that may follow each other; the chain is sent to every task.
 MOST_PAIRS = 20_000_000
-#: Numbers that a task holds for the orders that it removes at once.
-CELLS = 1 << 21
+#: What is left of a path when the rest of it no longer counts.
+PRECISION = 1e-14
+#: Orders that a task removes.
+ORDERS_PER_TASK = 250
 
 
 def steps(events: DataFrame) -> DataFrame:
@@ -81,32 +83,69 @@ class Chain:
         by_row = np.flatnonzero(kept)[np.argsort(self.row[kept], kind="stable")]
         self.row, self.column, self.share = self.row[by_row], self.column[by_row], self.share[by_row]
 
-    def chance(self, removed: np.ndarray | None = None) -> np.ndarray:
-        """The chance of a click from each order, in one column for each order that is removed."""
-        columns = 1 if removed is None else len(removed)
-        rows, starts = np.unique(np.sort(self.row), return_index=True)
-        order = np.argsort(self.row, kind="stable")
-        column, share = self.column[order], self.share[order, None]
-        found = np.repeat(self.click[:, None], columns, axis=1)
-        if removed is not None:
-            found[removed, np.arange(columns)] = 0
-        while len(rows):
-            new = self.click[rows, None] + np.add.reduceat(share * found[column], starts)
-            if removed is not None:
-                at = np.searchsorted(rows, removed)
-                inside = np.flatnonzero((at < len(rows)) & (rows[np.minimum(at, len(rows) - 1)] == removed))
-                new[at[inside], inside] = 0
-            change = np.abs(new - found[rows]).max()
-            found[rows] = new
-            if change < 1e-14:
-                break
-        return found[:, 0] if removed is None else found
+    def after(self, values: np.ndarray) -> np.ndarray:
+        """For each order, the mean of ``values`` over what follows it; an end counts as 0."""
+        return np.bincount(self.row, self.share * values[self.column], len(self.orders))
+
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """What reaches each order if ``values`` move on by one step."""
+        return np.bincount(self.column, self.share * values[self.row], len(self.orders))
+
+    def chance(self) -> np.ndarray:
+        """The chance of a click from each order."""
+        return summed(self.after, self.click)
+
+    def visits(self, start: int) -> np.ndarray:
+        """How often a path from ``start`` comes to each order on average."""
+        return summed(self.before, np.arange(len(self.orders)) == start)
+
+    def main_direction(self) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+        """What long paths look like: the part of a vector that fades slowest, how to measure it, and its sum over all steps."""
+        found = []
+        for move in (self.after, self.before):
+            x = np.ones(len(self.orders))
+            for _ in range(50):
+                x = move(x)
+                if not x.any():
+                    return None
+                x /= np.linalg.norm(x)
+            found.append(x)
+        direction, measure = found
+        if direction @ measure < 1e-3:
+            return None
+        return direction, measure / (direction @ measure), summed(self.after, direction)
+
+    def stays(self, order: int, main: tuple[np.ndarray, np.ndarray, np.ndarray] | None) -> float:
+        """How often a path that starts at ``order`` is there on average, its start included.
+
+        The slowest part is taken out in each step and its known sum added, so few steps are left.
+        """
+        total, x = 0.0, np.zeros(len(self.orders))
+        x[order] = 1
+        while np.abs(x).max() > PRECISION:
+            if main:
+                direction, measure, whole = main
+                part = measure @ x
+                x -= part * direction
+                total += part * whole[order]
+            total += x[order]
+            x = self.after(x)
+        return total
+
+
+def summed(move: Callable[[np.ndarray], np.ndarray], first: np.ndarray) -> np.ndarray:
+    """The sum of ``first`` and all that follows from it step by step."""
+    total, x = np.zeros(len(first)), first.astype(float)
+    while np.abs(x).max() > PRECISION / 100:
+        total += x
+        x = move(x)
+    return total
 
 
 def conversion_credit(log: DataFrame, most_companions: int = MOST_COMPANIONS) -> DataFrame:
     """Impressions, removal effect and credited clicks of each ad order.
 
-    The orders on a way to a click are removed one by one, in parallel tasks.
+    Each order on a way to a click is removed in turn, in parallel tasks.
     """
     spark = log.sparkSession
     checkpoint_dir(spark)
@@ -126,22 +165,22 @@ def conversion_credit(log: DataFrame, most_companions: int = MOST_COMPANIONS) ->
     ).toArrow()
     model = Chain(*(rows[c].to_numpy() for c in ("source", "target", "n")))
     start = int(np.searchsorted(model.orders, START))
-    whole = model.chance()
+    whole, visits = model.chance(), model.visits(start)
     useful = np.flatnonzero((whole > 0) & (model.orders != START))
-    shared = spark.sparkContext.broadcast((model.__dict__, float(whole[start])))
+    shared = spark.sparkContext.broadcast((model.__dict__, model.main_direction()))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The chance to come to an order at all, times that of a click from there, is lost without it."""
         held = Chain.__new__(Chain)
-        held.__dict__, chance = dict(shared.value[0]), shared.value[1]
-        size = max(1, CELLS // max(len(held.orders), len(held.row)))
+        held.__dict__, main = dict(shared.value[0]), shared.value[1]
         for batch in batches:
-            places = batch.column(0).to_numpy()
-            for k in range(0, len(places), size):
-                part = places[k : k + size]
-                effect = 1 - held.chance(part)[start] / chance
-                yield pa.RecordBatch.from_arrays([pa.array(held.orders[part].astype(np.int32)), pa.array(effect)], names=["adorderid", "removal_effect"])
+            stays = np.array([held.stays(place, main) for place in batch["place"].to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch["adorderid"], pa.array(batch["most"].to_numpy() / stays)], names=["adorderid", "removal_effect"])
 
-    places = spark.createDataFrame(pa.table({"place": useful})).repartition("place")
+    most = visits[useful] * whole[useful] / whole[start]
+    places = spark.createDataFrame(pa.table({"place": useful, "adorderid": model.orders[useful].astype(np.int32), "most": most}))
+    # Few bytes mean much work here, so the number of tasks is given.
+    places = places.repartition(len(useful) // ORDERS_PER_TASK + 1, "place")
     effects = places.mapInArrow(remove, "adorderid int, removal_effect double").checkpoint()
     total = effects.agg(F.sum("removal_effect")).first()[0]
     effect = F.coalesce("removal_effect", none)

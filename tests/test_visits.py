@@ -128,3 +128,22 @@ def test_credit_of_a_worked_path(spark):
     assert found == {(1, 2, 1.0, 0.5), (2, 1, 1.0, 0.5), (3, 1, 0.0, 0.0)}
     without = conversions.conversion_credit(ad_log(spark, rows[3:])).collect()
     assert {tuple(r) for r in without} == {(1, 1, 0.0, 0.0), (3, 1, 0.0, 0.0)}
+
+
+def test_removal_effects_equal_those_of_chains_without_the_order():
+    """Paths of up to some dozen steps among 40 invented orders, each removed from a dense matrix in turn."""
+    rng = np.random.default_rng(4)
+    source = np.repeat([conversions.START, *range(1, 41)], 6)
+    target = rng.choice([0, conversions.END, *range(1, 41)], len(source), p=[0.05, 0.05] + [0.9 / 40] * 40)
+    model = conversions.Chain(source, target, rng.integers(1, 9, len(source)))
+    start, size = int(np.searchsorted(model.orders, conversions.START)), len(model.orders)
+    steps = np.zeros((size, size))
+    np.add.at(steps, (model.row, model.column), model.share)
+    whole, visits, main = model.chance(), model.visits(start), model.main_direction()
+    assert main and np.allclose(whole, np.linalg.solve(np.eye(size) - steps, model.click), atol=1e-12)
+    for order in np.flatnonzero(model.orders > 0):
+        left, click = steps.copy(), model.click.copy()
+        left[order], click[order] = 0, 0
+        wanted = 1 - np.linalg.solve(np.eye(size) - left, click)[start] / whole[start]
+        for known in (main, None):
+            assert visits[order] * whole[order] / whole[start] / model.stays(order, known) == pytest.approx(wanted, abs=1e-11)
