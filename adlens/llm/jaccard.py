@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.batches import slices, text_bytes
+from adlens.llm.key_filter import split_by_keys
 from adlens.operators.graph import connected_components
 from adlens.operators.links import starred_links
 from adlens.sources.storage import checkpoint_dir
@@ -368,8 +369,10 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     # Two different parts meet once; a part alone is searched as part of each such pair.
     members = members.where("parts = 1 or own != other").select(
         "set_key", "group", "band", "row", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")
-    )
-    texts = docs.select(row_key(), "text").join(members, "row").drop("row")
+    ).checkpoint()
+    # Most texts have no possible partner; they are not shuffled.
+    texts, _ = split_by_keys(docs.select(row_key(), "text"), "row", members.select("row"))
+    texts = texts.join(members, "row").drop("row")
     links = search(texts, width, percent).checkpoint()
     classes = connected_components(starred_links(links)).withColumnRenamed("id", "set_key")
     joined = facts.join(classes, "set_key", "left").select(

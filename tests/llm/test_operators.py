@@ -17,8 +17,8 @@ import pyarrow as pa
 import pytest
 
 from adlens.llm import (
-    bpe, context_trees, cotraining, credentials, grams, grid_join, jaccard, language, mixing, perplexity, sharding,
-    subwords,
+    bpe, context_trees, cotraining, credentials, grams, grid_join, jaccard, key_filter, language, mixing, perplexity,
+    sharding, subwords,
 )
 
 COLUMNS = "doc_id long, text string, source string, lang string, n_tokens int"
@@ -236,6 +236,17 @@ def test_language_and_quality(spark, docs):
     assert all(r.kept for r in cotraining.judged(docs, labels.limit(0)).collect())
 
 
+def test_only_rows_with_a_wanted_key_are_set_apart(spark):
+    jaccard.checkpoint_dir(spark)
+    rows = spark.range(-2000, 40000).selectExpr("id", "cast(id AS string) AS _row", "if(id = 5, null, id) AS _bits")
+    keys = spark.range(-2000, 40000, 20).union(spark.range(3))
+    asked, others = ([r.id for r in x.collect()] for x in key_filter.split_by_keys(rows, "id", keys))
+    assert sorted(asked + others) == list(range(-2000, 40000))
+    assert {r.id for r in keys.collect()} <= set(asked) and len(asked) < 6000
+    none, every = key_filter.split_by_keys(rows, "id", keys.limit(0))
+    assert none.count() == 0 and every.columns == rows.columns and sorted(every.collect()[0].asDict()) == ["_bits", "_row", "id"]
+
+
 def test_samples_are_bounded_in_bytes_and_hold_no_row_twice(spark):
     rows = [(i, "x" * 100) for i in range(20)] * 2 + [(99, "y" * 5000), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
