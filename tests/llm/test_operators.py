@@ -247,6 +247,21 @@ def test_only_rows_with_a_wanted_key_are_set_apart(spark):
     assert none.count() == 0 and every.columns == rows.columns and sorted(every.collect()[0].asDict()) == ["_bits", "_row", "id"]
 
 
+def test_texts_are_not_shuffled_to_meet_labels(spark, docs, monkeypatch, capsys):
+    """With labels too many to broadcast, the texts that teach still come from a plain scan."""
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(0, 120, 2)], "doc_id long, quality int")
+    fetched = cotraining.fetched
+    monkeypatch.setattr(cotraining, "fetched", lambda rows, *rest: rows.explain() or fetched(rows, *rest))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert cotraining.fit(docs, labels)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plans = capsys.readouterr().out
+    shuffles = [line for line in plans.splitlines() if "Exchange hashpartitioning" in line or "SortMergeJoin" in line]
+    assert plans.count("Physical Plan") == 4 and all("hashpartitioning(doc_id" in line and "quality" in line for line in shuffles)
+
+
 def test_samples_are_bounded_in_bytes_and_hold_no_row_twice(spark):
     rows = [(i, "x" * 100) for i in range(20)] * 2 + [(99, "y" * 5000), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
