@@ -17,13 +17,13 @@ from pyspark.sql.types import StructType
 BATCH_BYTES = 2 << 20
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows whose texts hold about BATCH_BYTES, one row at least."""
+def slices(batch: pa.RecordBatch, column: str, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows whose texts hold about ``most`` bytes, one row at least."""
     start, held = 0, 0
     values = batch.column(column)
     size = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     for i, n in enumerate(size(values).fill_null(0).to_pylist()):
-        if held and held + n > BATCH_BYTES:
+        if held and held + n > most:
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += n

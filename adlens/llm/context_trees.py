@@ -43,6 +43,8 @@ from adlens.sources.storage import checkpoint_dir
 DEPTH = 6
 BLOCK_BYTES = 32 << 20
 SAMPLE_BYTES = 4 << 20
+#: Text whose n-grams a task lists at once; they take many times its size.
+SLICE_BYTES = 1 << 19
 PARTS_PER_BLOCK = 4
 MOST_WORDS = 1 << 20
 END = b"\n"
@@ -187,11 +189,12 @@ def with_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     # The same rows get the same block whenever Spark computes them.
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
 
-    def ask(table: pa.Table) -> pa.Table:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A block's distinct n-grams and their counts in training, by part."""
-        found = []
-        for batch in table.to_batches():
-            for rows in slices(batch, "text"):
+        found, block = [], None
+        for batch in batches:
+            block = batch.column("block")[0].as_py()
+            for rows in slices(batch, "text", SLICE_BYTES):
                 texts = [normalised(x) for x in text_bytes(rows, "text")]
                 held = rows.column("held_out").to_pylist()
                 for out in (False, True):
@@ -203,13 +206,15 @@ def with_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
                     found = [merged(found)]
         keys, n = merged(found)
         ends = [0, *np.searchsorted(keys, cuts), len(keys)]
-        block = table["block"][0].as_py()
         rows = [
             (part, block, pack(keys[a:b]), zlib.compress(n[a:b].tobytes(), 1))
             for part, (a, b) in enumerate(zip(ends, ends[1:], strict=False))
             if a < b
         ]
-        return pa.table(dict(zip(("part", "block", "keys", "n"), map(list, zip(*rows, strict=True)), strict=True)))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)]
+        yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "keys", "n"])
+        # A worker stays for later tasks; what it no longer needs shouldn't.
+        pa.default_memory_pool().release_unused()
 
     def gathered(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """What each block asks for, and the part's distinct keys with their counts."""
@@ -242,7 +247,7 @@ def with_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
         scores = TextScores(lambda grams: values[np.searchsorted(keys, by_context(grams, depth))], depth + 1)
         found, sizes = [], []
         for batch in table.to_batches():
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE_BYTES):
                 texts = [normalised(x) for x in text_bytes(rows, "text")]
                 found.append(scores(texts))
                 sizes += map(len, texts)

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from adlens.llm.batches import slices, text_bytes
 
 
+#: Ranges of keys that are merged one after another.
+MERGED_RANGES = 16
+
+
 def normalised(text: bytes) -> bytes:
     return b" ".join(text.lower().split()) + b"\n"
 
@@ -47,9 +51,24 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order and the sums of their counts."""
-    keys, place = distinct(np.concatenate([k for k, _ in parts]))
-    return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+    """Distinct keys in order and the sums of their counts.
+
+    The parts are merged range by range, which needs little memory beyond the result.
+    """
+    orders = [None if (k[1:] >= k[:-1]).all() else np.argsort(k, kind="stable") for k, _ in parts]
+    parts = [part if order is None else (part[0][order], part[1][order]) for part, order in zip(parts, orders, strict=True)]
+    longest = max((k for k, _ in parts), key=len)
+    cuts = longest[len(longest) * np.arange(1, MERGED_RANGES) // MERGED_RANGES] if len(longest) else longest
+    ends = [[0, *np.searchsorted(k, cuts), len(k)] for k, _ in parts]
+    found = [(longest[:0], np.zeros(0, np.int64))]
+    for r in range(len(cuts) + 1):
+        keys, n = (np.concatenate([part[side][e[r] : e[r + 1]] for part, e in zip(parts, ends, strict=True)]) for side in (0, 1))
+        if len(keys):
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            found.append((keys[first], np.add.reduceat(n[order], first).astype(np.int64)))
+    return np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found])
 
 
 def count_grams(docs: DataFrame, order: int, text: str = "text") -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from functools import cache
@@ -147,6 +148,19 @@ def test_context_tree_is_a_distribution(spark, docs):
     assert np.allclose(whole, tree_scores(spark, keys, n, 2, 7), atol=1e-9)
 
 
+def test_merging_counts_needs_little_memory():
+    """Sums over parts of made-up keys, in order or not, with few bytes held beyond parts and result."""
+    rng = np.random.default_rng(2)
+    parts = [(np.unique(rng.integers(0, 1 << 40, 300_000)), 1), (np.unique(rng.integers(0, 1 << 40, 200_000)), 2)]
+    parts = [(k, np.full(len(k), n)) for k, n in parts] + [(np.array([7, 3, 7]), np.array([1, 1, 1]))]
+    tracemalloc.start()
+    keys, n = grams.merged(parts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (np.diff(keys) > 0).all() and n.sum() == sum(x.sum() for _, x in parts) and n[keys == 7] >= 2
+    assert peak < 3 * (keys.nbytes + n.nbytes)
+
+
 def brute_tree_score(text: bytes, training: list[bytes], depth: int) -> float:
     """Log10 probability of a text by the definition: every context's decisions, counted one by one."""
     counts: dict[tuple, list[int]] = {}
