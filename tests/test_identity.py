@@ -109,3 +109,15 @@ def test_components_of_text_ids_are_found_by_numbers_without_clashes(spark, monk
     found = {tuple(r) for r in graph.connected_components(links).collect()}
     assert found == {("a", "a"), ("b", "a"), ("c", "a"), ("x", "x"), ("y", "y"), ("z", "y")}
     assert seen and all(kinds == {"bigint"} for kinds in seen)
+
+
+def test_star_forests_are_told_with_one_shuffle(spark, capsys, monkeypatch):
+    """Two parents or a parent above another one are no star; repeated links are."""
+    stars = [([(2, 1), (3, 1), (5, 4), (5, 4)], True), ([(3, 1), (3, 2)], False), ([(3, 2), (2, 1)], False), ([], True)]
+    for edges, star in stars:
+        assert graph._is_star_forest(spark.createDataFrame(edges, "u long, v long")) == star
+    rows = spark.createDataFrame(stars[0][0], "u long, v long")
+    limit = type(rows).limit
+    monkeypatch.setattr(type(rows), "limit", lambda self, n: self.explain() or limit(self, n))
+    graph._is_star_forest(rows)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
