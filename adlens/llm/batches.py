@@ -6,6 +6,7 @@ An input column named like an added one, in any letter case, is replaced.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -31,6 +32,12 @@ def slices(batch: pa.RecordBatch, column: str, most: int = BATCH_BYTES) -> Itera
         yield batch.slice(start)
 
 
+def release_memory() -> None:
+    """Give back what a finished task held: its Python process stays for later tasks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def with_columns(
     df: DataFrame,
     text: str,
@@ -54,8 +61,7 @@ def with_columns(
             for part in slices(batch, text):
                 columns = [part.column(c) for c in names] + compute(part)
                 yield pa.RecordBatch.from_arrays(columns, names=names + new.names)
-        # A worker stays for later tasks; what it no longer needs shouldn't.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return df.mapInArrow(run, StructType(kept + new.fields))
 

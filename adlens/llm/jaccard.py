@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.batches import slices, text_bytes
+from adlens.llm.batches import release_memory, slices, text_bytes
 from adlens.llm.key_filter import split_by_keys
 from adlens.operators.graph import connected_components
 from adlens.operators.links import starred_links
@@ -44,7 +44,9 @@ from adlens.sources.storage import checkpoint_dir
 COUNTERS = 1 << 21
 CHUNK = 1 << 14
 PART_BYTES = 24 << 20
-MOST_POSTINGS = 1 << 20
+MOST_POSTINGS = 1 << 19
+#: Rows that a task hands on at once, so that neither side holds large batches.
+MOST_SENT = 1 << 16
 #: Sets with a common shingle are paired up to this number; more are searched together.
 MOST_PAIRED = 8
 
@@ -84,6 +86,12 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return [np.unique(shingle_hashes(words, width)) for words in word_hashes(texts)]
 
 
+def sent(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in short runs of rows."""
+    for start in range(0, batch.num_rows, MOST_SENT):
+        yield batch.slice(start, MOST_SENT)
+
+
 def needed(size: int, percent: int) -> int:
     """The overlap without which a set of this size reaches no other one."""
     return -(-percent * size // 100)
@@ -132,6 +140,7 @@ def shingle_facts(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
             empty = [pa.nulls(len(chunks), pa.int64())] * 5
             empty.append(pa.nulls(len(chunks), pa.binary()))
             yield pa.RecordBatch.from_arrays([*empty, pa.array(range(len(chunks)), pa.int32()), pa.array(chunks)], names=names)
+        release_memory()
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(np.frombuffer(x, np.uint32).astype(np.int64) for b in batches for x in b.column("counts").to_pylist())
@@ -178,10 +187,12 @@ def candidates(docs: DataFrame, counts: np.ndarray, width: int, percent: int) ->
                         sizes.append(len(s))
                         held += len(found[-1])
                 if held >= MOST_POSTINGS:
-                    yield combined(found, keys, sizes)
+                    yield from sent(combined(found, keys, sizes))
                     found, keys, sizes, held = [], [], [], 0
         if found:
-            yield combined(found, keys, sizes)
+            yield from sent(combined(found, keys, sizes))
+        found, keys = [], []
+        release_memory()
 
     def met(shingles: np.ndarray, sets: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
         """Candidates of whole lists of postings."""
@@ -209,11 +220,13 @@ def candidates(docs: DataFrame, counts: np.ndarray, width: int, percent: int) ->
                 # The last list may go on in the next batch.
                 whole = [np.concatenate(x) for x in zip(*held, strict=True)]
                 end = np.searchsorted(whole[0], whole[0][-1])
-                yield met(*[x[:end] for x in whole])
+                yield from sent(met(*[x[:end] for x in whole]))
                 held = [[x[end:] for x in whole]]
                 size = len(held[0][0])
         if size:
-            yield met(*[np.concatenate(x) for x in zip(*held, strict=True)])
+            yield from sent(met(*[np.concatenate(x) for x in zip(*held, strict=True)]))
+        held = []
+        release_memory()
 
     postings = docs.select("text").mapInArrow(run, "shingle bigint, set bigint, size int")
     return postings.repartition("shingle").sortWithinPartitions("shingle", "set").mapInArrow(meet, "shingle bigint, src bigint, dst bigint")
@@ -354,7 +367,8 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     # One document of each set brings its text.
     first = F.min(F.struct("row", "n_bytes", "n_shingles", "sketch")).alias("d")
     members = facts.where("n_shingles > 0").groupBy("set_key").agg(first).select("set_key", "d.*").checkpoint()
-    near = possible_links(docs, members, counts, width, percent)
+    # Tested and joined in separate stages, so no task needs two Python processes at once.
+    near = possible_links(docs, members, counts, width, percent).checkpoint()
     groups = connected_components(starred_links(near)).select(F.col("id").alias("set_key"), F.col("component").alias("group"))
     members = members.drop("sketch").join(groups, "set_key")
     # Sizes of similar sets are at most one step apart, so each set and the next smaller ones meet in a band.

@@ -284,6 +284,13 @@ def test_samples_are_bounded_in_bytes_and_hold_no_row_twice(spark):
     assert len(few) == 11 and sum(len(x or "") for x in few) == 1000
 
 
+def test_large_batches_are_sent_in_short_runs():
+    whole = pa.RecordBatch.from_arrays([pa.array(range(2 * jaccard.MOST_SENT + 1))], names=["n"])
+    runs = list(jaccard.sent(whole))
+    assert [x.num_rows for x in runs] == [jaccard.MOST_SENT, jaccard.MOST_SENT, 1]
+    assert pa.Table.from_batches(runs).to_pydict() == pa.Table.from_batches([whole]).to_pydict()
+
+
 def test_jaccard_components(docs):
     rows = {r.doc_id: r for r in jaccard.similar_texts(docs, 4, 85).collect()}
     assert [rows[i].component_id for i in (0, 200, 201)] == [0, 0, 0]
