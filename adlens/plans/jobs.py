@@ -34,7 +34,7 @@ def unified_profiles_from_paths(
     app_dict = dictionary.parse_tab(dictionary.read_files(spark, dictionary_path), None)
     stops = stopwords.read_file(spark, stop_words_path)
     areas = refresh_area_table(log, spark.read.parquet(area_cache_path), spark.read.parquet(responses_path))
-    per_id = profiles.user_profiles(log, app_dict, stops, areas)
+    per_id = profiles.user_profiles(log, app_dict, stops, areas, summed=False)
     return profiles.unified_profiles(per_id, identity.identity_components(log))
 
 

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from adlens.operators import graph, identity, profiles
+from adlens.operators.areas import with_cell
 from rows import ad_log
 
 # Device ids are made up for the test.
@@ -121,3 +122,31 @@ def test_star_forests_are_told_with_one_shuffle(spark, capsys, monkeypatch):
     monkeypatch.setattr(type(rows), "limit", lambda self, n: self.explain() or limit(self, n))
     graph._is_star_forest(rows)
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_profiles_from_tag_lists_equal_summed_ones(spark):
+    """Made-up events; one user has two primary ids."""
+    rows = [
+        dict(imei="1", keywords="news|sport|news", long="116.4", lat="39.9"), dict(imei="1", mac="m"), dict(mac="m", keywords="sport"),
+        dict(mac="n", keywords="the|news"), dict(keywords="lost"),
+    ]
+    log = ad_log(spark, rows)
+    stops = spark.createDataFrame([("the",)], "word string")
+    cell = with_cell(log).where("cell IS NOT NULL").first().cell
+    areas = spark.createDataFrame([(cell, ["Old Town", "Park", "Park"])], "cell string, areas array<string>")
+    users = identity.identity_components(log)
+    summed, lists = (
+        {tuple(r) for r in profiles.unified_profile_tags(profiles.user_profiles(log, None, stops, areas, summed=x), users).collect()}
+        for x in (True, False)
+    )
+    assert lists == summed and len({r[0] for r in lists}) == 2
+    assert {(t, n) for _, t, n in lists} >= {("Park", 2), ("Knews", 2), ("Ksport", 2), ("Knews", 1)}
+
+
+def test_vertices_of_one_parent_follow_it_through_the_rounds(spark, monkeypatch):
+    """Links that no task has joined first: chains, stars, a pair and a self-link."""
+    monkeypatch.setattr(graph, "starred_links", lambda links: links)
+    links = [(i, i + 1) for i in range(12)] + [(5, x) for x in range(20, 26)] + [(30, 31), (40, 40), (31, 30)]
+    found = graph.connected_components(spark.createDataFrame(links, "src long, dst long")).collect()
+    want = {**dict.fromkeys([*range(13), *range(20, 26)], 0), 30: 30, 31: 30, 40: 40}
+    assert {r.id: r.component for r in found} == want and len(found) == len(want)
