@@ -2,8 +2,8 @@
 
 Cells lie in a tree of larger cells, one character of the geohash at a time.  Every
 searching cell goes down the tree with the larger cells that may hold its nearest one.  One
-that is surely further than the best other's farthest point is left behind, so that a
-few remain at each step, and no cell meets all others.
+that is surely further than the nearest target met so far is left behind before rows are
+shuffled, so that a few remain at each step, and no cell meets all others.
 """
 
 from __future__ import annotations
@@ -67,29 +67,27 @@ def nearest_cells(asked: DataFrame, named: DataFrame) -> DataFrame:
     valid = f"^[{GEOHASH_ALPHABET}]{{{CELL_LENGTH}}}$"
     targets = named.where(F.col("cell").rlike(valid)).select(F.col("cell").alias("node")).distinct().checkpoint()
     west, south, width, height = _box(F.col("cell"), CELL_LENGTH)
-    # The largest cells are at most as many as the alphabet's letters.
-    roots = [r[0] for r in targets.select(F.substring("node", 1, 1)).distinct().collect()]
     searching = asked.select("cell", (west + width / 2).alias("long"), (south + height / 2).alias("lat")).checkpoint()
-    found = searching.withColumn("node", F.explode(F.lit(roots).cast("array<string>")))
+    # Nothing on earth is further away than the first bound.
+    found = searching.select("*", F.lit(4 * RADIUS).alias("bound"), F.lit("").alias("parent"))
     per_cell = Window.partitionBy("cell")
     for length in range(1, CELL_LENGTH):
-        if length > 1:
-            found = found.withColumnRenamed("node", "parent").join(_nodes(targets, length), "parent").drop("parent")
-        box = F.struct(*[c.alias(n) for c, n in zip(_box(F.col("node"), length), ("west", "south", "width", "height"), strict=True)])
-        centre = _arc(F.col("long"), F.col("lat"), F.col("box.west") + F.col("box.width") / 2, F.col("box.south") + F.col("box.height") / 2)
+        nodes = _nodes(targets, length)
+        # The largest cells are few, however many targets they hold.
+        found = found.join(F.broadcast(nodes) if length <= 3 else nodes, "parent").withColumn("_least", _least_distance("box", "long", "lat"))
+        met = _arc(F.col("long"), F.col("lat"), F.col("_long"), F.col("_lat"))
         found = (
-            found.withColumn("box", box)
-            .withColumn("_least", _least_distance("box", "long", "lat"))
-            .withColumn("_most", centre + RADIUS * (F.col("box.width") + F.col("box.height")) / 2)
-            .withColumn("_best", F.min("_most").over(per_cell))
-            .where("_least <= _best + 1")
-            .select("cell", "long", "lat", "node")
+            # Equally far targets differ by up to a metre before rounding.
+            found.where("_least <= bound + 2")
+            .select("cell", "long", "lat", F.least("bound", met).alias("_met"), "_least", F.col("node").alias("parent"))
+            .withColumn("bound", F.min("_met").over(per_cell))
+            .where("_least <= bound + 2")
+            .select("cell", "long", "lat", "bound", "parent")
         )
         if length % 3 == 0:
             found = found.checkpoint()
-    found = found.withColumnRenamed("node", "parent").join(_nodes(targets, CELL_LENGTH), "parent")
-    x, y, w, h = _box(F.col("node"), CELL_LENGTH)
-    distance = F.round(_arc(F.col("long"), F.col("lat"), x + w / 2, y + h / 2)).cast("bigint")
+    found = found.join(_nodes(targets, CELL_LENGTH), "parent")
+    distance = F.round(_arc(F.col("long"), F.col("lat"), F.col("_long"), F.col("_lat"))).cast("bigint")
     return (
         found.select("cell", F.struct(distance.alias("distance_m"), F.col("node").alias("nearest_cell")).alias("near"))
         .groupBy("cell")
@@ -99,9 +97,12 @@ def nearest_cells(asked: DataFrame, named: DataFrame) -> DataFrame:
 
 
 def _nodes(targets: DataFrame, length: int) -> DataFrame:
-    """The cells of ``length`` characters that hold a target, with the larger cell around each."""
-    node = F.substring("node", 1, length)
-    return targets.select(node.alias("node")).distinct().withColumn("parent", F.substring("node", 1, length - 1))
+    """The cells of ``length`` characters that hold a target, each with its box, the centre of one target and the larger cell around."""
+    nodes = targets.groupBy(F.substring("node", 1, length).alias("node")).agg(F.min("node").alias("some"))
+    box = F.struct(*[c.alias(n) for c, n in zip(_box(F.col("node"), length), ("west", "south", "width", "height"), strict=True)])
+    west, south, width, height = _box(F.col("some"), CELL_LENGTH)
+    parent = F.substring("node", 1, length - 1).alias("parent")
+    return nodes.select("node", parent, box.alias("box"), (west + width / 2).alias("_long"), (south + height / 2).alias("_lat"))
 
 
 def nearest_areas(log: DataFrame, area_table: DataFrame) -> DataFrame:

@@ -70,3 +70,12 @@ def test_nearest_cells_equal_brute_force(spark):
     tables = [spark.createDataFrame([(c,) for c in x], "cell string") for x in (asked, [*named, "short", "ABCDEFGH", "aaaaaaaa"])]
     assert {r.cell: (r.distance_m, r.nearest_cell) for r in nearest.nearest_cells(*tables).collect()} == want
     assert nearest.nearest_cells(tables[0], tables[1].limit(0)).count() == 0
+
+
+def test_larger_cells_know_a_target_inside(spark):
+    """The bound on the search is the distance of a real target, not of a cell's far corner."""
+    targets = spark.createDataFrame([("wx4g0bcd",), ("wx4g0bce",), ("wtw3sjq6",)], "node string")
+    rows = nearest._nodes(targets, 3).collect()
+    assert {(r.parent, r.node) for r in rows} == {("wx", "wx4"), ("wt", "wtw")}
+    for r in rows:
+        assert 0 < r._long - r.box.west < r.box.width and 0 < r._lat - r.box.south < r.box.height
