@@ -35,7 +35,9 @@ def slices(batch: pa.RecordBatch, column: str, most: int = BATCH_BYTES) -> Itera
 def release_memory() -> None:
     """Give back what a finished task held: its Python process stays for later tasks."""
     gc.collect()
-    pa.default_memory_pool().release_unused()
+    # Arrow's own memory, and the system's, where numpy and Python keep theirs.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def with_columns(

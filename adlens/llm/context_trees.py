@@ -14,7 +14,8 @@ Each part then sends every block the probabilities of the n-grams it asked for.
 
 The word baseline is a smoothed unigram model.  Words that make up at least one
 part in ``MOST_WORDS`` of the training tokens are sent to all executors; all others
-are joined to their counts.
+are joined to their counts.  A text's words are counted where its bytes are scored, so
+a task needs a single Python process.
 
 Defined cases: a null or empty text is a lone end token; without training texts
 every decision has probability 1/2; equal texts get equal scores; repeated rows
@@ -31,12 +32,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from adlens.llm.batches import id_remainder, slices, text_bytes
+from adlens.llm.batches import id_remainder, release_memory, slices, text_bytes
 from adlens.llm.grams import TextScores, distinct, merged, normalised, packed
 from adlens.sources.storage import checkpoint_dir
 
@@ -181,8 +181,13 @@ def bounds(docs: DataFrame, size: int, parts: int, depth: int) -> np.ndarray:
     return np.unique(keys[np.arange(1, parts) * len(keys) // parts])
 
 
-def with_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """``docs`` (doc_id, text, held_out) with each text's ``score`` by the tree of those not held out, and its ``bits_per_byte``."""
+def with_scores(
+    docs: DataFrame, depth: int = DEPTH, added: str = "", facts: Callable[[list[bytes]], pa.RecordBatch] | None = None
+) -> DataFrame:
+    """``docs`` (doc_id, text, held_out) with each text's ``score`` by the tree of those not held out, and its ``bits_per_byte``.
+
+    With ``facts``, what it makes of the texts takes their place: columns of the DDL schema ``added``.
+    """
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // BLOCK_BYTES + 1
     cuts = bounds(docs, size, blocks * PARTS_PER_BLOCK, depth)
@@ -191,6 +196,7 @@ def with_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A block's distinct n-grams and their counts in training, by part."""
+        release_memory()
         found, block = [], None
         for batch in batches:
             block = batch.column("block")[0].as_py()
@@ -213,11 +219,10 @@ def with_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
         ]
         columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)]
         yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "keys", "n"])
-        # A worker stays for later tasks; what it no longer needs shouldn't.
-        pa.default_memory_pool().release_unused()
 
     def gathered(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """What each block asks for, and the part's distinct keys with their counts."""
+        release_memory()
         asked = [unpack(x) for x in table["keys"].to_pylist()]
         counts = [np.frombuffer(zlib.decompress(x), np.int64) for x in table["n"].to_pylist()]
         return asked, *merged(list(zip(asked, counts, strict=True)))
@@ -239,25 +244,35 @@ def with_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
         return table.select(["part", "block", "keys"]).append_column("scores", pa.array(found, pa.binary()))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         # A task that runs again gets its rows in another order; they leave in the same one.
-        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        answers = answers.sort_by("part")
-        keys = np.concatenate([unpack(x.as_py()) for x in answers["keys"]])
-        values = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in answers["scores"]])
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).drop_columns("block")
+        order = np.argsort(answers["part"].to_numpy()).tolist()
+        keys = np.concatenate([unpack(answers["keys"][i].as_py()) for i in order])
+        values = np.concatenate([np.frombuffer(answers["scores"][i].as_py(), np.float32) for i in order])
         scores = TextScores(lambda grams: values[np.searchsorted(keys, by_context(grams, depth))], depth + 1)
-        found, sizes = [], []
+        found, sizes, own = [], [], []
         for batch in table.to_batches():
             for rows in slices(batch, "text", SLICE_BYTES):
-                texts = [normalised(x) for x in text_bytes(rows, "text")]
+                texts = text_bytes(rows, "text")
+                if facts:
+                    own.append(facts(texts))
+                texts = [normalised(x) for x in texts]
                 found.append(scores(texts))
                 sizes += map(len, texts)
+        if facts:
+            table = table.drop_columns("text")
+            for name, column in zip(own[0].schema.names, pa.Table.from_batches(own).columns, strict=True):
+                table = table.append_column(name, column)
         found = np.concatenate(found)
         bits = -found * np.log2(10) / np.array(sizes)
-        return table.drop_columns("block").append_column("score", pa.array(found)).append_column("bits_per_byte", pa.array(bits))
+        return table.append_column("score", pa.array(found)).append_column("bits_per_byte", pa.array(bits))
 
     answers = asked.groupBy("part").cogroup(shared.groupBy("part"))
     answers = answers.applyInArrow(answer, "part bigint, block bigint, keys binary, scores binary")
-    schema = StructType([*docs.schema.fields, *[StructField(c, DoubleType()) for c in ("score", "bits_per_byte")]])
+    kept = [f for f in docs.schema.fields if f.name != "text" or not facts]
+    new = StructType.fromDDL(added).fields if facts else []
+    schema = StructType([*kept, *new, *[StructField(c, DoubleType()) for c in ("score", "bits_per_byte")]])
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
@@ -286,54 +301,37 @@ def scored(docs: DataFrame, modulus: int = 7, held_out: int = 2) -> DataFrame:
     words = count_words(training).checkpoint()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.where(F.col("n") * MOST_WORDS >= total).toArrow()
-    common = spark.sparkContext.broadcast(
-        dict(zip(common["word"].to_pylist(), common["n"].to_pylist(), strict=True))
-    )
+    logs = [float(np.log10(n + 1)) for n in common["n"].to_pylist()]
+    common = spark.sparkContext.broadcast(dict(zip(common["word"].to_pylist(), logs, strict=True)))
 
-    facts = rows.schema["doc_id"].dataType.simpleString()
-    facts = f"doc_id {facts}, held_out boolean, n_tokens bigint, n_known bigint, base double, score double, bits_per_byte double"
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with each document's facts, and one for each of its distinct words that isn't common.
-
-        The word of a document's own row holds a space and so equals no other.
-        """
+    def facts(texts: list[bytes]) -> pa.RecordBatch:
+        """Counts of each text's tokens and of its distinct words that aren't common, after a blank first entry."""
         known = common.value
-        logs = {word: float(np.log10(n + 1)) for word, n in known.items()}
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for part in slices(batch, "text"):
-                texts = text_bytes(part, "text")
-                first, sums = row, []
-                keys: list[int] = []
-                words: list[bytes] = []
-                times: list[int] = []
-                for value in texts:
-                    tokens = value.lower().split()
-                    tokens.append(END)
-                    rare = Counter([token for token in tokens if token not in known])
-                    base = sum([logs[token] for token in tokens if token in known])
-                    sums.append((len(tokens), len(tokens) - rare.total(), base))
-                    keys += [row] * len(rare)
-                    words += rare.keys()
-                    times += rare.values()
-                    row += 1
-                own = [pa.array(column) for column in zip(*sums, strict=True)]
-                own = [part.column("doc_id"), part.column("held_out"), *own, part.column("score"), part.column("bits_per_byte")]
-                own = pa.StructArray.from_arrays(own, names=names)
-                found = range(first, row)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found, pa.int64()), pa.array([b" %d" % x for x in found]), pa.array([0] * len(texts)), own],
-                    names=["row", "word", "times", "doc"],
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.int64()), pa.array(words, pa.binary()), pa.array(times, pa.int64()),
-                     pa.nulls(len(keys), own.type)],
-                    names=["row", "word", "times", "doc"],
-                )
+        sums, ends = [], [0]
+        words: list[bytes] = []
+        times: list[int] = []
+        for value in texts:
+            tokens = value.lower().split()
+            tokens.append(END)
+            rare = Counter([token for token in tokens if token not in known])
+            base = sum([known[token] for token in tokens if token in known])
+            sums.append((len(tokens), len(tokens) - rare.total(), base))
+            words += [b"", *rare]
+            times += [0, *rare.values()]
+            ends.append(len(words))
+        listed = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(times, pa.int64())], names=["word", "times"])
+        columns = [pa.array(c, t) for c, t in zip(zip(*sums, strict=True), (pa.int64(), pa.int64(), pa.float64()), strict=True)]
+        columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), listed))
+        return pa.RecordBatch.from_arrays(columns, names=["n_tokens", "n_known", "base", "words"])
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "bits_per_byte"]
-    found = with_scores(rows).mapInArrow(run, f"row bigint, word binary, times bigint, doc struct<{facts}>")
+    added = "n_tokens bigint, n_known bigint, base double, words array<struct<word binary, times bigint>>"
+    found = with_scores(rows, added=added, facts=facts).withColumn("row", F.monotonically_increasing_id())
+    found = found.select("row", F.struct(*names).alias("doc"), F.posexplode("words").alias("at", "entry"))
+    # The first entry carries the document.  Its word holds a space and so equals no other.
+    first = F.col("at") == 0
+    word = F.when(first, F.concat(F.lit(" "), F.col("row").cast("string")).cast("binary")).otherwise(F.col("entry.word"))
+    found = found.select("row", word.alias("word"), "entry.times", F.when(first, F.col("doc")).alias("doc"))
     seen = F.coalesce("n", F.lit(0))
     sums = (
         found.join(words, "word", "left")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 import tracemalloc
 import zlib
 from collections import Counter
@@ -234,6 +235,12 @@ def test_context_tree_sees_six_bytes_back(spark):
     assert row.score > -0.4 * 3000
 
 
+def test_context_tree_scores_and_counts_words_in_one_process(docs):
+    """A second Python step after the scores would double the processes of each task."""
+    plan = context_trees.scored(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and not re.search(r"\bMapInArrow\b", plan)
+
+
 def test_context_tree_rows(docs):
     rows = {r.doc_id: r for r in context_trees.scored(docs).collect()}
     assert len(rows) == 126 and rows[202].n_tokens == 1 and rows[204].n_tokens == 3
