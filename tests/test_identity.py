@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -150,3 +151,16 @@ def test_vertices_of_one_parent_follow_it_through_the_rounds(spark, monkeypatch)
     found = graph.connected_components(spark.createDataFrame(links, "src long, dst long")).collect()
     want = {**dict.fromkeys([*range(13), *range(20, 26)], 0), 30: 30, 31: 30, 40: 40}
     assert {r.id: r.component for r in found} == want and len(found) == len(want)
+
+
+def test_tag_lists_meet_their_user_in_one_shuffle(spark, monkeypatch):
+    """Counted inside tasks a few at a time, as a task counts many tags in several goes."""
+    monkeypatch.setattr(profiles, "COUNTED_TAGS", 3)
+    # Made-up lists: repeated tags, a user in several rows, an id that no list names.
+    lists = spark.createDataFrame([("a", ["x", "y", "x"]), ("b", ["x"]), ("c", ["é"]), ("a", ["y", "x"])], "user_id string, tags array<string>")
+    users = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c"), ("d", "d")], "id string, component string")
+    unified = profiles.unified_profiles(lists.coalesce(1), users)
+    got = {r.user_id: (r.ids, [tuple(t) for t in r.tags]) for r in unified.collect()}
+    assert got == {"a": (["a", "b"], [("x", 4), ("y", 2)]), "c": (["c"], [("é", 1)]), "d": (["d"], [])}
+    plan = unified._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(user_id#\w+, tag#", plan)
