op5_similar_documents: hash the words and shingles of many texts at once

Symptom: Finding similar documents spent most of its CPU time in Python; both passes over the texts looked up each word in a Python dict and hashed each text's shingles on its own.
Evidence: Over 0.51 GB of documents the two passes took 93 and 106 of the task seconds; in a sample, splitting and looking up words was more than half of a pass, and np.unique cost ten times as much as sorting.
Fix: Arrow splits a batch's texts into words and each distinct word is hashed once; shingles and their rarest words are computed for the whole batch, then cut by text. Hashes, candidates and results stay the same.
Effect: at 0.6 GB of input CPU 442 -> 408 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 7350 -> 5536 s, shuffle 28.46 -> 28.46 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 183 -> 175 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 0.6 GB of input CPU 527 -> 566 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 239 -> 245 s, peak JVM execution memory of a task 68 -> 103 MB.

@@ -27,15 +27,17 @@ all as its only shingle; repeated ids share a component; rows without an id link
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.batches import release_memory, slices, text_bytes
+from adlens.llm.batches import release_memory, slices
 from adlens.llm.key_filter import split_by_keys
 from adlens.operators.graph import connected_components
 from adlens.operators.links import starred_links
@@ -56,34 +58,52 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row")
 
 
-def word_hashes(texts: list[bytes]) -> Iterator[np.ndarray]:
-    """Hashes of each text's words, ASCII letters in lower case."""
-    known: dict[bytes, int] = {}
-    for text in texts:
-        words = text.lower().split()
-        for word in words:
-            if word not in known:
-                known[word] = xxhash.xxh3_64_intdigest(word)
-        yield np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the texts' words one after the other, ASCII letters in lower case, and how many words each text has."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts))
+    # Every distinct word is hashed once.
+    coded = words.flatten().dictionary_encode()
+    known = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))
+    return hashes[coded.indices.to_numpy()], pc.list_value_length(words).fill_null(0).to_numpy()
 
 
 def windows(words: np.ndarray, width: int) -> list[np.ndarray]:
     """The first, second, ... words of all shingles; a short text is one shingle."""
-    width = min(width, len(words))
+    width = max(min(width, len(words)), 1)
     return [words[i : len(words) - width + i + 1] for i in range(width)]
 
 
-def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    total = np.full(max(len(words) - width + 1, min(len(words), 1)), min(width, len(words)), np.uint64)
-    for part in windows(words, width):
+def by_text(
+    words: np.ndarray, lengths: np.ndarray, width: int, combine: Callable[[list[np.ndarray]], np.ndarray]
+) -> Iterator[np.ndarray]:
+    """What ``combine`` makes of the words of each shingle, text by text."""
+    # All texts at once; shingles that begin in one text and end in the next are left out.
+    every, end = combine(windows(words, width)), 0
+    for length in lengths.tolist():
+        start, end = end, end + length
+        yield every[start : end - width + 1] if length >= width else combine(windows(words[start:end], width))
+
+
+def shingle_hashes(parts: list[np.ndarray]) -> np.ndarray:
+    """Hashes of shingles from their first, second, ... words."""
+    total = np.full(len(parts[0]), len(parts), np.uint64)
+    for part in parts:
         total = (total ^ part) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
     return total
 
 
-def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for short arrays, sorting is faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
+def shingle_sets(words: np.ndarray, lengths: np.ndarray, width: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text."""
-    return [np.unique(shingle_hashes(words, width)) for words in word_hashes(texts)]
+    return [distinct(x) for x in by_text(words, lengths, width, shingle_hashes)]
 
 
 def sent(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -125,9 +145,9 @@ def shingle_facts(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                words = list(word_hashes(text_bytes(part, "text")))
-                sets = [np.unique(shingle_hashes(x, width)) for x in words]
-                counts += np.bincount(np.concatenate(words) % np.uint64(COUNTERS), minlength=COUNTERS)
+                words, lengths = word_hashes(part.column("text"))
+                sets = shingle_sets(words, lengths, width)
+                np.add.at(counts, (words % np.uint64(COUNTERS)).view(np.int64), 1)
                 keys = [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets]
                 rest = pa.array(map(sketch, sets), pa.binary()), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())
                 size = pa.array(map(len, sets), pa.int64())
@@ -177,11 +197,13 @@ def candidates(docs: DataFrame, counts: np.ndarray, width: int, percent: int) ->
         counts, found, keys, sizes, held = shared.value, [], [], [], 0
         for batch in batches:
             for part in slices(batch, "text"):
-                for words in word_hashes(text_bytes(part, "text")):
-                    if len(words):
-                        s, first = np.unique(shingle_hashes(words, width), return_index=True)
-                        rarest = np.minimum.reduce(windows(counts[words % np.uint64(COUNTERS)], width))
-                        order = np.lexsort((s, rarest[first]))
+                words, lengths = word_hashes(part.column("text"))
+                hashes = by_text(words, lengths, width, shingle_hashes)
+                rarest = by_text(counts[words % np.uint64(COUNTERS)], lengths, width, partial(reduce, np.minimum))
+                for shingles, rare in zip(hashes, rarest, strict=True):
+                    if len(shingles):
+                        s, first = np.unique(shingles, return_index=True)
+                        order = np.lexsort((s, rare[first]))
                         found.append(s[order[: len(s) - needed(len(s), percent) + 1]])
                         keys.append(np.full(len(found[-1]), xxhash.xxh3_64_intdigest(s.tobytes()) >> 1))
                         sizes.append(len(s))
@@ -351,7 +373,8 @@ def search(groups: DataFrame, width: int, percent: int) -> DataFrame:
         keys, sets = [], []
         for batch in batches:
             keys += batch.column("set_key").to_pylist()
-            sets += shingle_sets(text_bytes(batch, "text"), width)
+            for part in slices(batch, "text"):
+                sets += shingle_sets(*word_hashes(part.column("text")), width)
         order = np.argsort([len(s) for s in sets], kind="stable")
         found = spanning_links([sets[i] for i in order], percent)
         ends = [[keys[order[link[side]]] for link in found] for side in (0, 1)]

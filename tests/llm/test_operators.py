@@ -17,6 +17,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from adlens.llm import (
     bpe, context_trees, cotraining, credentials, grams, grid_join, jaccard, key_filter, language, mixing, perplexity,
@@ -298,6 +299,22 @@ def test_large_batches_are_sent_in_short_runs():
     assert pa.Table.from_batches(runs).to_pydict() == pa.Table.from_batches([whole]).to_pydict()
 
 
+def test_shingles_of_a_batch_are_those_of_each_text():
+    # Made-up texts: null, blank, shorter than a shingle, odd white space, and bytes that are not UTF-8.
+    texts = [None, b"", b" \t\n", b"One", b" a\x0bb  C a b c ", b"a\x1cb c\xc2\xa0d E", b"\xff A \xc3 \x00 a", b"a b c a b c a b", None]
+    batch = pa.array(texts, pa.binary()).cast(pa.string(), safe=False)
+    words = [(x or b"").lower().split() for x in texts]
+    hashes, lengths = jaccard.word_hashes(batch)
+    assert lengths.tolist() == [len(x) for x in words]
+    assert hashes.tolist() == [xxhash.xxh3_64_intdigest(w) for x in words for w in x]
+    for width in (1, 3, 5):
+        sizes = [len({tuple(x[i : i + width]) for i in range(max(len(x) - width, 0) + 1)}) if x else 0 for x in words]
+        together = jaccard.shingle_sets(hashes, lengths, width)
+        assert [len(x) for x in together] == sizes
+        for i, found in enumerate(together):
+            assert found.tolist() == jaccard.shingle_sets(*jaccard.word_hashes(batch[i : i + 1]), width)[0].tolist()
+
+
 def test_jaccard_components(docs):
     rows = {r.doc_id: r for r in jaccard.similar_texts(docs, 4, 85).collect()}
     assert [rows[i].component_id for i in (0, 200, 201)] == [0, 0, 0]
