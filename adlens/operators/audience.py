interest_click_lift: drop the tags of unexposed users before they are summed

Symptom: The job shuffled 376 MB for 0.08 GB of input, and read as much back.
Evidence: The tags of all users were summed (177 MB) and shuffled again to meet the exposed users (155 MB), where about half of them found no partner. Rows without an impression or click were also grouped to find exposed users.
Fix: A bitmap of the exposed users' hashed ids, 8 MB at most, filters the profile rows; the planner moves that condition below the sum, down to the scan. The exact join stays. Only impressions and clicks are grouped to find exposed users.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 657 -> 613 s, shuffle 4.08 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 3033 -> 2667 s, shuffle 25.02 -> 13.25 GB, spill 0.02 -> 0.00 GB, read 4.36 -> 4.36 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 1148 -> 755 MB; with hot keys, at 1 GB of input CPU 735 -> 592 s, shuffle 4.06 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -9,6 +9,7 @@ from adlens.functions import kpi
 from adlens.functions.ids import all_user_ids, primary_user_id
 from adlens.operators.graph import connected_components
 from adlens.operators.identity import identified_events
+from adlens.operators.likely_keys import may_be_among
 from adlens.sources.storage import checkpoint_dir
 
 # An id seen with more other ids than this is a placeholder, not a device.
@@ -86,11 +87,15 @@ def campaign_reach(log: DataFrame, most_companions: int = MOST_COMPANIONS) -> Da
 
 
 def interest_click_lift(log: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per profile tag, how much likelier than average its exposed users click."""
+    """Per profile tag, how much likelier than average its exposed users click.
+
+    Most users were never exposed; most of their tags are dropped before ``profiles`` sums them.
+    """
     checkpoint_dir(log.sparkSession)
     flags = _flags()
     users = (
         identified_events(log)
+        .where(flags["impressions"] | flags["clicks"])
         .groupBy(primary_user_id().alias("user_id"))
         .agg(F.max(flags["impressions"]).alias("exposed"), F.max(flags["clicks"]).alias("clicker"))
         .where("exposed")
@@ -100,7 +105,8 @@ def interest_click_lift(log: DataFrame, profiles: DataFrame) -> DataFrame:
     exposed, clickers = users.agg(F.count(F.lit(1)), F.count_if("clicker")).first()
     share = clickers / exposed if exposed else 0.0
     return (
-        profiles.join(users, "user_id")
+        profiles.where(may_be_among("user_id", users.select("user_id")))
+        .join(users, "user_id")
         .groupBy("tag")
         .agg(F.count(F.lit(1)).alias("exposed_users"), F.count_if("clicker").alias("clickers"))
         .withColumn("click_share", kpi.ratio("clickers", "exposed_users"))

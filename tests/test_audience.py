@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from adlens.functions import tags as T
 from adlens.operators import audience, identity, profiles, restatement
+from adlens.operators.likely_keys import may_be_among
 from adlens.sources import geocode
 from rows import ad_log
 
@@ -34,6 +35,24 @@ def test_lift_counts_exposed_users_once(spark):
     assert found == {("x", 1, 1, 1.0, 2.0), ("y", 2, 1, 0.5, 1.0)}
 
 
+def test_tags_of_unexposed_users_are_dropped_before_they_are_summed(spark, capsys):
+    rows = [dict(SHOWN, mac="a"), dict(SHOWN, mac="a"), dict(CLICKED, mac="b"), dict(mac="c"), dict(SHOWN, mac="d", requestmode=None), dict(SHOWN)]
+    log = ad_log(spark, rows)
+    lift = audience.interest_click_lift(log, profiles.user_profiles(log, None, None, None, [T.os]))
+    assert [tuple(r)[1:] for r in lift.collect()] == [(1, 0, 0.0, 0.0)]
+    lift.explain()
+    plan = capsys.readouterr().out
+    assert "getbit" in plan[plan.rindex("Generate") :]
+
+
+def test_every_key_passes_and_few_others_do(spark):
+    ids = spark.range(30000).selectExpr("if(id % 10 = 0, null, concat('u', id)) AS user", "id")
+    for keys, most in (("id < 6000", 9000), ("id = 1", 2000), ("id < 0", 0)):
+        wanted = ids.where(keys).where("user IS NOT NULL")
+        passed = ids.where(may_be_among("user", wanted.select("user")))
+        assert wanted.join(passed, "id", "left_anti").count() == 0 and passed.count() <= most
+
+
 def test_late_events_restate_their_days_only(spark):
     stored = ad_log(spark, [
         dict(SHOWN, sessionid="a", requestdate="2024-03-01 10:00:00", provincename="P"),
