@@ -28,6 +28,24 @@ def test_reach_ignores_placeholder_ids(spark):
     assert found == {(1, 6, 1, 4, 1, 5 / 4), (2, 0, 1, 0, 0, 0.0)}
 
 
+def test_only_lists_with_a_placeholder_are_taken_apart(spark, monkeypatch):
+    rows = [dict(imei="none", mac=f"m{i}") for i in range(4)] + [dict(imei="none"), dict(mac="m0", idfa="f0"), dict(mac="m9"), dict(mac="m8", imei="e8"), dict()]
+    tested = []
+
+    def among(column, keys):
+        tested.append((column, keys.count()))
+        return may_be_among(column, keys)
+
+    monkeypatch.setattr(audience, "may_be_among", among)
+    found = {tuple(r.ids): r.person for r in audience.people(ad_log(spark, rows), most_companions=3).collect()}
+    assert found == {
+        ("IM:none", "MAC:m0"): "IDFA:f0", ("IM:none", "MAC:m1"): "MAC:m1", ("IM:none", "MAC:m2"): "MAC:m2", ("IM:none", "MAC:m3"): "MAC:m3",
+        ("MAC:m0", "IDFA:f0"): "IDFA:f0", ("MAC:m9",): "MAC:m9", ("IM:e8", "MAC:m8"): "IM:e8",
+    }
+    # One id has companions enough, and five lists hold it.
+    assert tested == [("_id", 1), ("_id", 1), ("_list", 5)]
+
+
 def test_lift_counts_exposed_users_once(spark):
     log = ad_log(spark, [dict(SHOWN, mac="a"), dict(SHOWN, mac="a"), dict(CLICKED, mac="a"), dict(SHOWN, mac="b"), dict(CLICKED, mac="c")])
     tags = spark.createDataFrame([("MAC:a", "x", 9), ("MAC:b", "y", 1), ("MAC:a", "y", 1), ("MAC:c", "z", 1)], "user_id string, tag string, weight long")
